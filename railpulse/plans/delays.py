@@ -59,3 +59,92 @@ def daily_distinct_trains_approx(spark: SparkSession, folder: str) -> DataFrame:
 def chronic_late_trains(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty trains delayed on the most days."""
     return ops.chronic_late_trains(train_day_delay(spark, folder))
+
+
+# Reference SQL (DuckDB dialect) over the stored tables, used by the tests.
+# Means are rounded half away from zero in integer arithmetic:
+# round(s / n, p) = sign(s) * floor((2 * 10^p * |s| + n) / (2 * n)) / 10^p.
+
+TRAIN_HOUR_DELAY_SQL = """
+SELECT hour, train_no,
+       CAST(sign(s) * ((2 * abs(s) + n) // (2 * n)) AS BIGINT) AS delay
+FROM (SELECT date_trunc('hour', observed_at) AS hour, train_no,
+             CAST(sum(delay_min) AS BIGINT) AS s, count(delay_min) AS n
+      FROM snapshots GROUP BY 1, 2) t
+"""
+
+HOURLY_DELAY_SQL = f"""
+WITH train_hour AS ({TRAIN_HOUR_DELAY_SQL})
+SELECT hour + INTERVAL 1 HOUR AS hour_ts,
+       CASE WHEN count(delay) > 0 THEN
+         CAST(sign(sum(delay)) * ((200 * abs(sum(delay)) + count(delay)) // (2 * count(delay))) AS DOUBLE) / 100
+       END AS avg_delay,
+       CAST(sum(delay) AS BIGINT) AS sum_delay,
+       CAST(count(*) AS BIGINT) AS n_trains
+FROM train_hour GROUP BY hour
+"""
+
+INTEGRATION_DAYS_SQL = f"""
+WITH hourly_delay AS ({HOURLY_DELAY_SQL})
+SELECT DISTINCT CAST(hour_ts AS DATE) AS day FROM hourly_delay
+"""
+
+ROLLING_HOURLY_DELAY_SQL = f"""
+WITH hourly_delay AS ({HOURLY_DELAY_SQL})
+SELECT hour_ts, avg_delay,
+       CAST(count(avg_delay) OVER w AS BIGINT) AS n_hours,
+       avg(avg_delay) OVER w AS rolling_avg_delay
+FROM hourly_delay
+WINDOW w AS (ORDER BY hour_ts RANGE BETWEEN INTERVAL 23 HOUR PRECEDING AND CURRENT ROW)
+"""
+
+TRAIN_DAY_DELAY_SQL = """
+SELECT CAST(observed_at AS DATE) AS day, train_no,
+       CAST(avg(delay_min) AS DOUBLE) AS avg_delay,
+       CAST(max(delay_min) AS INT) AS max_delay,
+       coalesce(avg(delay_min) >= 5 OR max(delay_min) >= 10, false) AS delayed
+FROM snapshots GROUP BY 1, 2
+"""
+
+
+def _punctuality_sql(keep_clean_days: bool) -> str:
+    having = "" if keep_clean_days else "HAVING count(*) FILTER (WHERE delayed) > 0"
+    return f"""
+WITH train_day AS ({TRAIN_DAY_DELAY_SQL}),
+per_day AS (
+  SELECT day, count(*) AS n_trains, count(*) FILTER (WHERE delayed) AS n_delayed
+  FROM train_day GROUP BY day {having}),
+counted AS (
+  SELECT day, dayname(day) AS weekday, CAST(n_trains AS BIGINT) AS n_trains,
+         CAST(n_delayed AS BIGINT) AS n_delayed,
+         CAST(greatest(CASE dayofweek(day) WHEN 0 THEN 1899 WHEN 6 THEN 2280 ELSE 2520 END - n_trains, 0)
+              AS BIGINT) AS n_cancelled,
+         CAST(n_trains - n_delayed AS BIGINT) AS n_on_time
+  FROM per_day)
+SELECT *,
+       100.0 * n_on_time / (n_on_time + n_delayed + n_cancelled) AS pct_on_time,
+       100.0 * n_delayed / (n_on_time + n_delayed + n_cancelled) AS pct_delayed,
+       100.0 * n_cancelled / (n_on_time + n_delayed + n_cancelled) AS pct_cancelled
+FROM counted
+"""
+
+
+DAILY_PUNCTUALITY_SQL = _punctuality_sql(False)
+DAILY_PUNCTUALITY_ALL_DAYS_SQL = _punctuality_sql(True)
+
+CHRONIC_LATE_TRAINS_SQL = f"""
+WITH train_day AS ({TRAIN_DAY_DELAY_SQL}),
+per_train AS (
+  SELECT train_no, CAST(count(*) FILTER (WHERE delayed) AS BIGINT) AS n_delayed_days,
+         CAST(count(*) AS BIGINT) AS n_days
+  FROM train_day GROUP BY train_no HAVING count(*) FILTER (WHERE delayed) > 0)
+SELECT train_no, n_delayed_days, n_days,
+       CAST(row_number() OVER (ORDER BY n_delayed_days DESC, train_no) AS INT) AS rank
+FROM per_train
+QUALIFY row_number() OVER (ORDER BY n_delayed_days DESC, train_no) <= 20
+"""
+
+DAILY_DISTINCT_TRAINS_SQL = """
+SELECT CAST(observed_at AS DATE) AS day, CAST(count(DISTINCT train_no) AS BIGINT) AS n_trains_est
+FROM snapshots GROUP BY 1
+"""

@@ -129,3 +129,90 @@ def daily_complaint_punctuality(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(F.col("n_posts"), F.lit(0)).cast("long").alias("n_posts"),
         F.coalesce(F.col("n_complaints"), F.lit(0)).cast("long").alias("n_complaints"),
     )
+
+
+# Reference SQL (DuckDB dialect) over the stored tables, used by the tests.
+
+
+def _hourly_parts_sql() -> str:
+    from railpulse.plans.delays import HOURLY_DELAY_SQL
+    from railpulse.plans.posts import HOURLY_POSTS_SQL
+    from railpulse.plans.weather import HOURLY_RAIN_SQL
+
+    return f"""hourly_delay AS ({HOURLY_DELAY_SQL}),
+hourly_posts AS ({HOURLY_POSTS_SQL}),
+hourly_rain AS ({HOURLY_RAIN_SQL})"""
+
+
+HOURLY_INTEGRATION_SQL = f"""
+WITH {_hourly_parts_sql()}
+SELECT d.hour_ts, d.avg_delay, d.sum_delay, d.n_trains,
+       CAST(coalesce(p.n_complaints, 0) AS BIGINT) AS n_complaints,
+       coalesce(p.complaint_rate, 0.0) AS complaint_rate,
+       CAST(coalesce(p.n_posts, 0) AS BIGINT) AS n_posts,
+       r.rain_mm
+FROM hourly_delay d
+LEFT JOIN hourly_posts p ON p.hour_ts = d.hour_ts
+LEFT JOIN hourly_rain r ON r.hour_ts = d.hour_ts
+"""
+
+HOURS_WITHOUT_TRAINS_SQL = f"""
+WITH {_hourly_parts_sql()}
+SELECT coalesce(p.hour_ts, r.hour_ts) AS hour_ts,
+       CAST(coalesce(p.n_posts, 0) AS BIGINT) AS n_posts,
+       CAST(coalesce(p.n_complaints, 0) AS BIGINT) AS n_complaints,
+       r.rain_mm
+FROM hourly_posts p FULL OUTER JOIN hourly_rain r ON p.hour_ts = r.hour_ts
+WHERE coalesce(p.hour_ts, r.hour_ts) NOT IN (SELECT hour_ts FROM hourly_delay)
+"""
+
+HOURLY_METRIC_SERIES_SQL = f"""
+WITH hourly AS ({HOURLY_INTEGRATION_SQL}),
+long AS (
+  SELECT hour_ts, 'avg_delay' AS metric, CAST(avg_delay AS DOUBLE) AS value FROM hourly
+  UNION ALL SELECT hour_ts, 'sum_delay', CAST(sum_delay AS DOUBLE) FROM hourly
+  UNION ALL SELECT hour_ts, 'n_trains', CAST(n_trains AS DOUBLE) FROM hourly
+  UNION ALL SELECT hour_ts, 'n_posts', CAST(n_posts AS DOUBLE) FROM hourly
+  UNION ALL SELECT hour_ts, 'n_complaints', CAST(n_complaints AS DOUBLE) FROM hourly
+  UNION ALL SELECT hour_ts, 'rain_mm', CAST(rain_mm AS DOUBLE) FROM hourly)
+SELECT hour_ts, CAST(hour_ts AS DATE) AS day, metric, value FROM long WHERE value IS NOT NULL
+"""
+
+COMPLAINT_DELAY_PAIRS_SQL = f"""
+WITH hourly AS ({HOURLY_INTEGRATION_SQL})
+SELECT hour_ts, avg_delay, n_complaints FROM hourly WHERE n_complaints > 4
+"""
+
+COMPLAINT_DELAY_CORRELATION_SQL = f"""
+WITH hourly AS ({HOURLY_INTEGRATION_SQL}),
+pairs AS (
+  SELECT 'avg_delay' AS x, CAST(avg_delay AS DOUBLE) AS xv, CAST(n_complaints AS DOUBLE) AS yv FROM hourly
+  UNION ALL SELECT 'n_trains', CAST(n_trains AS DOUBLE), CAST(n_complaints AS DOUBLE) FROM hourly
+  UNION ALL SELECT 'rain_mm', CAST(rain_mm AS DOUBLE), CAST(n_complaints AS DOUBLE) FROM hourly)
+SELECT x, 'n_complaints' AS y,
+       CAST(count(*) FILTER (WHERE xv IS NOT NULL AND yv IS NOT NULL) AS BIGINT) AS n,
+       CASE WHEN count(*) FILTER (WHERE xv IS NOT NULL AND yv IS NOT NULL) >= 2
+             AND var_pop(xv) FILTER (WHERE yv IS NOT NULL) > 0
+             AND var_pop(yv) FILTER (WHERE xv IS NOT NULL) > 0
+            THEN corr(xv, yv) END AS r
+FROM pairs GROUP BY x
+"""
+
+def _daily_complaint_sql() -> str:
+    from railpulse.plans.delays import DAILY_PUNCTUALITY_ALL_DAYS_SQL
+    from railpulse.plans.posts import POST_RECORDS_SQL
+
+    return f"""
+WITH days AS ({DAILY_PUNCTUALITY_ALL_DAYS_SQL}),
+post_records AS ({POST_RECORDS_SQL}),
+per_day AS (
+  SELECT CAST(created_at AS DATE) AS day, count(*) AS n_posts, sum(complaint) AS n_complaints
+  FROM post_records GROUP BY 1)
+SELECT d.day, d.n_trains, d.n_delayed, d.pct_delayed, d.pct_cancelled,
+       CAST(coalesce(p.n_posts, 0) AS BIGINT) AS n_posts,
+       CAST(coalesce(p.n_complaints, 0) AS BIGINT) AS n_complaints
+FROM days d LEFT JOIN per_day p ON p.day = d.day
+"""
+
+
+DAILY_COMPLAINT_PUNCTUALITY_SQL = _daily_complaint_sql()

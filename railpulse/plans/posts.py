@@ -53,3 +53,48 @@ def unique_posts(spark: SparkSession, folder: str, table: str | None = None) ->
     table = table or fresh_folder(spark, "unique_posts")
     statuses = read_table(spark, folder, "statuses")
     return upsert_posts(spark, ops.post_records(statuses, keep=(F.col("received_at"),)), table)
+
+
+# Reference SQL (DuckDB dialect) over the stored tables, used by the tests.
+
+POST_RECORDS_SQL = r"""
+SELECT id_str AS post_id,
+       replace(replace(text, chr(9), ' '), chr(10), '') AS text,
+       author.name AS user_name,
+       author.screen_name AS user_screen_name,
+       coalesce(list_transform(entities.hashtags, lambda h: h.text), CAST([] AS VARCHAR[])) AS hashtags,
+       CASE WHEN regexp_matches(lower(replace(replace(text, chr(9), ' '), chr(10), '')),
+                                'ritard|guast|cancellazion|cancellat|soppress|fermo|fermi')
+            THEN 1 ELSE 0 END AS complaint,
+       timezone('UTC', strptime(created_at, '%a %b %d %H:%M:%S %z %Y')) AS created_at
+FROM statuses
+WHERE regexp_matches(text, '(?i)(^|[^\pL\pN_])railario([^\pL\pN_]|$)')
+"""
+
+HOURLY_POSTS_SQL = f"""
+WITH post_records AS ({POST_RECORDS_SQL})
+SELECT date_trunc('hour', created_at) AS hour_ts,
+       CAST(count(*) AS BIGINT) AS n_posts,
+       CAST(sum(complaint) AS BIGINT) AS n_complaints,
+       CAST(printf('%.2f', sum(complaint) / count(*)) AS DOUBLE) AS complaint_rate
+FROM post_records GROUP BY 1
+"""
+
+REPEATED_POST_IDS_SQL = """
+WITH versions AS (
+  SELECT id_str, text, created_at, author, entities, lang,
+         count(*) AS n, min(received_at) AS f, max(received_at) AS l
+  FROM statuses GROUP BY ALL)
+SELECT id_str AS post_id, CAST(sum(n) AS BIGINT) AS n_rows, CAST(count(*) AS BIGINT) AS n_distinct,
+       min(f) AS first_received, max(l) AS last_received
+FROM versions GROUP BY id_str HAVING sum(n) > 1
+"""
+
+HASHTAG_DAILY_COUNTS_SQL = f"""
+WITH post_records AS ({POST_RECORDS_SQL}),
+tagged AS (
+  SELECT CAST(created_at AS DATE) AS day,
+         unnest(list_distinct(list_filter(list_transform(hashtags, lambda t: lower(t)), lambda t: t IS NOT NULL))) AS tag
+  FROM post_records)
+SELECT day, tag, CAST(count(*) AS BIGINT) AS n_posts FROM tagged GROUP BY 1, 2
+"""

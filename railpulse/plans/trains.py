@@ -143,3 +143,212 @@ def enriched_board_trains(spark: SparkSession, folder: str) -> DataFrame:
 def delay_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Known trains with their delay refreshed from the latest successful detail lookup."""
     return lookups.delay_refresh(read_table(spark, folder, "snapshots"), read_table(spark, folder, "responses"))
+
+
+# Reference SQL (DuckDB dialect) over the stored tables, used by the tests.
+
+POLLED_STATIONS_SQL = """
+SELECT DISTINCT rs.station_id, s.name
+FROM region_stations rs JOIN stations s ON s.station_id = rs.station_id
+"""
+
+STATION_POLL_LIST_SQL = POLLED_STATIONS_SQL
+
+BOARD_REQUEST_PLAN_SQL = f"""
+WITH polled AS ({POLLED_STATIONS_SQL}),
+polls AS (SELECT DISTINCT poll_ts FROM responses),
+boards AS (SELECT unnest(['departures', 'arrivals']) AS endpoint)
+SELECT p.poll_ts, s.station_id, b.endpoint,
+       b.endpoint || '/' || s.station_id || '/' || strftime(p.poll_ts, '%a %b %-d %Y %H:%M') AS path
+FROM polls p, polled s, boards b
+"""
+
+# A board body is usable when it is valid JSON whose top level is an array.
+_ARRAY_OK = "coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' END, false)"
+_OBJECT_OK = "coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false)"
+
+RESPONSE_OUTCOMES_SQL = f"""
+SELECT response_id, poll_ts, endpoint, status,
+       CASE status WHEN 200 THEN 'ok' WHEN 204 THEN 'not_found' WHEN 403 THEN 'blocked' ELSE 'error' END AS outcome,
+       coalesce(status = 200 AND CASE WHEN endpoint IN ('departures', 'arrivals') THEN {_ARRAY_OK}
+                                      WHEN endpoint IN ('origin', 'detail') THEN {_OBJECT_OK}
+                                      ELSE false END, false) AS body_ok
+FROM responses
+"""
+
+BOARD_ENTRIES_SQL = f"""
+WITH boards AS (
+  SELECT response_id, poll_ts, station_id, endpoint, body,
+         unnest(range(CAST(json_array_length(body) AS BIGINT))) AS i
+  FROM responses
+  WHERE endpoint IN ('departures', 'arrivals') AND status = 200 AND {_ARRAY_OK}),
+elems AS (SELECT *, json_extract(body, '$[' || i || ']') AS e FROM boards)
+SELECT response_id, poll_ts, station_id, endpoint, CAST(i + 1 AS INT) AS pos,
+       e ->> 'categoria' AS category,
+       TRY_CAST(e ->> 'numeroTreno' AS BIGINT) AS train_no,
+       e ->> 'codOrigine' AS origin_id,
+       e ->> 'origine' AS origin,
+       e ->> 'destinazione' AS destination,
+       TRY_CAST(e ->> 'ritardo' AS INT) AS delay_min,
+       TRY_CAST(e ->> 'codiceCliente' AS INT) AS operator_code
+FROM elems
+"""
+
+_FIRST_BOARDS_SQL = f"""
+polled AS ({POLLED_STATIONS_SQL}),
+boards AS (
+  SELECT response_id, poll_ts, station_id, endpoint, status,
+         (status <> 200 OR NOT {_ARRAY_OK}) AS failed
+  FROM responses
+  WHERE endpoint IN ('departures', 'arrivals') AND station_id IN (SELECT station_id FROM polled)),
+firsts AS (
+  SELECT * FROM boards
+  QUALIFY row_number() OVER (PARTITION BY poll_ts, station_id, endpoint ORDER BY response_id) = 1),
+accepted AS (SELECT poll_ts FROM firsts GROUP BY poll_ts HAVING NOT bool_or(failed))"""
+
+REJECTED_POLLS_SQL = f"""
+WITH {_FIRST_BOARDS_SQL}
+SELECT poll_ts, CAST(count(*) AS BIGINT) AS n_boards,
+       CAST(count(*) FILTER (WHERE failed) AS BIGINT) AS n_failed,
+       list_sort(list_distinct(list(status) FILTER (WHERE failed))) AS statuses
+FROM firsts GROUP BY poll_ts HAVING count(*) FILTER (WHERE failed) > 0
+"""
+
+TRAIN_SNAPSHOT_ETL_SQL = f"""
+WITH {_FIRST_BOARDS_SQL},
+entries AS ({BOARD_ENTRIES_SQL}),
+kept AS (
+  SELECT e.* FROM entries e
+  WHERE e.response_id IN (SELECT response_id FROM firsts)
+    AND e.poll_ts IN (SELECT poll_ts FROM accepted)
+    AND e.train_no IS NOT NULL)
+SELECT train_no,
+       (list(origin_id ORDER BY station_id, endpoint DESC, pos) FILTER (WHERE origin_id IS NOT NULL))[1] AS origin_id,
+       (list(delay_min ORDER BY station_id, endpoint DESC, pos) FILTER (WHERE delay_min IS NOT NULL))[1] AS delay_min,
+       poll_ts AS observed_at
+FROM kept
+GROUP BY poll_ts, train_no
+HAVING bool_and(coalesce(operator_code = 63, false))
+"""
+
+OPERATOR_FILTERED_ENTRIES_SQL = f"""
+WITH {_FIRST_BOARDS_SQL},
+entries AS ({BOARD_ENTRIES_SQL}),
+kept AS (
+  SELECT e.* FROM entries e
+  WHERE e.station_id IN (SELECT station_id FROM polled)
+    AND e.poll_ts IN (SELECT poll_ts FROM accepted)
+    AND e.train_no IS NOT NULL)
+SELECT * FROM kept k
+WHERE NOT EXISTS (
+  SELECT 1 FROM kept b
+  WHERE b.poll_ts = k.poll_ts AND b.train_no = k.train_no AND NOT coalesce(b.operator_code = 63, false))
+"""
+
+DAILY_POLL_HEALTH_SQL = f"""
+WITH rejected AS ({REJECTED_POLLS_SQL}),
+outcomes AS ({RESPONSE_OUTCOMES_SQL})
+SELECT CAST(poll_ts AS DATE) AS day,
+       CAST(count(DISTINCT poll_ts) AS BIGINT) AS n_polls,
+       CAST(count(DISTINCT poll_ts) FILTER (WHERE poll_ts IN (SELECT poll_ts FROM rejected)) AS BIGINT) AS n_rejected,
+       CAST(count(DISTINCT poll_ts) - count(DISTINCT poll_ts) FILTER (WHERE poll_ts IN (SELECT poll_ts FROM rejected))
+            AS BIGINT) AS n_accepted,
+       CAST(count(*) AS BIGINT) AS n_responses,
+       CAST(count(*) FILTER (WHERE status <> 200) AS BIGINT) AS n_not_ok,
+       CAST(count(*) FILTER (WHERE status = 200 AND NOT body_ok) AS BIGINT) AS n_bad_body
+FROM outcomes GROUP BY 1
+"""
+
+TRAIN_DETAIL_RECORDS_SQL = f"""
+SELECT response_id, poll_ts, train_no, origin_id AS requested_origin,
+       body ->> 'categoria' AS category,
+       TRY_CAST(body ->> 'numeroTreno' AS BIGINT) AS reported_train_no,
+       body ->> 'origine' AS origin,
+       body ->> 'destinazione' AS destination,
+       body ->> 'idOrigine' AS origin_id,
+       body ->> 'idDestinazione' AS destination_id,
+       TRY_CAST(body ->> 'ritardo' AS INT) AS delay_min,
+       body ->> 'compOrarioPartenza' AS departure,
+       body ->> 'compOrarioPartenzaZeroEffettivo' AS actual_departure
+FROM responses
+WHERE endpoint = 'detail' AND status = 200 AND {_OBJECT_OK}
+"""
+
+ORIGIN_LOOKUP_SQL = """
+SELECT poll_ts, train_no,
+       CASE status WHEN 200 THEN 'ok' WHEN 204 THEN 'not_found' WHEN 403 THEN 'blocked' ELSE 'error' END AS outcome,
+       CASE WHEN status = 200 AND json_valid(body) THEN body ->> 'codLocOrig' END AS origin_id
+FROM responses WHERE endpoint = 'origin'
+QUALIFY row_number() OVER (PARTITION BY poll_ts, train_no ORDER BY response_id) = 1
+"""
+
+TRAIN_DETAIL_LOOKUP_SQL = f"""
+WITH entries AS ({BOARD_ENTRIES_SQL}),
+lookup_polls AS (SELECT DISTINCT poll_ts FROM responses WHERE endpoint IN ('origin', 'detail')),
+requests AS (
+  SELECT DISTINCT poll_ts, train_no, origin_id AS given_origin FROM entries
+  WHERE train_no IS NOT NULL AND poll_ts IN (SELECT poll_ts FROM lookup_polls)),
+details AS (
+  SELECT poll_ts, train_no, origin_id,
+         CASE status WHEN 200 THEN 'ok' WHEN 204 THEN 'not_found' WHEN 403 THEN 'blocked' ELSE 'error' END AS outcome,
+         response_id
+  FROM responses WHERE endpoint = 'detail'
+  QUALIFY row_number() OVER (PARTITION BY poll_ts, train_no, origin_id ORDER BY response_id) = 1),
+records AS ({TRAIN_DETAIL_RECORDS_SQL}),
+origins AS ({ORIGIN_LOOKUP_SQL}),
+chain AS (
+  SELECT q.poll_ts, q.train_no, q.given_origin,
+         coalesce(d1.outcome, 'not_found') AS d1_out, d1.response_id AS d1_id,
+         coalesce(o.outcome, 'not_found') AS o_out, o.origin_id AS o_origin,
+         coalesce(d2.outcome, 'not_found') AS d2_out, d2.response_id AS d2_id
+  FROM requests q
+  LEFT JOIN details d1 ON d1.poll_ts = q.poll_ts AND d1.train_no = q.train_no AND d1.origin_id = q.given_origin
+  LEFT JOIN origins o ON o.poll_ts = q.poll_ts AND o.train_no = q.train_no
+  LEFT JOIN details d2 ON d2.poll_ts = q.poll_ts AND d2.train_no = q.train_no AND d2.origin_id = o.origin_id),
+final AS (
+  SELECT *,
+         CASE WHEN given_origin IS NOT NULL AND d1_out <> 'not_found' THEN 'direct'
+              WHEN o_out <> 'ok' THEN 'origin' ELSE 'retry' END AS step
+  FROM chain),
+resolved AS (
+  SELECT poll_ts, train_no, given_origin,
+         CASE step WHEN 'direct' THEN d1_out WHEN 'origin' THEN o_out ELSE d2_out END AS outcome,
+         CASE step WHEN 'direct' THEN given_origin WHEN 'retry' THEN o_origin END AS resolved_origin,
+         CASE step WHEN 'direct' THEN d1_id WHEN 'retry' THEN d2_id END AS final_id
+  FROM final)
+SELECT r.poll_ts, r.train_no, r.given_origin, r.outcome, r.resolved_origin,
+       CASE WHEN r.outcome = 'ok' THEN c.category END AS category,
+       CASE WHEN r.outcome = 'ok' THEN c.destination END AS destination,
+       CASE WHEN r.outcome = 'ok' THEN c.destination_id END AS destination_id,
+       CASE WHEN r.outcome = 'ok' THEN c.delay_min END AS delay_min,
+       CASE WHEN r.outcome = 'ok' THEN c.departure END AS departure,
+       CASE WHEN r.outcome = 'ok' THEN c.actual_departure END AS actual_departure
+FROM resolved r LEFT JOIN records c ON c.response_id = r.final_id
+"""
+
+ENRICHED_BOARD_TRAINS_SQL = f"""
+WITH entries AS ({BOARD_ENTRIES_SQL}),
+lookups AS ({TRAIN_DETAIL_LOOKUP_SQL})
+SELECT e.response_id, e.pos, e.poll_ts, e.station_id, e.endpoint, e.train_no,
+       l.resolved_origin, l.category, l.destination, l.destination_id, l.delay_min, l.departure, l.actual_departure
+FROM entries e JOIN lookups l
+  ON l.poll_ts = e.poll_ts AND l.train_no = e.train_no AND l.given_origin IS NOT DISTINCT FROM e.origin_id
+WHERE l.outcome = 'ok'
+"""
+
+DELAY_REFRESH_SQL = f"""
+WITH known AS (
+  SELECT train_no, origin_id,
+         max(delay_min) FILTER (WHERE observed_at = last_seen) AS old_delay
+  FROM (SELECT *, max(observed_at) OVER (PARTITION BY train_no, origin_id) AS last_seen
+        FROM snapshots WHERE origin_id IS NOT NULL) s
+  GROUP BY 1, 2),
+records AS ({TRAIN_DETAIL_RECORDS_SQL}),
+fresh AS (
+  SELECT train_no, origin_id, delay_min AS fresh_delay FROM records
+  QUALIFY row_number() OVER (PARTITION BY train_no, origin_id ORDER BY poll_ts DESC, response_id DESC) = 1)
+SELECT k.train_no, k.origin_id,
+       CASE WHEN f.train_no IS NOT NULL THEN f.fresh_delay ELSE k.old_delay END AS delay_min,
+       f.train_no IS NOT NULL AS refreshed
+FROM known k LEFT JOIN fresh f ON f.train_no = k.train_no AND f.origin_id = k.origin_id
+"""
