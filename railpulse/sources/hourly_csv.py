@@ -9,6 +9,7 @@ from railpulse.schemas import HOURLY
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 # The file's columns: an unnamed 0-based row index, then the hourly columns.
+# The header is not checked against these names; columns are read by position.
 CSV_SCHEMA = T.StructType([T.StructField("_c0", T.LongType())] + list(HOURLY.fields))
 
 
@@ -21,11 +22,11 @@ def write_hourly_csv(hourly: DataFrame, path: str) -> None:
     """
     ordered = hourly.select(*[f.name for f in HOURLY.fields]).coalesce(1)
     indexed = ordered.select(
-        (F.row_number().over(Window.orderBy("hour_ts")) - 1).cast("long").alias("_c0"),
+        (F.row_number().over(Window.orderBy("hour_ts")) - 1).cast("long").alias(""),
         *[f.name for f in HOURLY.fields],
     )
     (
-        indexed.orderBy("_c0")
+        indexed.orderBy(F.col("``"))
         .write.mode("overwrite")
         .option("header", True)
         .option("timestampNTZFormat", TIME_FORMAT)
@@ -41,7 +42,6 @@ def read_hourly_csv(spark: SparkSession, path: str) -> DataFrame:
         spark.read.schema(CSV_SCHEMA)
         .option("header", True)
         .option("timestampNTZFormat", TIME_FORMAT)
-        .option("enforceSchema", False)
         .csv(path)
     )
     return raw.drop("_c0")
