@@ -22,25 +22,36 @@ def shift_hours(ts: Column, hours: int) -> Column:
     return ts + F.make_dt_interval(F.lit(0), F.lit(hours), F.lit(0), F.lit(0))
 
 
-_POST_TIME = r"^[A-Za-z]{3} ([A-Za-z]{3}) +(\d{1,2}) (\d{2}:\d{2}:\d{2}) ([+-])(\d{2})(\d{2}) (\d{4})$"
+# Shape of a post time such as "Mon Jan 08 09:05:00 +0000 2024" (fixed width).
+_POST_TIME = r"^[A-Z][a-z]{2} [A-Z][a-z]{2} \d{2} \d{2}:\d{2}:\d{2} [+-]\d{4} \d{4}$"
+
+# English month abbreviations in calendar order, three letters each.
+_MONTHS = "JanFebMarAprMayJunJulAugSepOctNovDec"
 
 
 def parse_post_time(text: Column) -> Column:
     """Parse a post time like ``Mon Jan 08 09:05:00 +0000 2024`` to its UTC clock time.
 
-    The weekday is not needed (and Spark cannot parse it); the offset is applied
-    explicitly, so the result is the UTC wall-clock time as TIMESTAMP_NTZ.
-    Text that does not match gives null.
+    The text has fixed width, so its parts are cut by position and rebuilt as
+    ISO text; ``try_cast`` then rejects impossible dates without raising. The
+    weekday is not needed; the offset is applied explicitly, so the result is
+    the UTC wall-clock time as TIMESTAMP_NTZ. Text of another shape gives null.
     """
-    parts = [F.regexp_extract(text, _POST_TIME, i) for i in range(1, 8)]
-    month, day, clock, sign, off_h, off_m, year = parts
-    local_text = F.concat_ws(" ", month, day, year, clock)
-    fmt = F.lit("MMM d yyyy HH:mm:ss")
-    valid = text.rlike(_POST_TIME) & F.try_to_timestamp(local_text, fmt).isNotNull()
-    offset_min = (off_h.cast("int") * 60 + off_m.cast("int")) * F.when(sign == "-", -1).otherwise(1)
-    local = F.to_timestamp_ntz(local_text, fmt)
+    month = ((F.instr(F.lit(_MONTHS), F.substring(text, 5, 3)) + 2) / 3).cast("int")
+    iso = F.concat(
+        F.substring(text, 27, 4),
+        F.lit("-"),
+        F.lpad(month.cast("string"), 2, "0"),
+        F.lit("-"),
+        F.substring(text, 9, 2),
+        F.lit(" "),
+        F.substring(text, 12, 8),
+    )
+    local = iso.try_cast("timestamp_ntz")
+    sign = F.when(F.substring(text, 21, 1) == "-", -1).otherwise(1)
+    offset_min = (F.substring(text, 22, 2).cast("int") * 60 + F.substring(text, 24, 2).cast("int")) * sign
     utc = local - F.make_dt_interval(F.lit(0), F.lit(0), offset_min, F.lit(0))
-    return F.when(valid, utc)
+    return F.when(text.rlike(_POST_TIME) & (month > 0), utc)
 
 
 _EXPORT_TIME = r"(?i)^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}:\d{2} (AM|PM)$"

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railpulse.config import RAIN_OPERATOR_ID
-from railpulse.functions import hour_floor, parse_export_time, round_half_away
+from railpulse.functions import hour_floor, parse_export_time
+from railpulse.functions.numeric import round_half_away_exact
 from railpulse.functions.timefns import export_time_is_valid
 
 MICRO = 10 ** 6  # stored rain has six decimal places
@@ -23,7 +24,7 @@ def _unscaled(total: Column) -> Column:
 
 def mean_to_one_place(total: Column, count: Column) -> Column:
     """Exact mean of six-place decimals, rounded half away from zero to one place."""
-    return round_half_away(_unscaled(total), count * F.lit(MICRO), 1)
+    return round_half_away_exact(_unscaled(total), count * F.lit(MICRO), 1)
 
 
 def sensor_hour_rain(readings: DataFrame, sensors: DataFrame) -> DataFrame:

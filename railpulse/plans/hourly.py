@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from railpulse.config import COMPLAINT_HOUR_THRESHOLD
 from railpulse.operators import delays, posts, rain, stats
 from railpulse.sources.hourly_csv import read_hourly_csv, write_hourly_csv
-from railpulse.sources.tables import read_table
+from railpulse.sources.tables import read_payload_table, read_table
 from railpulse.storage import fresh_folder
 
 METRICS = ("avg_delay", "sum_delay", "n_trains", "n_posts", "n_complaints", "rain_mm")
@@ -24,7 +24,7 @@ def train_hours(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def post_hours(spark: SparkSession, folder: str) -> DataFrame:
-    return posts.hourly_posts(posts.post_records(read_table(spark, folder, "statuses")))
+    return posts.hourly_posts(posts.post_records(read_payload_table(spark, folder, "statuses")))
 
 
 def rain_hours(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,7 +118,7 @@ def complaint_model(spark: SparkSession, folder: str) -> DataFrame:
 def daily_complaint_punctuality(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's punctuality beside that day's posts and complaints."""
     days = delays.daily_punctuality(delays.train_day_delay(read_table(spark, folder, "snapshots")), keep_clean_days=True)
-    per_day = posts.daily_post_counts(posts.post_records(read_table(spark, folder, "statuses")))
+    per_day = posts.daily_post_counts(posts.post_records(read_payload_table(spark, folder, "statuses")))
     joined = days.join(per_day, "day", "left")
     return joined.select(
         "day",

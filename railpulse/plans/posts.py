@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railpulse.operators import posts as ops
-from railpulse.sources.tables import read_table
+from railpulse.sources.tables import read_payload_table, read_table
 from railpulse.storage import fresh_folder
 
 
 def post_records(spark: SparkSession, folder: str) -> DataFrame:
     """Tracked posts as stored rows: cleaned text, complaint flag, hashtags, UTC time."""
-    return ops.post_records(read_table(spark, folder, "statuses"))
+    return ops.post_records(read_payload_table(spark, folder, "statuses"))
 
 
 def hourly_posts(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,7 +20,7 @@ def hourly_posts(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_post_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Post ids the stream delivered more than once."""
-    return ops.repeated_post_ids(read_table(spark, folder, "statuses"))
+    return ops.repeated_post_ids(read_payload_table(spark, folder, "statuses"))
 
 
 def hashtag_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,7 +51,7 @@ def upsert_posts(spark: SparkSession, posts_with_arrival: DataFrame, table: str)
 def unique_posts(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """One stored post per post id, upserted into a posts table."""
     table = table or fresh_folder(spark, "unique_posts")
-    statuses = read_table(spark, folder, "statuses")
+    statuses = read_payload_table(spark, folder, "statuses")
     return upsert_posts(spark, ops.post_records(statuses, keep=(F.col("received_at"),)), table)
 
 

@@ -9,7 +9,7 @@ from railpulse.operators import boards as ops
 from railpulse.operators import lookups
 from railpulse.schemas import SNAPSHOTS
 from railpulse.sources import payloads
-from railpulse.sources.tables import read_table
+from railpulse.sources.tables import read_payload_table, read_table
 from railpulse.storage import fresh_folder
 
 
@@ -24,23 +24,27 @@ def station_poll_list(spark: SparkSession, folder: str) -> DataFrame:
 
 def board_request_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Both board requests, with their service path, for every polled station and poll."""
-    responses = read_table(spark, folder, "responses").select("poll_ts")
-    return ops.board_request_plan(responses, poll_stations(spark, folder))
+    polls = read_table(spark, folder, "responses").select("poll_ts")
+    return ops.board_request_plan(polls, poll_stations(spark, folder))
 
 
 def board_entries(spark: SparkSession, folder: str) -> DataFrame:
     """Every departures/arrivals board body flattened into typed entry rows."""
-    return payloads.board_entries(read_table(spark, folder, "responses"))
+    return payloads.board_entries(responses(spark, folder))
 
 
 def response_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed response labelled by outcome and payload validity."""
-    return payloads.response_outcomes(read_table(spark, folder, "responses"))
+    return payloads.response_outcomes(responses(spark, folder))
+
+
+def responses(spark: SparkSession, folder: str) -> DataFrame:
+    return read_payload_table(spark, folder, "responses")
 
 
 def board_checks(spark: SparkSession, folder: str) -> DataFrame:
-    responses = read_table(spark, folder, "responses")
-    return ops.board_checks(ops.polled_boards(responses, poll_stations(spark, folder)))
+    boards = ops.polled_boards(responses(spark, folder), poll_stations(spark, folder))
+    return ops.board_checks(ops.board_rows(boards))
 
 
 def rejected_polls(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,15 +55,10 @@ def rejected_polls(spark: SparkSession, folder: str) -> DataFrame:
 def operator_filtered_entries(spark: SparkSession, folder: str, operator_code: int = OPERATOR_CODE) -> DataFrame:
     """Board entries of accepted polls after the per-poll operator filter."""
     return ops.operator_filtered_entries(
-        read_table(spark, folder, "responses"), poll_stations(spark, folder), operator_code
+        responses(spark, folder), poll_stations(spark, folder), operator_code
     )
 
 
-def snapshot_rows(spark: SparkSession, folder: str, operator_code: int = OPERATOR_CODE):
-    """Snapshot rows of every accepted poll and the board checks behind the verdicts."""
-    return ops.snapshot_rows(read_table(spark, folder, "responses"), poll_stations(spark, folder), operator_code)
-
-
 def write_snapshots(snapshots: DataFrame, polls: DataFrame, table: str) -> None:
     """Write snapshot rows into ``table``, partitioned by day and poll, replacing the
     partitions of the polls written (dynamic partition overwrite).
@@ -108,41 +107,46 @@ def train_snapshot_etl(
     """
     table = table or fresh_folder(spark, "snapshots")
     rejected_report = rejected_report or fresh_folder(spark, "rejected_polls")
-    snapshots, checks = snapshot_rows(spark, folder, operator_code)
+    boards = ops.polled_boards(responses(spark, folder), poll_stations(spark, folder))
+    # Bodies are parsed once; the narrow entry rows are cut from their lineage
+    # in the shared folder, and everything below reads them.
+    rows = ops.board_rows(boards).checkpoint(eager=True)
+    snapshots, checks = ops.snapshots_from_rows(rows, operator_code)
+    checks = checks.checkpoint(eager=True)
     ops.rejected_polls(checks).write.mode("overwrite").parquet(rejected_report)
-    write_snapshots(snapshots, checks.select("poll_ts").distinct(), table)
+    write_snapshots(snapshots.checkpoint(eager=True), checks.select("poll_ts").distinct(), table)
     return read_snapshot_table(spark, table)
 
 
 def daily_poll_health(spark: SparkSession, folder: str) -> DataFrame:
     """Per day: polls landed, accepted and rejected; failed and unusable responses."""
-    return ops.daily_poll_health(read_table(spark, folder, "responses"), rejected_polls(spark, folder))
+    return ops.daily_poll_health(responses(spark, folder), rejected_polls(spark, folder))
 
 
 def train_detail_records(spark: SparkSession, folder: str) -> DataFrame:
     """Typed records of usable train-detail responses."""
-    return payloads.train_detail_records(read_table(spark, folder, "responses"))
+    return payloads.train_detail_records(responses(spark, folder))
 
 
 def origin_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """One origin answer per poll and train number."""
-    return lookups.origin_lookup(read_table(spark, folder, "responses"))
+    return lookups.origin_lookup(responses(spark, folder))
 
 
 def train_detail_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Details of each looked-up board train, following the lookup chain."""
-    return lookups.train_detail_lookup(read_table(spark, folder, "responses"))
+    return lookups.train_detail_lookup(responses(spark, folder))
 
 
 def enriched_board_trains(spark: SparkSession, folder: str) -> DataFrame:
     """Board entries of looked-up polls with their train details attached."""
-    responses = read_table(spark, folder, "responses")
+    responses = responses(spark, folder)
     return lookups.enriched_board_trains(responses, lookups.train_detail_lookup(responses))
 
 
 def delay_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Known trains with their delay refreshed from the latest successful detail lookup."""
-    return lookups.delay_refresh(read_table(spark, folder, "snapshots"), read_table(spark, folder, "responses"))
+    return lookups.delay_refresh(read_table(spark, folder, "snapshots"), responses(spark, folder))
 
 
 # Reference SQL (DuckDB dialect) over the stored tables, used by the tests.

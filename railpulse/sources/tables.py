@@ -13,3 +13,24 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     callers select only what they need after reading.
     """
     return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster when a scan gives fewer tasks than cores.
+
+    Payload tables (JSON bodies, post text) compress far better than they
+    parse: a few megabytes of Parquet can hold a single row group whose bodies
+    take minutes of CPU. When the scan yields fewer partitions than the
+    session's default parallelism, rows are redistributed round-robin before
+    the expensive parsing; large tables, which already scan as many tasks,
+    are left alone and never shuffled here.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df
+
+
+def read_payload_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a table whose rows carry raw payloads, spread for parallel parsing."""
+    return spread(read_table(spark, folder, name))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from railpulse import schemas
 from railpulse.functions import round_binary_half_even, round_half_away
+from railpulse.functions.numeric import round_half_away_exact
 from railpulse.functions.timefns import parse_export_time, parse_post_time
 from railpulse.operators import boards, delays, lookups, posts, rain
 from railpulse.plans.hourly import integrate
@@ -25,10 +26,11 @@ def test_round_half_away_is_exact(spark):
     rows = [(10, 3, 2, 3.33), (667, 200, 2, 3.34), (5, 2, 0, 3.0), (-5, 2, 0, -3.0), (-1, 3, 2, -0.33),
             (1, 0, 2, None), (None, 4, 1, None), (25, 100, 1, 0.3), (7, 7, 2, 1.0)]
     df = spark.createDataFrame(rows, "n long, d long, p int, want double")
-    for p in (0, 1, 2):
-        got = df.filter(F.col("p") == p).select(round_half_away(F.col("n"), F.col("d"), p).alias("g"), "want").collect()
-        for r in got:
-            assert r.g == r.want
+    for fn in (round_half_away, round_half_away_exact):
+        for p in (0, 1, 2):
+            got = df.filter(F.col("p") == p).select(fn(F.col("n"), F.col("d"), p).alias("g"), "want").collect()
+            for r in got:
+                assert r.g == r.want
 
 
 def test_round_binary_half_even_follows_the_double(spark):
@@ -39,12 +41,12 @@ def test_round_binary_half_even_follows_the_double(spark):
 
 def test_post_time_applies_offset_and_rejects_junk(spark):
     df = spark.createDataFrame(
-        [("Mon Jan 08 09:05:00 +0000 2024",), ("Mon Jan 08 09:05:00 +0100 2024",), ("Mon Jan 8 23:30:00 -0130 2024",),
+        [("Mon Jan 08 09:05:00 +0000 2024",), ("Mon Jan 08 09:05:00 +0100 2024",), ("Mon Jan 08 23:30:00 -0130 2024",), ("Mon Jan 8 23:30:00 -0130 2024",),
          ("not a time",), (None,), ("Wed Feb 31 10:00:00 +0000 2024",)],
         "s string",
     )
     got = [r.t for r in df.select(parse_post_time(F.col("s")).alias("t")).collect()]
-    assert got == [T(2024, 1, 8, 9, 5), T(2024, 1, 8, 8, 5), T(2024, 1, 9, 1, 0), None, None, None]
+    assert got == [T(2024, 1, 8, 9, 5), T(2024, 1, 8, 8, 5), T(2024, 1, 9, 1, 0), None, None, None, None]
 
 
 def test_export_time_format(spark):
