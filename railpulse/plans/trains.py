@@ -140,8 +140,8 @@ def train_detail_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 def enriched_board_trains(spark: SparkSession, folder: str) -> DataFrame:
     """Board entries of looked-up polls with their train details attached."""
-    responses = responses(spark, folder)
-    return lookups.enriched_board_trains(responses, lookups.train_detail_lookup(responses))
+    landed = responses(spark, folder)
+    return lookups.enriched_board_trains(landed, lookups.train_detail_lookup(landed))
 
 
 def delay_refresh(spark: SparkSession, folder: str) -> DataFrame:
