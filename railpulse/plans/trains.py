@@ -1,6 +1,7 @@
 """Jobs over landed board-service responses: poll planning, board parsing, the
 snapshot ETL, poll health and train lookups."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +9,8 @@ from railpulse.config import OPERATOR_CODE
 from railpulse.operators import boards as ops
 from railpulse.operators import lookups
 from railpulse.schemas import SNAPSHOTS
+
+SNAPSHOT_COLUMNS = [f.name for f in SNAPSHOTS.fields]
 from railpulse.sources import payloads
 from railpulse.sources.tables import read_payload_table, read_table
 from railpulse.storage import fresh_folder
@@ -54,35 +57,58 @@ def rejected_polls(spark: SparkSession, folder: str) -> DataFrame:
 
 def operator_filtered_entries(spark: SparkSession, folder: str, operator_code: int = OPERATOR_CODE) -> DataFrame:
     """Board entries of accepted polls after the per-poll operator filter."""
-    return ops.operator_filtered_entries(
-        responses(spark, folder), poll_stations(spark, folder), operator_code
-    )
+    boards = ops.polled_boards(responses(spark, folder), poll_stations(spark, folder))
+    # Parsed once into narrow rows in the shared folder; the verdicts, the
+    # operator filter and the entries all read them.
+    rows = ops.board_rows(boards).checkpoint(eager=True)
+    return ops.operator_filtered_from_rows(rows, operator_code)
 
 
-def write_snapshots(snapshots: DataFrame, polls: DataFrame, table: str) -> None:
-    """Write snapshot rows into ``table``, partitioned by day and poll, replacing the
-    partitions of the polls written (dynamic partition overwrite).
+def _stored_snapshots(spark: SparkSession, table: str) -> DataFrame | None:
+    """The rows of a snapshot table, markers included; None before its first write."""
+    try:
+        return spark.read.option("basePath", table).parquet(table)
+    except AnalysisException as missing:
+        if "PATH_NOT_FOUND" in str(missing) or "UNABLE_TO_INFER_SCHEMA" in str(missing):
+            return None
+        raise
+
 
-    Every poll in ``polls`` gets its partition, even when it gave no rows (a
-    rejected poll or one without operator trains): such a poll is stored as a
-    single marker row with a null train number, so rerunning or re-judging a
-    poll always replaces what an earlier run stored for it.
+def write_snapshots(snapshots: DataFrame, polls: DataFrame, table: str) -> None:
+    """Write the snapshot rows of ``polls`` into ``table``, partitioned by day.
+
+    Rerunning or re-judging a poll replaces what an earlier run stored for it:
+    the days the polls fall on are rebuilt from the stored rows of other polls
+    plus the new rows, materialised in the shared folder, and only those day
+    partitions are overwritten (dynamic partition overwrite). A poll that gives
+    no rows (rejected, or without operator trains) is stored as one marker row
+    with a null train number, so its day is always rewritten;
+    ``read_snapshot_table`` hides the markers.
     """
-    markers = polls.join(snapshots.select(F.col("observed_at").alias("poll_ts")).distinct(), "poll_ts", "left_anti")
+    spark = snapshots.sparkSession
+    polls = polls.select("poll_ts").distinct()
+    markers = polls.join(snapshots.select(F.col("observed_at").alias("poll_ts")), "poll_ts", "left_anti")
     marker_rows = markers.select(
         F.lit(None).cast("long").alias("train_no"),
         F.lit(None).cast("string").alias("origin_id"),
         F.lit(None).cast("int").alias("delay_min"),
         F.col("poll_ts").alias("observed_at"),
     )
-    rows = snapshots.unionByName(marker_rows)
+    new = snapshots.select(*SNAPSHOT_COLUMNS).unionByName(marker_rows).withColumn("day", F.to_date("observed_at"))
+    stored = _stored_snapshots(spark, table)
+    if stored is not None:
+        days = polls.select(F.to_date("poll_ts").alias("day")).distinct()
+        kept = (
+            stored.join(days, "day", "left_semi")
+            .join(polls.withColumnRenamed("poll_ts", "observed_at"), "observed_at", "left_anti")
+            .select(*SNAPSHOT_COLUMNS, "day")
+        )
+        new = new.unionByName(kept).checkpoint(eager=True)
     (
-        rows.withColumn("day", F.to_date("observed_at"))
-        .withColumn("poll", F.date_format("observed_at", "HHmmssSSSSSS"))
-        .repartition("day", "poll")
+        new.repartition("day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day", "poll")
+        .partitionBy("day")
         .parquet(table)
     )
 
@@ -90,7 +116,7 @@ def write_snapshots(snapshots: DataFrame, polls: DataFrame, table: str) -> None:
 def read_snapshot_table(spark: SparkSession, table: str) -> DataFrame:
     """The snapshot rows stored in a snapshot table, without poll markers."""
     stored = spark.read.option("basePath", table).parquet(table)
-    return stored.filter(F.col("train_no").isNotNull()).select(*[f.name for f in SNAPSHOTS.fields])
+    return stored.filter(F.col("train_no").isNotNull()).select(*SNAPSHOT_COLUMNS)
 
 
 def train_snapshot_etl(
