@@ -1,5 +1,6 @@
 """Jobs over the raw post stream table: stored posts, counts, redeliveries."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,8 +41,8 @@ def upsert_posts(spark: SparkSession, posts_with_arrival: DataFrame, table: str)
     try:
         stored_ids = spark.read.parquet(table).select("post_id")
         new = batch.join(stored_ids, "post_id", "left_anti")
-    except Exception as missing:  # the table does not exist before the first load
-        if "PATH_NOT_FOUND" not in str(missing) and "Path does not exist" not in str(missing):
+    except AnalysisException as missing:  # the table does not exist before the first load
+        if "PATH_NOT_FOUND" not in str(missing) and "UNABLE_TO_INFER_SCHEMA" not in str(missing):
             raise
         new = batch
     new.write.mode("append").parquet(table)

@@ -25,10 +25,12 @@ def spread(df: DataFrame) -> DataFrame:
     the expensive parsing; large tables, which already scan as many tasks,
     are left alone and never shuffled here.
     """
-    want = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        return df.repartition(want)
-    return df
+    try:
+        want = df.sparkSession.sparkContext.defaultParallelism
+        have = df.rdd.getNumPartitions()
+    except Exception:  # sessions without the RDD API (Spark Connect) keep the scan as is
+        return df
+    return df.repartition(want) if have < want else df
 
 
 def read_payload_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
