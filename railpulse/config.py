@@ -29,9 +29,6 @@ EXPECTED_TRAINS_WEEKDAY = 2520
 # Hours with more complaints than this feed the delay-versus-complaints scatter.
 COMPLAINT_HOUR_THRESHOLD = 4
 
-# Format of the sensor export's time text: day/month/year, 12-hour clock, AM/PM.
-EXPORT_TIME_FORMAT = "d/M/yyyy h:mm:ss a"
-
 # Format of a board request's time, e.g. "Mon Jan 8 2024 08:05".
 BOARD_REQUEST_TIME_FORMAT = "EEE MMM d yyyy HH:mm"
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from railpulse.config import BOARD_REQUEST_TIME_FORMAT, EXPORT_TIME_FORMAT
+from railpulse.config import BOARD_REQUEST_TIME_FORMAT
 
 
 def hour_floor(ts: Column) -> Column:
@@ -37,7 +37,7 @@ def parse_post_time(text: Column) -> Column:
     weekday is not needed; the offset is applied explicitly, so the result is
     the UTC wall-clock time as TIMESTAMP_NTZ. Text of another shape gives null.
     """
-    month = ((F.instr(F.lit(_MONTHS), F.substring(text, 5, 3)) + 2) / 3).cast("int")
+    month = ((F.instr(F.lit(_MONTHS), F.substring(text, 5, 3)) + 2) / 3).try_cast("int")
     iso = F.concat(
         F.substring(text, 27, 4),
         F.lit("-"),
@@ -49,23 +49,41 @@ def parse_post_time(text: Column) -> Column:
     )
     local = iso.try_cast("timestamp_ntz")
     sign = F.when(F.substring(text, 21, 1) == "-", -1).otherwise(1)
-    offset_min = (F.substring(text, 22, 2).cast("int") * 60 + F.substring(text, 24, 2).cast("int")) * sign
+    offset_min = (F.substring(text, 22, 2).try_cast("int") * 60 + F.substring(text, 24, 2).try_cast("int")) * sign
     utc = local - F.make_dt_interval(F.lit(0), F.lit(0), offset_min, F.lit(0))
     return F.when(text.rlike(_POST_TIME) & (month > 0), utc)
 
 
-_EXPORT_TIME = r"(?i)^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}:\d{2} (AM|PM)$"
+# Shape of the export's time text: day/month/year hour:minute:second AM|PM.
+_EXPORT_TIME = r"(?i)^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}):(\d{2}) (AM|PM)$"
+
+
+def _export_time_value(text: Column) -> Column:
+    """The export's time text as TIMESTAMP_NTZ, or null when it is not a real date-time.
+
+    The parts are rebuilt as ISO text on a 24-hour clock and cast with
+    ``try_cast``, so no time zone is involved (a clock time inside a
+    daylight-saving gap of the session zone stays valid) and impossible dates
+    such as 31/02 give null instead of raising.
+    """
+    day, month, year, hour, minute, second, half = [F.regexp_extract(text, _EXPORT_TIME, i) for i in range(1, 8)]
+    h12 = hour.try_cast("int")
+    h24 = (h12 % 12) + F.when(F.upper(half) == "PM", 12).otherwise(0)
+    iso = F.concat(
+        year, F.lit("-"), F.lpad(month, 2, "0"), F.lit("-"), F.lpad(day, 2, "0"), F.lit(" "),
+        F.lpad(h24.cast("string"), 2, "0"), F.lit(":"), minute, F.lit(":"), second,
+    )
+    return F.when(text.rlike(_EXPORT_TIME) & (h12 >= 1) & (h12 <= 12), iso.try_cast("timestamp_ntz"))
 
 
 def export_time_is_valid(text: Column) -> Column:
     """True when the export's time text is a real date-time in its 12-hour format."""
-    fmt = F.lit(EXPORT_TIME_FORMAT)
-    return F.coalesce(text.rlike(_EXPORT_TIME) & F.try_to_timestamp(text, fmt).isNotNull(), F.lit(False))
+    return F.coalesce(_export_time_value(text).isNotNull(), F.lit(False))
 
 
 def parse_export_time(text: Column) -> Column:
     """Parse ``dd/MM/yyyy hh:mm:ss AM`` export text to TIMESTAMP_NTZ; invalid text gives null."""
-    return F.when(export_time_is_valid(text), F.to_timestamp_ntz(text, F.lit(EXPORT_TIME_FORMAT)))
+    return _export_time_value(text)
 
 
 def board_request_time(ts: Column) -> Column:

@@ -49,6 +49,17 @@ def test_post_time_applies_offset_and_rejects_junk(spark):
     assert got == [T(2024, 1, 8, 9, 5), T(2024, 1, 8, 8, 5), T(2024, 1, 9, 1, 0), None, None, None, None]
 
 
+def test_export_time_ignores_the_session_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Rome")
+    try:
+        df = spark.createDataFrame([("31/03/2024 02:30:00 AM",), ("31/03/2024 12:10:00 PM",)], "s string")
+        got = [r.t for r in df.select(parse_export_time(F.col("s")).alias("t")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == [T(2024, 3, 31, 2, 30), T(2024, 3, 31, 12, 10)]
+
+
 def test_export_time_format(spark):
     texts = ["08/01/2024 09:00:00 AM", "9/1/2024 12:00:00 AM", "13/01/2024 01:10:00 PM", "31/02/2024 09:00:00 AM",
              "2024-03-28T10:00:00", "", "13/01/2024 13:10:00 PM", "08/01/24 09:00:00 AM", None]
