@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railpulse.operators import posts as ops
-from railpulse.sources.tables import read_payload_table, read_table
+from railpulse.sources.tables import read_payload_table
 from railpulse.storage import fresh_folder
 
 

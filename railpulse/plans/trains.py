@@ -127,7 +127,8 @@ def train_snapshot_etl(
     operator_code: int = OPERATOR_CODE,
 ) -> DataFrame:
     """Turn landed board responses into one snapshot row per operator train and
-    accepted poll, append them to the snapshot table and report rejected polls.
+    accepted poll, append them to the snapshot table and report rejected polls
+    (``<rejected_report>/polls``) with their failing boards (``<rejected_report>/boards``).
 
     Rerunning a poll replaces its rows. Returns the rows stored by this run.
     """
@@ -139,7 +140,8 @@ def train_snapshot_etl(
     rows = ops.board_rows(boards).checkpoint(eager=True)
     snapshots, checks = ops.snapshots_from_rows(rows, operator_code)
     checks = checks.checkpoint(eager=True)
-    ops.rejected_polls(checks).write.mode("overwrite").parquet(rejected_report)
+    ops.rejected_polls(checks).write.mode("overwrite").parquet(rejected_report + "/polls")
+    ops.failing_boards(checks).write.mode("overwrite").parquet(rejected_report + "/boards")
     write_snapshots(snapshots.checkpoint(eager=True), checks.select("poll_ts").distinct(), table)
     return read_snapshot_table(spark, table)
 

@@ -118,6 +118,8 @@ def test_snapshot_rows_apply_operator_anti_join_and_first_non_null(spark):
     assert got == [(100, "S9", 3, P1), (400, "S2", None, P1)]
     rejected = sorted(tuple(r) for r in boards.rejected_polls(checks).collect())
     assert rejected == [(P2, 2, 1, [200]), (P3, 2, 1, [200])]
+    failing = sorted(tuple(r) for r in boards.failing_boards(checks).collect())
+    assert failing == [(P2, "S2", "arrivals", 6, 200), (P3, "S2", "departures", 7, 200)]
 
 
 def test_snapshot_rows_do_not_depend_on_partitioning(spark):
