@@ -82,3 +82,18 @@ def test_matches_reference_sql(spark, name, folder):
     got = rows_of_spark(got_df, columns)
     want = rows_of_duck(duck(path), sql, columns)
     assert_same_rows(got, want, key_len)
+
+
+@pytest.mark.parametrize("zone", ["Europe/Rome", "America/New_York"])
+def test_hourly_integration_does_not_depend_on_session_zone(spark, zone):
+    path = _folder("sf0.01")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        got_df = hourly.hourly_dataset(spark, path)
+        columns = got_df.columns
+        got = rows_of_spark(got_df, columns)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    want = rows_of_duck(duck(path), hourly.HOURLY_INTEGRATION_SQL, columns)
+    assert_same_rows(got, want, 1)
