@@ -55,7 +55,7 @@ def training_rows(docs: DataFrame, labels: DataFrame, label: str, most: int) ->
 
 
 def train(rows: DataFrame, terms: Terms) -> factorization.FactorizationMachine | None:
-    """Fit on the driver, from the bounded sample that ``training_rows`` gives; None if both labels don't occur."""
+    """Fit on the driver, from the bounded sample that ``training_rows`` gives; None if nothing in it tells the labels apart."""
     sample = rows.select("text", "label", "id").orderBy("id").toArrow().combine_chunks()
     labels = sample["label"].to_numpy()
     if len(set(labels.tolist())) < 2:
@@ -66,7 +66,8 @@ def train(rows: DataFrame, terms: Terms) -> factorization.FactorizationMachine |
         keys.append(np.unique((rows_ + row) << TERM_BITS | _numbers(hashes)))
         row += len(bounds) - 1
     keys = np.concatenate(keys)
-    return factorization.fit(keys >> TERM_BITS, keys & ((1 << TERM_BITS) - 1), labels, 1 << TERM_BITS)
+    model = factorization.fit(keys >> TERM_BITS, keys & ((1 << TERM_BITS) - 1), labels, 1 << TERM_BITS)
+    return model if len(model.weights) else None
 
 
 def _one(column: pa.ChunkedArray) -> pa.Array:

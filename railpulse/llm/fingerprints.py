@@ -70,11 +70,11 @@ def fingerprint(text: Column) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of hashes that two fingerprints have in common, from 0 to 1; two without hashes are alike."""
-    both = F.size(F.array_union(a["hashes"], b["hashes"]))
-    return F.when(both == 0, 1.0).otherwise(F.size(F.array_intersect(a["hashes"], b["hashes"])) / both)
+    """Share of the hashes of two fingerprints that both have, from 0 to 1; two without hashes are alike."""
+    both = F.size(F.array_union(a, b))
+    return F.when(both == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / both)
 
 
-def as_text(fingerprint: Column) -> Column:
+def as_text(hashes: Column) -> Column:
     """The hashes in hexadecimal, with blanks between."""
-    return F.array_join(F.transform(fingerprint["hashes"], lambda x: F.lower(F.hex(x))), " ")
+    return F.array_join(F.transform(hashes, lambda x: F.lower(F.hex(x))), " ")

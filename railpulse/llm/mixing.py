@@ -52,8 +52,8 @@ def targets(sources: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
     return rows.withColumn("target", F.coalesce(target, F.lit(0.0))).select("source", "source_size", "target")
 
 
-def mix(docs: DataFrame, source: Column, text: Column, seed: int = 11, stratum_rows: int = STRATUM_ROWS) -> DataFrame:
-    """Give each row its number of copies in the mix, as a struct ``mix`` beside the struct ``row`` of its own columns.
+def mix(docs: DataFrame, source: Column, size: Column, seed: int = 11, stratum_rows: int = STRATUM_ROWS) -> DataFrame:
+    """Give each row, of ``size`` words, its number of copies in the mix, as a struct ``mix`` beside the struct ``row`` of its own columns.
 
     ``mix`` holds size (words), source_size, target and copies. Rows are numbered
     within strata of a source, like size and hash, so that no task gets a whole
@@ -62,30 +62,33 @@ def mix(docs: DataFrame, source: Column, text: Column, seed: int = 11, stratum_r
     """
     parts = max(1, math.ceil(docs.count() / stratum_rows))
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
-    rows = docs.select(row.alias("row"), source.cast("string").alias("source"), word_count(text).alias("size"))
+    source = source.cast("string")
+    rows = docs.select(
+        row.alias("row"), source.isNull().alias("unnamed"), F.coalesce(source, F.lit("")).alias("source"), size.alias("size")
+    )
     rows = rows.withColumn("band", F.floor(8 * F.log2(F.col("size") + 1.0)))
     rows = rows.withColumn("order", F.xxhash64(F.lit(seed), *[F.col(f"row.`{c}`") for c in docs.columns if c in ("doc_id", "text")]))
     rows = rows.withColumn("part", F.pmod("order", F.lit(parts)))
-    stratum = ["source", "band", "part"]
+    stratum = ["unnamed", "source", "band", "part"]
     strata = stored(rows.groupBy(*stratum).agg(F.count("*").alias("n"), F.sum("size").alias("size")), "mix-strata")
-    wanted = targets(strata.groupBy("source").agg(F.sum("size").alias("source_size")))
-    wanted = wanted.withColumnRenamed("source", "name")
-    earlier = Window.partitionBy("source").orderBy("band", "part").rowsBetween(Window.unboundedPreceding, -1)
-    strata = strata.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
-    strata = strata.join(wanted, F.col("source").eqNullSafe(F.col("name")))
+    name = F.when(~F.col("unnamed"), F.col("source"))
+    wanted = targets(strata.groupBy(name.alias("source")).agg(F.sum("size").alias("source_size")))
+    wanted = wanted.select(
+        F.col("source").isNull().alias("unnamed"), F.coalesce("source", F.lit("")).alias("source"), "source_size", "target"
+    )
+    earlier = Window.partitionBy("unnamed", "source").orderBy("band", "part").rowsBetween(Window.unboundedPreceding, -1)
+    strata = strata.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).join(wanted, ["unnamed", "source"])
     share = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0)
     strata = strata.select(
-        *[F.col(c).alias(f"s_{c}") for c in stratum],
+        *stratum,
         "before",
         "source_size",
         "target",
         F.round(share * UNIT).cast("long").alias("step"),
-        F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(UNIT)).alias("offset"),
+        F.pmod(F.xxhash64(F.lit(seed), name), F.lit(UNIT)).alias("offset"),
     )
     within = Window.partitionBy(*stratum).orderBy("size", "order")
-    rows = rows.withColumn("number", F.row_number().over(within))
-    same = [F.col(c).eqNullSafe(F.col(f"s_{c}")) for c in stratum]
-    rows = rows.join(strata, same[0] & same[1] & same[2])
+    rows = rows.withColumn("number", F.row_number().over(within)).join(strata, stratum)
     sum_to = F.col("offset") + F.col("step") * (F.col("before") + F.col("number"))
     copies = F.shiftright(sum_to, UNIT_BITS) - F.shiftright(sum_to - F.col("step"), UNIT_BITS)
     return rows.select("row", F.struct("size", "source_size", "target", copies.cast("long").alias("copies")).alias("mix"))
@@ -93,8 +96,9 @@ def mix(docs: DataFrame, source: Column, text: Column, seed: int = 11, stratum_r
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """One row per document: doc_id, source, size, source_size, target of its source, copies and words taken."""
-    docs = spark.read.parquet(table_path(folder, "documents")).select("doc_id", "source", "text")
-    sized = mix(docs, F.col("source"), F.col("text"))
+    docs = spark.read.parquet(table_path(folder, "documents"))
+    docs = docs.select("doc_id", "source", word_count(F.col("text")).alias("words"))
+    sized = mix(docs, F.col("source"), F.col("words"))
     return sized.select(
         "row.doc_id", "row.source", "mix.*", (F.col("mix.size") * F.col("mix.copies")).alias("taken")
     )
@@ -102,5 +106,5 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def mixed(docs: DataFrame) -> DataFrame:
     """The documents with all their columns, each as often as the mix takes it."""
-    rows = mix(docs, F.col("source"), F.col("text")).where(F.col("mix.copies") > 0)
+    rows = mix(docs, F.col("source"), word_count(F.col("text"))).where(F.col("mix.copies") > 0)
     return rows.select("row", F.explode(F.sequence(F.lit(1), F.col("mix.copies")))).select("row.*")

@@ -58,11 +58,12 @@ def _walk(similarity: float, depth: int, trees: int):
 
 
 def _nodes(sets: DataFrame, similarity: float, node_rows: int) -> DataFrame:
-    """(id, node) of all nodes with two documents or more and at most ``node_rows``.
+    """(id, node) of groups of two documents or more, and about ``node_rows`` at most, to compare.
 
-    Nodes with the same documents count once. One that is still larger at the
-    last depth holds all but equal sets: it is dealt into parts that share its
-    smallest id, to which the others are linked.
+    Nodes with the same documents count once. A larger node branches on. It is
+    also dealt at random into parts that all have its smallest id, which ties a
+    large group of near copies together at once. At the last depth this is all
+    that is left to do: documents there have nearly equal sets.
     """
     trees = math.ceil(math.log(1 - RECALL) / math.log(1 - _survival(similarity, FIRST_DEPTH)))
     rows, depth, leaves = sets.mapInArrow(_walk(similarity, FIRST_DEPTH, trees), "id long, path long"), FIRST_DEPTH, None
@@ -78,12 +79,13 @@ def _nodes(sets: DataFrame, similarity: float, node_rows: int) -> DataFrame:
         large = held.where(F.col("n") > node_rows)
         if large.isEmpty():
             return leaves
+        parts = F.ceil(F.col("n") / node_rows)
+        split = rows.join(large, "path").withColumn("part", F.pmod(F.xxhash64("id"), parts))
+        hubs = large.select(F.col("least").alias("id"), "path", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
+        split = split.select("id", "path", "part").unionByName(hubs).distinct()
+        leaves = leaves.unionByName(split.select("id", F.xxhash64("path", "part").alias("node")))
         if depth >= LAST_DEPTH:
-            parts = F.ceil(F.col("n") / node_rows)
-            split = rows.join(large, "path").withColumn("part", F.pmod(F.xxhash64("id"), parts))
-            hubs = large.select(F.col("least").alias("id"), "path", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
-            split = split.select("id", "path", "part").unionByName(hubs).distinct()
-            return leaves.unionByName(split.select("id", F.xxhash64("path", "part").alias("node")))
+            return leaves
         rows = rows.join(large.select("path"), "path").join(sets, "id").select("id", "tokens", "path")
         rows = rows.mapInArrow(_walk(similarity, depth, trees), "id long, path long")
         depth *= 2

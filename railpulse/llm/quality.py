@@ -52,8 +52,8 @@ def _terms(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
 def quality(docs: DataFrame, labels: DataFrame, text: Column, training_rows: int = TRAINING_ROWS) -> Column:
     """Score of ``text`` from 0 to 1, learned from ``labels.quality`` of at most ``training_rows`` documents.
 
-    A null text counts as an empty one. Without examples of both labels every
-    score is 1, so that nothing is rejected.
+    A null text counts as an empty one. If nothing tells the
+    labels apart, every score is 1, so that nothing is rejected.
     """
     model = classifiers.train(classifiers.training_rows(docs, labels, "quality", training_rows), _terms)
     return classifiers.score(text, model, _terms, unknown=1.0)

@@ -23,8 +23,8 @@ _terms = partial(classifiers.word_terms, stems=(4, 6))
 def toxicity(docs: DataFrame, labels: DataFrame, text: Column, training_rows: int = TRAINING_ROWS) -> Column:
     """Score of ``text`` from 0 to 1, learned from ``labels.toxic`` of at most ``training_rows`` documents.
 
-    A null or empty text gets the score of a text without known words. Without
-    examples of both labels every score is 0.
+    A null or empty text gets the score of a text without known words. If
+    nothing tells the labels apart, every score is 0.
     """
     model = classifiers.train(classifiers.training_rows(docs, labels, "toxic", training_rows), _terms)
     return classifiers.score(text, model, _terms, unknown=0.0)
