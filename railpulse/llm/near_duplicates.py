@@ -57,7 +57,7 @@ def _walk(similarity: float, depth: int, trees: int):
     return walk
 
 
-def _nodes(sets: DataFrame, similarity: float, node_rows: int) -> DataFrame:
+def _nodes(sets: DataFrame, similarity: float, node_rows: int) -> tuple[DataFrame, DataFrame | None]:
     """(id, node) of groups of two documents or more, and about ``node_rows`` at most, to compare.
 
     Nodes with the same documents count once. A larger node branches on. It is
@@ -67,6 +67,7 @@ def _nodes(sets: DataFrame, similarity: float, node_rows: int) -> DataFrame:
     """
     trees = math.ceil(math.log(1 - RECALL) / math.log(1 - _survival(similarity, FIRST_DEPTH)))
     rows, depth, leaves = sets.mapInArrow(_walk(similarity, FIRST_DEPTH, trees), "id long, path long"), FIRST_DEPTH, None
+    crowded = None
     while True:
         rows = stored(rows.distinct(), "paths")
         held = rows.groupBy("path").agg(
@@ -78,23 +79,42 @@ def _nodes(sets: DataFrame, similarity: float, node_rows: int) -> DataFrame:
         leaves = found if leaves is None else leaves.unionByName(found)
         large = held.where(F.col("n") > node_rows)
         if large.isEmpty():
-            return leaves
+            return leaves, crowded
+        own = rows.join(large.select("path"), "path").select("id", "path")
+        crowded = own if crowded is None else crowded.unionByName(own)
         parts = F.ceil(F.col("n") / node_rows)
         split = rows.join(large, "path").withColumn("part", F.pmod(F.xxhash64("id"), parts))
         hubs = large.select(F.col("least").alias("id"), "path", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
         split = split.select("id", "path", "part").unionByName(hubs).distinct()
         leaves = leaves.unionByName(split.select("id", F.xxhash64("path", "part").alias("node")))
         if depth >= LAST_DEPTH:
-            return leaves
+            return leaves, crowded
         rows = rows.join(large.select("path"), "path").join(sets, "id").select("id", "tokens", "path")
         rows = rows.mapInArrow(_walk(similarity, depth, trees), "id long, path long")
         depth *= 2
 
 
-def _linked(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
+def _strays(crowded: DataFrame, found: DataFrame, node_rows: int) -> DataFrame:
+    """(id, component, node) of groups that set the documents outside a larger node's main component against all of it.
+
+    Nodes with more than ``node_rows`` such documents are left to those further down.
+    """
+    rows = crowded.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    sizes = rows.groupBy("path", "component").count()
+    main = sizes.groupBy("path").agg(F.max_by("component", "count").alias("main"), F.max("count").alias("most"), F.sum("count").alias("n"))
+    rows = rows.join(main.where((F.col("n") > F.col("most")) & (F.col("n") - F.col("most") <= node_rows)), "path")
+    parts = F.ceil(F.col("most") / node_rows)
+    own = F.array(F.pmod(F.xxhash64("id"), parts))
+    part = F.when(F.col("component") == F.col("main"), own).otherwise(F.sequence(F.lit(0).cast("long"), parts - 1))
+    rows = rows.select("id", "component", "path", F.explode(part).alias("part"))
+    return rows.select("id", "component", F.xxhash64("path", "part").alias("node"))
+
+
+def _linked(ids: np.ndarray, sets: list[np.ndarray], label: np.ndarray, percent: int) -> np.ndarray:
     """For each document the smallest id that it is connected with through these documents.
 
-    All pairs are compared but those already connected. Tokens rule out pairs
+    All pairs are compared but those already connected, which is those of equal
+    ``label`` at first. Tokens rule out pairs
     whose similarity is five standard deviations too low.
     """
     n, size = len(ids), np.array([len(s) for s in sets])
@@ -102,7 +122,6 @@ def _linked(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray
     tokens = np.stack([np.minimum.reduceat(flat * f, first) for f in shingles._FACTORS], axis=1)
     share = percent / 100
     least_equal = shingles.TOKENS * share - 5 * math.sqrt(shingles.TOKENS * share * (1 - share))
-    label = np.arange(n)
     for i in range(n):
         others = i + 1 + np.flatnonzero(label[i + 1 :] != label[i])
         others = others[100 * np.minimum(size[others], size[i]) >= percent * np.maximum(size[others], size[i])]
@@ -125,7 +144,8 @@ def _linked(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray
 def _compare(percent: int):
     def compare(node: pa.Table) -> pa.Table:
         ids = node["id"].to_numpy()
-        least = _linked(ids, [np.frombuffer(s, np.uint64) for s in node["shingles"].to_pylist()], percent)
+        label = np.unique(node["component"].to_numpy(), return_inverse=True)[1]
+        least = _linked(ids, [np.frombuffer(s, np.uint64) for s in node["shingles"].to_pylist()], label, percent)
         linked = least != ids
         return pa.table({"a": least[linked], "b": ids[linked]})
 
@@ -143,6 +163,15 @@ def _sets(words: int):
     return sets
 
 
+def _links(docs: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) within the groups of ``nodes`` (id, component, node), from full sets of whole texts."""
+    wanted = nodes.groupBy("id").agg(F.min("component").alias("component"), F.collect_set("node").alias("nodes"))
+    sets = F.arrow_udf(_sets(words), "binary")(F.col("text")).alias("shingles")
+    members = docs.join(wanted, "id").select("id", "component", "nodes", sets).where(F.length("shingles") > 0)
+    members = members.select("id", "component", "shingles", F.explode("nodes").alias("node"))
+    return members.groupBy("node").applyInArrow(_compare(percent), "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, node_rows: int = NODE_ROWS) -> DataFrame:
     """Group documents whose shingle sets share ``percent`` of their union, and those so connected.
 
@@ -158,12 +187,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, node_row
     whole = sketched.where((F.col("size") > 0) & F.col("id").isNotNull())
     classes = whole.groupBy(*digest).agg(F.min(F.struct("id", "tokens")).alias("first"))
     classes = stored(classes.select(*digest, "first.*"), "classes")
-    nodes = _nodes(classes.select("id", "tokens"), percent / 100, node_rows)
-    wanted = nodes.groupBy("id").agg(F.collect_set("node").alias("nodes"))
-    members = docs.join(wanted, "id").select("id", "nodes", F.arrow_udf(_sets(words), "binary")(F.col("text")).alias("shingles"))
-    members = members.where(F.length("shingles") > 0).select("id", "shingles", F.explode("nodes").alias("node"))
-    links = members.groupBy("node").applyInArrow(_compare(percent), "a long, b long")
+    nodes, crowded = _nodes(classes.select("id", "tokens"), percent / 100, node_rows)
+    links = stored(_links(docs, nodes.withColumn("component", F.col("id")), words, percent), "links")
     found = components(links)
+    if crowded is not None:
+        found = components(links.unionByName(_links(docs, _strays(crowded, found, node_rows), words, percent)))
     grouped = classes.select(*digest, F.col("id").alias("class")).join(found.withColumnRenamed("id", "class"), "class", "left")
     grouped = grouped.select(*digest, F.coalesce("component", "class").alias("component"))
     rows = sketched.drop("tokens").join(grouped, digest, "left")
