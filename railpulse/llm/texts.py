@@ -2,8 +2,8 @@
 
 Texts are read as UTF-8 bytes. A word is a run of bytes other than space and
 the controls tab to carriage return; A to Z count as a to z. Null counts as an
-empty text. Work goes by pieces of about a megabyte, so that memory depends on
-the longest text and not on the size of a batch.
+empty text. Work goes by pieces of about 256 KB, so that memory depends on the
+longest text and not on the size of a batch.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
+_SLICE_ROWS = 256
 _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
 
@@ -55,15 +56,16 @@ def lowered(data: np.ndarray) -> np.ndarray:
 
 
 def pieces(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Bytes and text bounds (one more than texts) of about a megabyte of whole texts at a time."""
-    texts = texts.cast(pa.large_binary()).fill_null(b"")
-    bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
-    at = 0
-    while at < len(texts):
-        end = max(at + 1, int(np.searchsorted(bounds, bounds[at] + PIECE_BYTES, "right")) - 1)
-        yield data[bounds[at] : bounds[end]], bounds[at : end + 1] - bounds[at]
-        at = end
+    """Bytes and text bounds (one more than texts) of about 256 KB of whole texts at a time."""
+    for row in range(0, len(texts), _SLICE_ROWS):
+        part = texts.slice(row, _SLICE_ROWS).cast(pa.large_binary()).fill_null(b"")
+        bounds = np.frombuffer(part.buffers()[1], np.int64)[part.offset : part.offset + len(part) + 1]
+        data = np.frombuffer(part.buffers()[2] or b"", np.uint8)
+        at = 0
+        while at < len(part):
+            end = max(at + 1, int(np.searchsorted(bounds, bounds[at] + PIECE_BYTES, "right")) - 1)
+            yield data[bounds[at] : bounds[end]], bounds[at : end + 1] - bounds[at]
+            at = end
 
 
 def words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
