@@ -30,7 +30,7 @@ EXPECTED_TRAINS_WEEKDAY = 2520
 COMPLAINT_HOUR_THRESHOLD = 4
 
 # Format of a board request's time, e.g. "Mon Jan 8 2024 08:05".
-BOARD_REQUEST_TIME_FORMAT = "EEE MMM d yyyy HH:mm"
+BOARD_REQUEST_DATE_FORMAT = "EEE MMM d yyyy"
 
 # Board endpoints of the station-board service, in entry order (departures first).
 BOARD_ENDPOINTS = ("departures", "arrivals")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from railpulse.config import BOARD_REQUEST_TIME_FORMAT
+from railpulse.config import BOARD_REQUEST_DATE_FORMAT
 
 
 def hour_floor(ts: Column) -> Column:
@@ -55,7 +55,7 @@ def parse_post_time(text: Column) -> Column:
 
 
 # Shape of the export's time text: day/month/year hour:minute:second AM|PM.
-_EXPORT_TIME = r"(?i)^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}):(\d{2}) (AM|PM)$"
+_EXPORT_TIME = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}):(\d{2}) (AM|PM)\z"
 
 
 def _export_time_value(text: Column) -> Column:
@@ -91,4 +91,6 @@ def board_request_time(ts: Column) -> Column:
 
     Seconds and fractions are cut off, never rounded.
     """
-    return F.date_format(ts, BOARD_REQUEST_TIME_FORMAT)
+    # Only the date is formatted: a time would pass through the session's zone, which can skip an hour.
+    clock = F.format_string("%02d:%02d", F.hour(ts), F.minute(ts))
+    return F.concat_ws(" ", F.date_format(F.to_date(ts), BOARD_REQUEST_DATE_FORMAT), clock)

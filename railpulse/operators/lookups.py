@@ -60,8 +60,8 @@ def lookup_polls(responses: DataFrame) -> DataFrame:
 
 def lookup_requests(responses: DataFrame) -> DataFrame:
     """Distinct (poll, train, given origin) of board entries in polls with lookups."""
-    entries = board_entries(responses).filter(F.col("train_no").isNotNull())
-    entries = entries.join(lookup_polls(responses), "poll_ts", "left_semi")
+    looked_up = responses.join(lookup_polls(responses), "poll_ts", "left_semi")
+    entries = board_entries(looked_up).filter(F.col("train_no").isNotNull())
     return entries.select("poll_ts", "train_no", F.col("origin_id").alias("given_origin")).distinct()
 
 
@@ -141,8 +141,8 @@ def enriched_board_trains(responses: DataFrame, lookups: DataFrame) -> DataFrame
     The lookup key includes the entry's origin, which may be null, so the join
     compares it null-safely.
     """
-    entries = board_entries(responses).filter(F.col("train_no").isNotNull())
-    entries = entries.join(lookup_polls(responses), "poll_ts", "left_semi")
+    looked_up = responses.join(lookup_polls(responses), "poll_ts", "left_semi")
+    entries = board_entries(looked_up).filter(F.col("train_no").isNotNull())
     ok = lookups.filter(F.col("outcome") == "ok").select(
         F.col("poll_ts").alias("l_poll_ts"),
         F.col("train_no").alias("l_train_no"),

@@ -88,9 +88,11 @@ def repeated_post_ids(statuses: DataFrame) -> DataFrame:
     """Post ids delivered more than once, with how often, how many distinct versions
     (every column but the arrival time compared) and the first and last arrival.
 
-    Two partial aggregates: first per (id, version), then per id, so a hot id
-    is combined on the map side before any shuffle.
+    Ids are counted first, so that only the few repeated ones carry their texts
+    through a shuffle. Both later aggregates combine a hot id on the map side.
     """
+    repeated = statuses.groupBy("id_str").count().where(F.col("count") > 1).select("id_str")
+    statuses = statuses.join(repeated, "id_str", "left_semi")
     version_cols = [c for c in statuses.columns if c not in ("id_str", "received_at")]
     versions = statuses.groupBy("id_str", *version_cols).agg(
         F.count(F.lit(1)).alias("n"),

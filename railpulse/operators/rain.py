@@ -128,16 +128,6 @@ def rain_export_rows(export: DataFrame, sensors: DataFrame, rain_id: int = RAIN_
     )
 
 
-def newer_than_mark(rows: DataFrame, readings: DataFrame) -> DataFrame:
-    """Rows strictly later than the global high-water mark of ``readings``.
-
-    The mark is a scalar subquery evaluated inside the same plan; when readings
-    is empty the mark is null and every row counts as new.
-    """
-    mark = readings.select(F.max("measured_at")).scalar()
-    return rows.filter(mark.isNull() | (F.col("measured_at") > mark))
-
-
 def late_rain_readings(export: DataFrame, sensors: DataFrame, readings: DataFrame) -> DataFrame:
     """Rain values the mark-based load loses: at or before the mark, never stored.
 

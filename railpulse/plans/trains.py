@@ -4,17 +4,18 @@ snapshot ETL, poll health and train lookups."""
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from railpulse.config import OPERATOR_CODE
 from railpulse.operators import boards as ops
 from railpulse.operators import lookups
 from railpulse.schemas import SNAPSHOTS
-
-SNAPSHOT_COLUMNS = [f.name for f in SNAPSHOTS.fields]
 from railpulse.sources import payloads
 from railpulse.sources.tables import read_payload_table, read_table
 from railpulse.storage import fresh_folder
 
+SNAPSHOT_COLUMNS = [f.name for f in SNAPSHOTS.fields]
+
 
 def poll_stations(spark: SparkSession, folder: str) -> DataFrame:
     return ops.station_poll_list(read_table(spark, folder, "region_stations"), read_table(spark, folder, "stations"))
@@ -64,12 +65,15 @@ def operator_filtered_entries(spark: SparkSession, folder: str, operator_code: i
     return ops.operator_filtered_from_rows(rows, operator_code)
 
 
+_STORED = T.StructType([*SNAPSHOTS.fields, T.StructField("day", T.DateType())])
+
+
 def _stored_snapshots(spark: SparkSession, table: str) -> DataFrame | None:
-    """The rows of a snapshot table, markers included; None before its first write."""
+    """The rows of a snapshot table with their day; None before its first write."""
     try:
-        return spark.read.option("basePath", table).parquet(table)
+        return spark.read.schema(_STORED).option("basePath", table).parquet(table)
     except AnalysisException as missing:
-        if "PATH_NOT_FOUND" in str(missing) or "UNABLE_TO_INFER_SCHEMA" in str(missing):
+        if "PATH_NOT_FOUND" in str(missing):
             return None
         raise
 
@@ -80,43 +84,34 @@ def write_snapshots(snapshots: DataFrame, polls: DataFrame, table: str) -> None:
     Rerunning or re-judging a poll replaces what an earlier run stored for it:
     the days the polls fall on are rebuilt from the stored rows of other polls
     plus the new rows, materialised in the shared folder, and only those day
-    partitions are overwritten (dynamic partition overwrite). A poll that gives
-    no rows (rejected, or without operator trains) is stored as one marker row
-    with a null train number, so its day is always rewritten;
-    ``read_snapshot_table`` hides the markers.
+    partitions are overwritten (dynamic partition overwrite). The table holds
+    real trains only; a day that loses its last row gets an empty partition.
     """
     spark = snapshots.sparkSession
     polls = polls.select("poll_ts").distinct()
-    markers = polls.join(snapshots.select(F.col("observed_at").alias("poll_ts")), "poll_ts", "left_anti")
-    marker_rows = markers.select(
-        F.lit(None).cast("long").alias("train_no"),
-        F.lit(None).cast("string").alias("origin_id"),
-        F.lit(None).cast("int").alias("delay_min"),
-        F.col("poll_ts").alias("observed_at"),
-    )
-    new = snapshots.select(*SNAPSHOT_COLUMNS).unionByName(marker_rows).withColumn("day", F.to_date("observed_at"))
+    new = snapshots.select(*SNAPSHOT_COLUMNS).withColumn("day", F.to_date("observed_at"))
     stored = _stored_snapshots(spark, table)
+    emptied = []
     if stored is not None:
         days = polls.select(F.to_date("poll_ts").alias("day")).distinct()
-        kept = (
-            stored.join(days, "day", "left_semi")
-            .join(polls.withColumnRenamed("poll_ts", "observed_at"), "observed_at", "left_anti")
-            .select(*SNAPSHOT_COLUMNS, "day")
-        )
-        new = new.unionByName(kept).checkpoint(eager=True)
+        touched = stored.join(days, "day", "left_semi")
+        kept = touched.join(polls.withColumnRenamed("poll_ts", "observed_at"), "observed_at", "left_anti")
+        new = new.unionByName(kept.select(*SNAPSHOT_COLUMNS, "day")).checkpoint(eager=True)
+        emptied = touched.select("day").distinct().join(new.select("day").distinct(), "day", "left_anti").collect()
     (
-        new.repartition("day")
+        new.hint("rebalance", "day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
         .parquet(table)
     )
+    for row in emptied:
+        new.select(*SNAPSHOT_COLUMNS).limit(0).write.mode("overwrite").parquet(f"{table}/day={row.day}")
 
 
 def read_snapshot_table(spark: SparkSession, table: str) -> DataFrame:
-    """The snapshot rows stored in a snapshot table, without poll markers."""
-    stored = spark.read.option("basePath", table).parquet(table)
-    return stored.filter(F.col("train_no").isNotNull()).select(*SNAPSHOT_COLUMNS)
+    """The snapshot rows stored in a snapshot table."""
+    return spark.read.schema(_STORED).option("basePath", table).parquet(table).select(*SNAPSHOT_COLUMNS)
 
 
 def train_snapshot_etl(
@@ -142,8 +137,9 @@ def train_snapshot_etl(
     checks = checks.checkpoint(eager=True)
     ops.rejected_polls(checks).write.mode("overwrite").parquet(rejected_report + "/polls")
     ops.failing_boards(checks).write.mode("overwrite").parquet(rejected_report + "/boards")
-    write_snapshots(snapshots.checkpoint(eager=True), checks.select("poll_ts").distinct(), table)
-    return read_snapshot_table(spark, table)
+    snapshots = snapshots.select(*SNAPSHOT_COLUMNS).checkpoint(eager=True)
+    write_snapshots(snapshots, checks.select("poll_ts").distinct(), table)
+    return snapshots
 
 
 def daily_poll_health(spark: SparkSession, folder: str) -> DataFrame:

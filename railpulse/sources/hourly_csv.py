@@ -20,7 +20,7 @@ def write_hourly_csv(hourly: DataFrame, path: str) -> None:
     construction; it is ordered and written by a single task to give one file
     whose index is the row number. Nulls become empty cells.
     """
-    ordered = hourly.select(*[f.name for f in HOURLY.fields]).coalesce(1)
+    ordered = hourly.select(*[f.name for f in HOURLY.fields])
     indexed = ordered.select(
         (F.row_number().over(Window.orderBy("hour_ts")) - 1).cast("long").alias(""),
         *[f.name for f in HOURLY.fields],

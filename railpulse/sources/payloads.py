@@ -27,16 +27,21 @@ def outcome(status: Column) -> Column:
 def board_array(body: Column) -> Column:
     """The parsed entries of a board body; null unless the body is exactly a JSON array.
 
-    ``from_json`` alone would read a lone object as a one-element array, and
-    ``json_array_length`` alone accepts trailing text, so both must agree.
+    ``from_json`` alone would read a lone object as a one-element array. An
+    array of anything but objects has no entries.
     """
-    parsed = F.from_json(body, BOARD_BODY)
-    return F.when(F.json_array_length(body).isNotNull() & parsed.isNotNull(), parsed)
+    entries = F.coalesce(F.from_json(body, BOARD_BODY), F.from_json(F.lit("[]"), BOARD_BODY))
+    return F.when(F.json_array_length(body).isNotNull() & is_one_value(body), entries)
+
+
+def is_one_value(body: Column) -> Column:
+    """True when nothing but blanks follows the first JSON value of the body."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, F.lit(False))
 
 
 def is_json_object(body: Column) -> Column:
     """True when the body parses as a JSON object."""
-    return F.coalesce(F.json_object_keys(body).isNotNull(), F.lit(False))
+    return F.coalesce(F.json_object_keys(body).isNotNull(), F.lit(False)) & is_one_value(body)
 
 
 def body_ok(endpoint: Column, status: Column, body: Column) -> Column:

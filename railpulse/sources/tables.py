@@ -15,24 +15,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster when a scan gives fewer tasks than cores.
-
-    Payload tables (JSON bodies, post text) compress far better than they
-    parse: a few megabytes of Parquet can hold a single row group whose bodies
-    take minutes of CPU. When the scan yields fewer partitions than the
-    session's default parallelism, rows are redistributed round-robin before
-    the expensive parsing; large tables, which already scan as many tasks,
-    are left alone and never shuffled here.
-    """
-    try:
-        want = df.sparkSession.sparkContext.defaultParallelism
-        have = df.rdd.getNumPartitions()
-    except Exception:  # sessions without the RDD API (Spark Connect) keep the scan as is
-        return df
-    return df.repartition(want) if have < want else df
-
+def read_payload_table(spark: SparkSession, folder: str, name: str, tasks: int | None = None) -> DataFrame:
+    """Read a table whose rows carry raw payloads.
 
-def read_payload_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table whose rows carry raw payloads, spread for parallel parsing."""
-    return spread(read_table(spark, folder, name))
+    Payloads compress far better than they parse. Where a table is stored in
+    fewer row groups than it needs tasks, ``tasks`` deals its rows out anew
+    before parsing; by default the scan decides.
+    """
+    rows = read_table(spark, folder, name)
+    return rows.repartition(tasks) if tasks else rows

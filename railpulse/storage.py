@@ -35,6 +35,11 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return posixpath.join(shared_folder(spark), "railpulse", purpose, uuid.uuid4().hex)
 
 
+def table_files(folder: str, name: str) -> str:
+    """A pattern that a file stream can read a stored table by, whether it is one file or a folder of part files."""
+    return posixpath.join(folder, f"{name}.parque[t]")
+
+
 def table_path(folder: str, name: str) -> str:
     """Location of a stored table ``name`` inside a data folder."""
     return posixpath.join(folder, f"{name}.parquet")

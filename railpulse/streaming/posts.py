@@ -10,24 +10,15 @@ from pyspark.sql import functions as F
 
 from railpulse.operators.posts import hourly_post_counts, post_records, with_complaint_rate
 from railpulse.schemas import STATUSES
-from railpulse.storage import fresh_folder
+from railpulse.sources.tables import read_table
+from railpulse.storage import fresh_folder, table_files
 
-# File name of the statuses table inside a data folder.
-STATUSES_FILE = "statuses.parquet"
 
-
-def read_status_stream(
-    spark: SparkSession, source: str, max_files_per_trigger: int | None = None, file_glob: str | None = None
-) -> DataFrame:
-    """Landed statuses (Parquet files in folder ``source``) as a streaming DataFrame.
-
-    ``file_glob`` restricts the files read to names matching a pattern.
-    """
+def read_status_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed statuses (Parquet files in folder ``source``) as a streaming DataFrame."""
     reader = spark.readStream.schema(STATUSES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(source)
 
 
@@ -38,7 +29,6 @@ def start_post_ingest(
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
-    file_glob: str | None = None,
 ):
     """Start the ingestion query: tracked posts, cleaned and flagged, appended to ``table``.
 
@@ -46,7 +36,7 @@ def start_post_ingest(
     commits each micro-batch through its metadata log, so readers of ``table``
     see every committed row exactly once, also after a restart.
     """
-    posts = post_records(read_status_stream(spark, source, max_files_per_trigger, file_glob))
+    posts = post_records(read_status_stream(spark, source, max_files_per_trigger))
     writer = (
         posts.writeStream.format("parquet")
         .outputMode("append")
@@ -63,9 +53,9 @@ def stream_ingest_posts(
     """Ingest the landed statuses of ``folder`` into a posts table; return the table."""
     table = table or fresh_folder(spark, "posts")
     checkpoint = checkpoint or fresh_folder(spark, "posts_checkpoint")
-    query = start_post_ingest(spark, folder, table, checkpoint, file_glob=STATUSES_FILE)
+    query = start_post_ingest(spark, table_files(folder, "statuses"), table, checkpoint)
     query.awaitTermination()
-    return spark.read.parquet(table)
+    return spark.read.schema(post_records(read_table(spark, folder, "statuses")).schema).parquet(table)
 
 
 def _write_versions(table: str):
@@ -83,7 +73,6 @@ def start_hourly_posts_stream(
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
-    file_glob: str | None = None,
 ):
     """Start the live hourly counts: a stateful aggregation in update mode.
 
@@ -92,7 +81,7 @@ def start_hourly_posts_stream(
     micro-batch writes the hours it changed into its own folder of ``table``;
     ``read_hourly_posts_table`` keeps the latest version of each hour.
     """
-    counts = hourly_post_counts(post_records(read_status_stream(spark, source, max_files_per_trigger, file_glob)))
+    counts = hourly_post_counts(post_records(read_status_stream(spark, source, max_files_per_trigger)))
     writer = (
         counts.writeStream.outputMode("update")
         .foreachBatch(_write_versions(table))
@@ -117,6 +106,6 @@ def hourly_posts_stream(
     """Consume the landed statuses of ``folder`` as a stream and return the hourly counts."""
     table = table or fresh_folder(spark, "hourly_posts")
     checkpoint = checkpoint or fresh_folder(spark, "hourly_posts_checkpoint")
-    query = start_hourly_posts_stream(spark, folder, table, checkpoint, file_glob=STATUSES_FILE)
+    query = start_hourly_posts_stream(spark, table_files(folder, "statuses"), table, checkpoint)
     query.awaitTermination()
     return read_hourly_posts_table(spark, table)

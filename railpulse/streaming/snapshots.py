@@ -10,14 +10,11 @@ seen, and replays or restarts neither duplicate nor lose rows.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railpulse.operators.boards import snapshot_rows, station_poll_list
+from railpulse.operators.boards import board_rows, polled_boards, snapshots_from_rows, station_poll_list
 from railpulse.plans.trains import read_snapshot_table, write_snapshots
 from railpulse.schemas import RESPONSES
 from railpulse.sources.tables import read_table
-from railpulse.storage import fresh_folder
-
-# File name of the responses table inside a data folder.
-RESPONSES_FILE = "responses.parquet"
+from railpulse.storage import fresh_folder, table_files
 
 
 def _process_polls(poll_stations: DataFrame, landing: str, table: str):
@@ -34,7 +31,9 @@ def _process_polls(poll_stations: DataFrame, landing: str, table: str):
         polls = touched.select("poll_day", "poll_ts").distinct()
         landed = spark.read.parquet(landing).join(polls, ["poll_day", "poll_ts"], "left_semi")
         responses = landed.select(*[f.name for f in RESPONSES.fields])
-        snapshots, _ = snapshot_rows(responses, poll_stations)
+        # Bodies are parsed once per batch; the write below reads the parsed rows several times.
+        rows = board_rows(polled_boards(responses, poll_stations)).checkpoint(eager=True)
+        snapshots, _ = snapshots_from_rows(rows)
         write_snapshots(snapshots, polls.select("poll_ts"), table)
 
     return process
@@ -49,14 +48,11 @@ def start_snapshot_stream(
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
-    file_glob: str | None = None,
 ):
     """Start the snapshot stream over landed response files in folder ``source``."""
     reader = spark.readStream.schema(RESPONSES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     stream = reader.parquet(source)
     writer = stream.writeStream.foreachBatch(_process_polls(poll_stations, landing, table)).option(
         "checkpointLocation", checkpoint
@@ -65,14 +61,22 @@ def start_snapshot_stream(
     return writer.start()
 
 
-def snapshot_stream_polls(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
-    """Stream the landed responses of ``folder`` into a snapshot table; return its rows."""
+def snapshot_stream_polls(
+    spark: SparkSession,
+    folder: str,
+    table: str | None = None,
+    landing: str | None = None,
+    checkpoint: str | None = None,
+) -> DataFrame:
+    """Stream the landed responses of ``folder`` into a snapshot table; return its rows.
+
+    Called again with the same ``table``, ``landing`` and ``checkpoint``, it
+    goes on where it stopped.
+    """
     table = table or fresh_folder(spark, "stream_snapshots")
-    landing = fresh_folder(spark, "landed_responses")
-    checkpoint = fresh_folder(spark, "snapshot_stream_checkpoint")
+    landing = landing or fresh_folder(spark, "landed_responses")
+    checkpoint = checkpoint or fresh_folder(spark, "snapshot_stream_checkpoint")
     stations = station_poll_list(read_table(spark, folder, "region_stations"), read_table(spark, folder, "stations"))
-    query = start_snapshot_stream(
-        spark, folder, stations, landing, table, checkpoint, file_glob=RESPONSES_FILE
-    )
-    query.awaitTermination()
+    source = table_files(folder, "responses")
+    start_snapshot_stream(spark, source, stations, landing, table, checkpoint).awaitTermination()
     return read_snapshot_table(spark, table)
