@@ -34,3 +34,11 @@ BOARD_REQUEST_DATE_FORMAT = "EEE MMM d yyyy"
 
 # Board endpoints of the station-board service, in entry order (departures first).
 BOARD_ENDPOINTS = ("departures", "arrivals")
+
+# The delay forecast covers this many latest days; each train's history counts
+# beside this many hours at the mean of all trains.
+FORECAST_DAYS = 7
+FORECAST_PRIOR_HOURS = 10
+
+# Stored rain value that means "no measurement".
+NO_MEASUREMENT = -999

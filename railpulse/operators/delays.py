@@ -13,6 +13,8 @@ from railpulse.config import (
     EXPECTED_TRAINS_SATURDAY,
     EXPECTED_TRAINS_SUNDAY,
     EXPECTED_TRAINS_WEEKDAY,
+    FORECAST_DAYS,
+    FORECAST_PRIOR_HOURS,
     TRAIN_HOUR_SHIFT_HOURS,
 )
 from railpulse.functions import hour_floor, round_half_away, shift_hours
@@ -214,3 +216,77 @@ def chronic_late_trains(train_days: DataFrame, top: int = 20) -> DataFrame:
         .alias("rank"),
     )
     return ranked
+
+
+def train_day_progress(snapshots: DataFrame) -> DataFrame:
+    """Each train's day from its first to its last reported delay, with its largest rise between two observations.
+
+    Rows of one train and time are one observation, with their largest delay.
+    ``rise_at`` is when the delay had risen, the earliest time on ties; both are
+    null for a single observation.
+    """
+    seen = snapshots.where(F.col("delay_min").isNotNull())
+    seen = seen.groupBy("train_no", "observed_at").agg(F.max("delay_min").alias("delay_min"))
+    seen = seen.withColumn("day", F.to_date("observed_at"))
+    before = F.lag("delay_min").over(Window.partitionBy("day", "train_no").orderBy("observed_at"))
+    seen = seen.withColumn("fall", before - F.col("delay_min"))
+    rise = F.min(F.when(F.col("fall").isNotNull(), F.struct("fall", "observed_at")))
+    per_day = seen.groupBy("day", "train_no").agg(
+        F.count(F.lit(1)).alias("n_observations"),
+        F.min_by("delay_min", "observed_at").alias("first_delay"),
+        F.max_by("delay_min", "observed_at").alias("last_delay"),
+        rise.alias("rise"),
+    )
+    return per_day.select(
+        "day",
+        "train_no",
+        "n_observations",
+        "first_delay",
+        "last_delay",
+        (-F.col("rise.fall")).alias("largest_rise"),
+        F.col("rise.observed_at").alias("rise_at"),
+    )
+
+
+def hourly_delay_excess(hours: DataFrame) -> DataFrame:
+    """Each hour's mean delay against the median of all hours of the same weekday and time of day.
+
+    Delays have two places, so they are compared in whole thousandths and the
+    results are exact. A group holds one row a week.
+    """
+    alike = Window.partitionBy(F.weekday("hour_ts"), F.hour("hour_ts"))
+    rows = hours.where(F.col("avg_delay").isNotNull()).select(
+        "hour_ts", "avg_delay", (F.round(F.col("avg_delay") * 100).cast("long") * 10).alias("own")
+    )
+    rows = rows.select(
+        "*", F.count(F.lit(1)).over(alike).alias("n_alike"), F.median("own").over(alike).cast("long").alias("usual")
+    )
+    return rows.select(
+        "hour_ts",
+        "avg_delay",
+        "n_alike",
+        (F.col("usual") / 1000.0).alias("usual_delay"),
+        ((F.col("own") - F.col("usual")) / 1000.0).alias("excess_delay"),
+    )
+
+
+def train_delay_forecast(
+    train_hours: DataFrame, test_days: int = FORECAST_DAYS, prior_hours: int = FORECAST_PRIOR_HOURS
+) -> DataFrame:
+    """Predict each train's hourly delay on the latest days from all days before them.
+
+    A train is expected to be as late as it was on average. That mean is drawn
+    towards the mean of all trains as if the train had ``prior_hours`` more hours
+    at it, so a train with little history, or none, gets nearly or just the
+    overall mean. Without earlier days there are no rows.
+    """
+    valued = train_hours.where(F.col("delay").isNotNull())
+    last_day = valued.select(F.max(F.to_date("hour"))).scalar()
+    is_test = F.to_date("hour") > F.date_sub(last_day, test_days)
+    history = valued.where(~is_test)
+    overall = history.select(F.avg("delay")).scalar()
+    known = history.groupBy("train_no").agg(F.sum("delay").alias("total"), F.count(F.lit(1)).alias("n"))
+    total, n = F.coalesce("total", F.lit(0)), F.coalesce("n", F.lit(0))
+    rows = valued.where(is_test).join(known, "train_no", "left").withColumn("overall", overall)
+    predicted = (total + prior_hours * F.col("overall")) / (n + prior_hours)
+    return rows.where(F.col("overall").isNotNull()).select("hour", "train_no", "delay", predicted.alias("predicted"))

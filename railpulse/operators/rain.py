@@ -9,7 +9,7 @@ it is broadcast.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railpulse.config import RAIN_OPERATOR_ID
+from railpulse.config import NO_MEASUREMENT, RAIN_OPERATOR_ID
 from railpulse.functions import hour_floor, parse_export_time
 from railpulse.functions.numeric import round_half_away_exact
 from railpulse.functions.timefns import export_time_is_valid
@@ -27,6 +27,11 @@ def mean_to_one_place(total: Column, count: Column) -> Column:
     return round_half_away_exact(_unscaled(total), count * F.lit(MICRO), 1)
 
 
+def measured(readings: DataFrame) -> DataFrame:
+    """The readings with null in place of the value that means "no measurement"."""
+    return readings.withColumn("rain_mm", F.when(F.col("rain_mm") != NO_MEASUREMENT, F.col("rain_mm")))
+
+
 def sensor_hour_rain(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     """Rain summed per registered sensor and clock hour, with the sensor's province.
 
@@ -168,3 +173,36 @@ def export_unparsed_times(export: DataFrame, sensors: DataFrame, rain_id: int =
         "operator_id",
         F.coalesce((F.col("operator_id") == rain_id) & F.col("registered"), F.lit(False)).alias("rain_row"),
     )
+
+
+def sensor_health(sensors: DataFrame, readings: DataFrame) -> DataFrame:
+    """Per registered sensor: how far it lags behind the latest reading of all, and its unusable rows.
+
+    Repeats are counted per time first, which is also what crosses the shuffle.
+    A sensor without readings has zero counts, no last time and no lag.
+    """
+    mark = readings.select(F.max("measured_at")).scalar()
+    per_time = readings.groupBy("sensor_id", "measured_at").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("rain_mm").isNull()).alias("n_null"),
+        F.count_if(F.col("rain_mm") == NO_MEASUREMENT).alias("n_sentinel"),
+    )
+    per_sensor = per_time.groupBy("sensor_id").agg(
+        F.sum("n").alias("n_readings"),
+        F.max("measured_at").alias("last_measured_at"),
+        F.sum("n_null").alias("n_null"),
+        F.sum("n_sentinel").alias("n_sentinel"),
+        F.sum(F.col("n") - 1).alias("n_repeated"),
+    )
+    lag = (mark - F.col("last_measured_at")).cast("interval day to minute").cast("interval minute").cast("long")
+    counts = {c: F.coalesce(c, F.lit(0)).alias(c) for c in ("n_readings", "n_null", "n_sentinel", "n_repeated")}
+    return sensors.join(per_sensor, "sensor_id", "left").select(
+        "sensor_id",
+        "province",
+        counts["n_readings"],
+        "last_measured_at",
+        lag.alias("lag_minutes"),
+        counts["n_null"],
+        counts["n_sentinel"],
+        counts["n_repeated"],
+    )

@@ -61,6 +61,21 @@ def chronic_late_trains(spark: SparkSession, folder: str) -> DataFrame:
     return ops.chronic_late_trains(train_day_delay(spark, folder))
 
 
+def train_day_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """Each train's delay through the day, with its largest rise between two observations."""
+    return ops.train_day_progress(snapshots(spark, folder))
+
+
+def hourly_delay_excess(spark: SparkSession, folder: str) -> DataFrame:
+    """Each hour's mean delay against what is usual for its weekday and time of day."""
+    return ops.hourly_delay_excess(hourly_delay(spark, folder))
+
+
+def train_delay_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected hourly delay of each train in the latest week, beside the actual one."""
+    return ops.train_delay_forecast(train_hour_delay(spark, folder))
+
+
 # Reference SQL (DuckDB dialect) over the stored tables, used by the tests.
 # Means are rounded half away from zero in integer arithmetic:
 # round(s / n, p) = sign(s) * floor((2 * 10^p * |s| + n) / (2 * n)) / 10^p.
@@ -144,6 +159,32 @@ FROM per_train
 QUALIFY row_number() OVER (ORDER BY n_delayed_days DESC, train_no) <= 20
 """
 
+TRAIN_DAY_PROGRESS_SQL = """
+WITH seen AS (
+  SELECT CAST(observed_at AS DATE) AS day, train_no, observed_at, max(delay_min) AS delay_min
+  FROM snapshots WHERE delay_min IS NOT NULL GROUP BY ALL),
+steps AS (
+  SELECT *, delay_min - lag(delay_min) OVER (PARTITION BY day, train_no ORDER BY observed_at) AS rise FROM seen)
+SELECT day, train_no, count(*) AS n_observations,
+       first(delay_min ORDER BY observed_at) AS first_delay, last(delay_min ORDER BY observed_at) AS last_delay,
+       max(rise) AS largest_rise,
+       first(observed_at ORDER BY rise DESC, observed_at) FILTER (WHERE rise IS NOT NULL) AS rise_at
+FROM steps GROUP BY ALL
+"""
+
+HOURLY_DELAY_EXCESS_SQL = f"""
+WITH hours AS (
+  SELECT hour_ts, avg_delay, CAST(avg_delay AS DECIMAL(18, 3)) AS exact, dayofweek(hour_ts) AS d, hour(hour_ts) AS h
+  FROM ({HOURLY_DELAY_SQL}) WHERE avg_delay IS NOT NULL),
+ranked AS (
+  SELECT d, h, exact, row_number() OVER (PARTITION BY d, h ORDER BY exact) AS i, count(*) OVER (PARTITION BY d, h) AS n
+  FROM hours),
+usual AS (
+  SELECT d, h, any_value(n) AS n_alike, sum(exact) / count(*) AS usual_delay
+  FROM ranked WHERE 2 * i BETWEEN n AND n + 2 GROUP BY d, h)
+SELECT hour_ts, avg_delay, n_alike, usual_delay, exact - usual_delay AS excess_delay FROM hours JOIN usual USING (d, h)
+"""
+
 DAILY_DISTINCT_TRAINS_SQL = """
 SELECT CAST(observed_at AS DATE) AS day, CAST(count(DISTINCT train_no) AS BIGINT) AS n_trains_est
 FROM snapshots GROUP BY 1

@@ -105,6 +105,21 @@ def complaint_delay_pairs(spark: SparkSession, folder: str, threshold: int = COM
     return hourly.filter(F.col("n_complaints") > threshold).select("hour_ts", "avg_delay", "n_complaints")
 
 
+def delay_by_rain(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean delay and complaints of the train hours with each amount of rain; every hour weighs the same.
+
+    Unlike in the hourly dataset, readings without a measurement don't count as rain.
+    """
+    readings = rain.measured(read_table(spark, folder, "readings"))
+    rain_h = rain.hourly_rain(rain.sensor_hour_rain(readings, read_table(spark, folder, "sensors")))
+    hourly = integrate(train_hours(spark, folder), post_hours(spark, folder), rain_h)
+    return hourly.groupBy("rain_mm").agg(
+        F.count(F.lit(1)).alias("n_hours"),
+        F.avg("avg_delay").alias("avg_delay"),
+        F.avg("n_complaints").alias("avg_complaints"),
+    )
+
+
 def complaint_delay_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Pearson correlation of hourly complaints with delay, trains and rain."""
     return stats.correlations(hourly_dataset(spark, folder))
@@ -183,6 +198,15 @@ WITH hourly AS ({HOURLY_INTEGRATION_SQL})
 SELECT hour_ts, avg_delay, n_complaints FROM hourly WHERE n_complaints > 4
 """
 
+DELAY_BY_RAIN_SQL = f"""
+WITH all_readings AS (SELECT * FROM readings),
+hourly AS (
+  WITH readings AS (SELECT sensor_id, measured_at, nullif(rain_mm, -999) AS rain_mm FROM all_readings)
+  {HOURLY_INTEGRATION_SQL.strip().replace("WITH ", ", ", 1)})
+SELECT rain_mm, count(*) AS n_hours, avg(avg_delay) AS avg_delay, avg(n_complaints) AS avg_complaints
+FROM hourly GROUP BY rain_mm
+"""
+
 COMPLAINT_DELAY_CORRELATION_SQL = f"""
 WITH hourly AS ({HOURLY_INTEGRATION_SQL}),
 pairs AS (

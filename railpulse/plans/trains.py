@@ -46,14 +46,26 @@ def responses(spark: SparkSession, folder: str) -> DataFrame:
     return read_payload_table(spark, folder, "responses")
 
 
-def board_checks(spark: SparkSession, folder: str) -> DataFrame:
-    boards = ops.polled_boards(responses(spark, folder), poll_stations(spark, folder))
-    return ops.board_checks(ops.board_rows(boards))
+def checked_responses(landed: DataFrame) -> DataFrame:
+    """Every response without its body, but with ``body_ok``: whether it is 200 with JSON of the right shape."""
+    ok = payloads.body_ok(F.col("endpoint"), F.col("status"), F.col("body"))
+    return landed.select("response_id", "poll_ts", "station_id", "endpoint", "status", ok.alias("body_ok"))
+
+
+def polls_rejected_by(checked: DataFrame, stations: DataFrame) -> DataFrame:
+    """Rejected polls from ``checked_responses``; no board is expanded into its entries."""
+    boards = ops.polled_boards(checked, stations).withColumn("failed", ~F.col("body_ok"))
+    return ops.rejected_polls(ops.board_checks(boards))
 
 
 def rejected_polls(spark: SparkSession, folder: str) -> DataFrame:
     """Polls the snapshot ETL rejects, with their board counts and failing statuses."""
-    return ops.rejected_polls(board_checks(spark, folder))
+    return polls_rejected_by(checked_responses(responses(spark, folder)), poll_stations(spark, folder))
+
+
+def station_board_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean reported delay and number of board entries per polled station and day."""
+    return payloads.station_board_delay(board_entries(spark, folder))
 
 
 def operator_filtered_entries(spark: SparkSession, folder: str, operator_code: int = OPERATOR_CODE) -> DataFrame:
@@ -127,24 +139,47 @@ def train_snapshot_etl(
 
     Rerunning a poll replaces its rows. Returns the rows stored by this run.
     """
-    table = table or fresh_folder(spark, "snapshots")
+    snapshots, checks = _stored_run(spark, folder, table, operator_code, skip_failed_boards=False)
     rejected_report = rejected_report or fresh_folder(spark, "rejected_polls")
+    ops.rejected_polls(checks).write.mode("overwrite").parquet(rejected_report + "/polls")
+    ops.failing_boards(checks).write.mode("overwrite").parquet(rejected_report + "/boards")
+    return snapshots
+
+
+def train_snapshot_good_boards(
+    spark: SparkSession,
+    folder: str,
+    table: str | None = None,
+    skipped_report: str | None = None,
+    operator_code: int = OPERATOR_CODE,
+) -> DataFrame:
+    """As ``train_snapshot_etl``, but a failed board is left out instead of its whole poll.
+
+    Skipped boards are listed in ``skipped_report``: poll, station, endpoint, response id and status.
+    """
+    snapshots, checks = _stored_run(spark, folder, table, operator_code, skip_failed_boards=True)
+    ops.failing_boards(checks).write.mode("overwrite").parquet(skipped_report or fresh_folder(spark, "skipped_boards"))
+    return snapshots
+
+
+def _stored_run(spark: SparkSession, folder: str, table: str | None, operator_code: int, skip_failed_boards: bool):
+    """Compute the snapshots of all landed polls and store them; returns them with the board checks."""
     boards = ops.polled_boards(responses(spark, folder), poll_stations(spark, folder))
     # Bodies are parsed once; the narrow entry rows are cut from their lineage
     # in the shared folder, and everything below reads them.
     rows = ops.board_rows(boards).checkpoint(eager=True)
-    snapshots, checks = ops.snapshots_from_rows(rows, operator_code)
+    snapshots, checks = ops.snapshots_from_rows(rows, operator_code, skip_failed_boards)
     checks = checks.checkpoint(eager=True)
-    ops.rejected_polls(checks).write.mode("overwrite").parquet(rejected_report + "/polls")
-    ops.failing_boards(checks).write.mode("overwrite").parquet(rejected_report + "/boards")
     snapshots = snapshots.select(*SNAPSHOT_COLUMNS).checkpoint(eager=True)
-    write_snapshots(snapshots, checks.select("poll_ts").distinct(), table)
-    return snapshots
+    write_snapshots(snapshots, checks.select("poll_ts").distinct(), table or fresh_folder(spark, "snapshots"))
+    return snapshots, checks
 
 
 def daily_poll_health(spark: SparkSession, folder: str) -> DataFrame:
     """Per day: polls landed, accepted and rejected; failed and unusable responses."""
-    return ops.daily_poll_health(responses(spark, folder), rejected_polls(spark, folder))
+    # Bodies are judged once; both the counts and the verdicts read the narrow rows.
+    checked = checked_responses(responses(spark, folder)).checkpoint(eager=True)
+    return ops.daily_poll_health(checked, polls_rejected_by(checked, poll_stations(spark, folder)))
 
 
 def train_detail_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -259,6 +294,25 @@ GROUP BY poll_ts, train_no
 HAVING bool_and(coalesce(operator_code = 63, false))
 """
 
+TRAIN_SNAPSHOT_GOOD_BOARDS_SQL = f"""
+WITH {_FIRST_BOARDS_SQL},
+entries AS ({BOARD_ENTRIES_SQL})
+SELECT train_no,
+       (list(origin_id ORDER BY station_id, endpoint DESC, pos) FILTER (WHERE origin_id IS NOT NULL))[1] AS origin_id,
+       (list(delay_min ORDER BY station_id, endpoint DESC, pos) FILTER (WHERE delay_min IS NOT NULL))[1] AS delay_min,
+       poll_ts AS observed_at
+FROM entries
+WHERE response_id IN (SELECT response_id FROM firsts) AND train_no IS NOT NULL
+GROUP BY poll_ts, train_no
+HAVING bool_and(coalesce(operator_code = 63, false))
+"""
+
+STATION_BOARD_DELAY_SQL = f"""
+WITH entries AS ({BOARD_ENTRIES_SQL})
+SELECT CAST(poll_ts AS DATE) AS day, station_id, count(*) AS n_entries, avg(delay_min) AS avg_delay
+FROM entries GROUP BY ALL
+"""
+
 OPERATOR_FILTERED_ENTRIES_SQL = f"""
 WITH {_FIRST_BOARDS_SQL},
 entries AS ({BOARD_ENTRIES_SQL}),

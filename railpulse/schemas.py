@@ -46,6 +46,15 @@ STATUSES = T.StructType([
     T.StructField("received_at", T.TimestampNTZType()),
 ])
 
+# A post as the stream delivers it: one nested JSON document.
+STATUS_DOCUMENT = T.StructType([
+    T.StructField("id_str", T.StringType()),
+    T.StructField("text", T.StringType()),
+    T.StructField("created_at", T.StringType()),
+    T.StructField("user", AUTHOR),
+    T.StructField("entities", ENTITIES),
+])
+
 SENSORS = T.StructType([
     T.StructField("sensor_id", T.LongType()),
     T.StructField("province", T.StringType()),

@@ -4,7 +4,7 @@ status documents as JSON lines."""
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railpulse.schemas import STATUSES
+from railpulse.schemas import WEATHER_EXPORT
 
 # Column names of the regional sensor export as it is downloaded, mapped to ours.
 EXPORT_COLUMNS = {
@@ -14,27 +14,15 @@ EXPORT_COLUMNS = {
     "Stato": "validity",
     "idOperatore": "operator_id",
 }
-_EXPORT_TYPES = {
-    "sensor_id": "long",
-    "reading_time": "string",
-    "reading_value": "double",
-    "validity": "string",
-    "operator_id": "int",
-}
 
 
 def read_weather_export_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a downloaded sensor export CSV, selecting its columns by header name.
 
     The column order of the download is not relied upon: every column is read
-    as text, picked by name and cast to the table's types.
+    as text, picked by name and cast to the table's types. Text is kept exactly,
+    with quotes doubled and line breaks inside quotes; empty cells are null.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    return raw.select(
-        *[F.col(f"`{src}`").cast(_EXPORT_TYPES[dst]).alias(dst) for src, dst in EXPORT_COLUMNS.items()]
-    )
-
-
-def read_statuses_json(spark: SparkSession, path: str) -> DataFrame:
-    """Read landed status documents (JSON lines) with the declared statuses schema."""
-    return spark.read.schema(STATUSES).json(path)
+    raw = spark.read.options(header=True, multiLine=True, escape='"', emptyValue=None).csv(path)
+    named = raw.select(*[F.col(f"`{feed}`").alias(own) for feed, own in EXPORT_COLUMNS.items()])
+    return named.select(*[F.nullif(F.col(f.name), F.lit("")).cast(f.dataType).alias(f.name) for f in WEATHER_EXPORT.fields])

@@ -31,7 +31,12 @@ def board_array(body: Column) -> Column:
     array of anything but objects has no entries.
     """
     entries = F.coalesce(F.from_json(body, BOARD_BODY), F.from_json(F.lit("[]"), BOARD_BODY))
-    return F.when(F.json_array_length(body).isNotNull() & is_one_value(body), entries)
+    return F.when(is_json_array(body), entries)
+
+
+def is_json_array(body: Column) -> Column:
+    """True when the body parses as a JSON array."""
+    return F.json_array_length(body).isNotNull() & is_one_value(body)
 
 
 def is_one_value(body: Column) -> Column:
@@ -47,7 +52,7 @@ def is_json_object(body: Column) -> Column:
 def body_ok(endpoint: Column, status: Column, body: Column) -> Column:
     """True when a 200 response carries JSON of its endpoint's shape."""
     shaped = (
-        F.when(endpoint.isin(*BOARD_ENDPOINTS), board_array(body).isNotNull())
+        F.when(endpoint.isin(*BOARD_ENDPOINTS), is_json_array(body))
         .when(endpoint.isin(*OBJECT_ENDPOINTS), is_json_object(body))
         .otherwise(F.lit(False))
     )
@@ -66,6 +71,17 @@ def response_outcomes(responses: DataFrame) -> DataFrame:
     )
 
 
+def station_board_delay(entries: DataFrame) -> DataFrame:
+    """Per day and polled station: number of board entries and their mean delay.
+
+    Early trains count with their negative delay; entries without one count in
+    ``n_entries`` alone.
+    """
+    return entries.groupBy(F.to_date("poll_ts").alias("day"), "station_id").agg(
+        F.count(F.lit(1)).alias("n_entries"), F.avg("delay_min").alias("avg_delay")
+    )
+
+
 def board_rank(endpoint: Column) -> Column:
     """Order of a board within a station: departures before arrivals."""
     return F.when(endpoint == BOARD_ENDPOINTS[0], F.lit(0)).otherwise(F.lit(1))

@@ -9,7 +9,7 @@ machine-local temporary folder.
 import posixpath
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,3 +43,25 @@ def table_files(folder: str, name: str) -> str:
 def table_path(folder: str, name: str) -> str:
     """Location of a stored table ``name`` inside a data folder."""
     return posixpath.join(folder, f"{name}.parquet")
+
+
+def append_at_once(rows: DataFrame, table: str) -> None:
+    """Add ``rows`` to a Parquet table so that readers see all of them or none.
+
+    They are written as one file to a hidden folder inside the table, and one
+    rename then publishes it. Meant for what a single download adds, computed
+    and stored beforehand: the one task only copies narrow rows.
+    """
+    hidden = posixpath.join(table, f"_incoming-{uuid.uuid4().hex}")
+    rows.coalesce(1).write.parquet(hidden)
+    publish(rows.sparkSession, hidden, table)
+
+
+def publish(spark: SparkSession, hidden: str, table: str) -> None:
+    """Move the part file of a hidden folder into ``table``, then remove the folder."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(hidden).getFileSystem(spark._jsc.hadoopConfiguration())
+    for part in files.globStatus(path(hidden, "part-*")):
+        if not files.rename(part.getPath(), path(table, part.getPath().getName())):
+            raise OSError(f"cannot move {part.getPath()} to {table}")
+    files.delete(path(hidden), True)

@@ -9,17 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railpulse.operators.posts import hourly_post_counts, post_records, with_complaint_rate
-from railpulse.schemas import STATUSES
+from railpulse.schemas import STATUS_DOCUMENT, STATUSES
 from railpulse.sources.tables import read_table
 from railpulse.storage import fresh_folder, table_files
 
 
-def read_status_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed statuses (Parquet files in folder ``source``) as a streaming DataFrame."""
-    reader = spark.readStream.schema(STATUSES)
+def read_status_stream(
+    spark: SparkSession, source: str, max_files_per_trigger: int | None = None, documents: bool = False
+) -> DataFrame:
+    """Landed statuses in folder ``source`` as a streaming DataFrame.
+
+    They are Parquet files or, with ``documents``, nested JSON documents, one a line.
+    """
+    reader = spark.readStream.schema(STATUS_DOCUMENT if documents else STATUSES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source)
+    return reader.json(source).withColumnRenamed("user", "author") if documents else reader.parquet(source)
 
 
 def start_post_ingest(
@@ -29,6 +34,7 @@ def start_post_ingest(
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    documents: bool = False,
 ):
     """Start the ingestion query: tracked posts, cleaned and flagged, appended to ``table``.
 
@@ -36,7 +42,7 @@ def start_post_ingest(
     commits each micro-batch through its metadata log, so readers of ``table``
     see every committed row exactly once, also after a restart.
     """
-    posts = post_records(read_status_stream(spark, source, max_files_per_trigger))
+    posts = post_records(read_status_stream(spark, source, max_files_per_trigger, documents))
     writer = (
         posts.writeStream.format("parquet")
         .outputMode("append")
@@ -58,6 +64,20 @@ def stream_ingest_posts(
     return spark.read.schema(post_records(read_table(spark, folder, "statuses")).schema).parquet(table)
 
 
+def ingest_json_posts(
+    spark: SparkSession, documents: str, table: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """Ingest the JSON documents in folder ``documents`` into a posts table; return the table.
+
+    Called again with the same ``table`` and ``checkpoint``, it takes in only new files.
+    """
+    table = table or fresh_folder(spark, "json_posts")
+    checkpoint = checkpoint or fresh_folder(spark, "json_posts_checkpoint")
+    query = start_post_ingest(spark, documents, table, checkpoint, documents=True)
+    query.awaitTermination()
+    return spark.read.schema(post_records(spark.createDataFrame([], STATUSES)).schema).parquet(table)
+
+
 def _write_versions(table: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         # A replayed micro-batch rewrites its own folder, so replays are idempotent.

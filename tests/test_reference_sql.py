@@ -56,6 +56,12 @@ CASES = {
     "origin_lookup": (trains.origin_lookup, trains.ORIGIN_LOOKUP_SQL, 2),
     "train_detail_lookup": (trains.train_detail_lookup, trains.TRAIN_DETAIL_LOOKUP_SQL, 3),
     "enriched_board_trains": (trains.enriched_board_trains, trains.ENRICHED_BOARD_TRAINS_SQL, 2),
+    "train_snapshot_good_boards": (trains.train_snapshot_good_boards, trains.TRAIN_SNAPSHOT_GOOD_BOARDS_SQL, None),
+    "station_board_delay": (trains.station_board_delay, trains.STATION_BOARD_DELAY_SQL, 2),
+    "train_day_progress": (delays.train_day_progress, delays.TRAIN_DAY_PROGRESS_SQL, 2),
+    "hourly_delay_excess": (delays.hourly_delay_excess, delays.HOURLY_DELAY_EXCESS_SQL, 1),
+    "delay_by_rain": (hourly.delay_by_rain, hourly.DELAY_BY_RAIN_SQL, 1),
+    "sensor_health": (weather.sensor_health, weather.SENSOR_HEALTH_SQL, 1),
     "delay_refresh": (trains.delay_refresh, trains.DELAY_REFRESH_SQL, 2),
 }
 

@@ -151,13 +151,3 @@ def test_export_csv_is_read_by_header_name(spark, scratch):
         out.write("Stato,Valore,idOperatore,Data,IdSensore\nVA,0.2,4,08/01/2024 09:00:00 AM,1\n,1.5,1,n/d,2\n")
     got = [tuple(r) for r in read_weather_export_csv(spark, path).orderBy("sensor_id").collect()]
     assert got == [(1, "08/01/2024 09:00:00 AM", 0.2, "VA", 4), (2, "n/d", 1.5, None, 1)]
-
-
-def test_statuses_json_round_trip(spark, scratch):
-    from railpulse.sources.files import read_statuses_json
-
-    rows = [_status(1, "Railario ok", 9), _status(4, None, 10)]
-    df = spark.createDataFrame(rows, schemas.STATUSES)
-    df.write.json(scratch + "/statuses")
-    back = sorted(tuple(r) for r in read_statuses_json(spark, scratch + "/statuses").collect())
-    assert back == sorted(tuple(r) for r in df.collect())
