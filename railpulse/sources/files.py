@@ -1,5 +1,4 @@
-"""Readers for the raw files the collectors land: the sensor export CSV and
-status documents as JSON lines."""
+"""Reader for the sensor export as the weather feed delivers it, a CSV file."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
