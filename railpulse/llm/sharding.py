@@ -35,23 +35,24 @@ def write_shards(docs: DataFrame, folder: str, shards: int = SHARDS, bucket_byte
     """Write ``docs`` (doc_id, text and any others that can be sorted) below ``folder``, a part per shard, and return them.
 
     The returned table has the documents as the struct ``row``, beside ``shard``
-    and ``slot``, the row's place in its shard from 0 without gaps. Shards and
-    buckets depend on ids alone; the order within a bucket is fixed once written.
+    and ``slot``, the row's place in its shard from 0 without gaps. Shards depend
+    on ids alone. Buckets also depend on the text, so that a repeated or missing
+    id doesn't fill one. The order within a bucket is fixed once written.
     """
     size = docs.agg(F.sum(byte_size(F.col("text")))).first()[0] or 0
     buckets = max(1, math.ceil(size / shards / bucket_bytes))
     place = [
         shard_of(F.col("doc_id"), shards, seed).alias("shard"),
-        F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id")), F.lit(buckets)).alias("bucket"),
+        F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text")), F.lit(buckets)).alias("bucket"),
     ]
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
-    scattered = docs.select(*place, row).repartition(shards * buckets, "shard", "bucket")
+    scattered = docs.select(*place, row).repartition("shard", "bucket")
     shuffled = scattered.groupBy("shard", "bucket").agg(F.shuffle(F.array_sort(F.collect_list("row")), F.lit(seed)).alias("rows"))
     written = shuffled.select("shard", "bucket", F.posexplode("rows").alias("position", "row"))
     written.write.partitionBy("shard").parquet(folder)
     rows = docs.sparkSession.read.schema(written.schema).parquet(folder)
     earlier = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = docs.select(*place).groupBy("shard", "bucket").count()
+    starts = rows.groupBy("shard", "bucket").count()
     starts = starts.select("shard", "bucket", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("start"))
     return rows.join(starts, ["shard", "bucket"]).select("row", "shard", (F.col("start") + F.col("position")).alias("slot"))
 
