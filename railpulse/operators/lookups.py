@@ -58,15 +58,15 @@ def lookup_polls(responses: DataFrame) -> DataFrame:
     return responses.filter(F.col("endpoint").isin(*LOOKUP_ENDPOINTS)).select("poll_ts").distinct()
 
 
-def lookup_requests(responses: DataFrame) -> DataFrame:
-    """Distinct (poll, train, given origin) of board entries in polls with lookups."""
+def looked_up_entries(responses: DataFrame) -> DataFrame:
+    """Board entries with a train number in polls with lookups; only the boards of these polls are parsed."""
     looked_up = responses.join(lookup_polls(responses), "poll_ts", "left_semi")
     entries = board_entries(looked_up).filter(F.col("train_no").isNotNull())
-    return entries.select("poll_ts", "train_no", F.col("origin_id").alias("given_origin")).distinct()
+    return entries.select("response_id", "pos", "poll_ts", "station_id", "endpoint", "train_no", "origin_id")
 
 
-def train_detail_lookup(responses: DataFrame) -> DataFrame:
-    """Details of each looked-up board train, following the lookup chain.
+def train_detail_lookup(entries: DataFrame, responses: DataFrame) -> DataFrame:
+    """Details of each train in ``entries`` (see ``looked_up_entries``), following the lookup chain.
 
     With no given origin, the origin lookup answers first and a non-ok answer is
     final; otherwise the detail for the looked-up origin is final. With a given
@@ -75,7 +75,7 @@ def train_detail_lookup(responses: DataFrame) -> DataFrame:
     looked-up origin is final. ``resolved_origin`` is the origin of the final
     detail request, null when the chain ended at the origin lookup.
     """
-    requests = lookup_requests(responses)
+    requests = entries.select("poll_ts", "train_no", F.col("origin_id").alias("given_origin")).distinct()
     details = first_details(responses)
     origins = origin_lookup(responses)
 
@@ -134,15 +134,13 @@ def train_detail_lookup(responses: DataFrame) -> DataFrame:
     )
 
 
-def enriched_board_trains(responses: DataFrame, lookups: DataFrame) -> DataFrame:
-    """Every board entry of the looked-up polls with its train's details attached.
+def enriched_board_trains(entries: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Each of ``entries`` (see ``looked_up_entries``) with its train's details attached.
 
     Entries whose lookup did not end ok are skipped; repeated entries repeat.
     The lookup key includes the entry's origin, which may be null, so the join
     compares it null-safely.
     """
-    looked_up = responses.join(lookup_polls(responses), "poll_ts", "left_semi")
-    entries = board_entries(looked_up).filter(F.col("train_no").isNotNull())
     ok = lookups.filter(F.col("outcome") == "ok").select(
         F.col("poll_ts").alias("l_poll_ts"),
         F.col("train_no").alias("l_train_no"),
@@ -160,10 +158,7 @@ def enriched_board_trains(responses: DataFrame, lookups: DataFrame) -> DataFrame
         & (entries["train_no"] == ok["l_train_no"])
         & entries["origin_id"].eqNullSafe(ok["given_origin"])
     )
-    joined = entries.select(
-        "response_id", "pos", "poll_ts", "station_id", "endpoint", "train_no", "origin_id"
-    ).join(ok, cond, "inner")
-    return joined.select(
+    return entries.join(ok, cond, "inner").select(
         "response_id",
         "pos",
         "poll_ts",

@@ -194,13 +194,16 @@ def origin_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_detail_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Details of each looked-up board train, following the lookup chain."""
-    return lookups.train_detail_lookup(responses(spark, folder))
+    landed = responses(spark, folder)
+    return lookups.train_detail_lookup(lookups.looked_up_entries(landed), landed)
 
 
 def enriched_board_trains(spark: SparkSession, folder: str) -> DataFrame:
     """Board entries of looked-up polls with their train details attached."""
     landed = responses(spark, folder)
-    return lookups.enriched_board_trains(landed, lookups.train_detail_lookup(landed))
+    # Both the requests and the result read these narrow rows, so boards are parsed once.
+    entries = lookups.looked_up_entries(landed).checkpoint(eager=True)
+    return lookups.enriched_board_trains(entries, lookups.train_detail_lookup(entries, landed))
 
 
 def delay_refresh(spark: SparkSession, folder: str) -> DataFrame:

@@ -45,6 +45,14 @@ def table_path(folder: str, name: str) -> str:
     return posixpath.join(folder, f"{name}.parquet")
 
 
+def latest_version(spark: SparkSession, table: str, prefix: str) -> str | None:
+    """The completely written folder ``<prefix><number>`` in ``table`` with the highest number; None if there is none."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(table, f"{prefix}*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks) or []
+    folders = [mark.getPath().getParent().toString() for mark in found]
+    return max(folders, key=lambda folder: int(folder.rsplit(prefix, 1)[1]), default=None)
+
+
 def append_at_once(rows: DataFrame, table: str) -> None:
     """Add ``rows`` to a Parquet table so that readers see all of them or none.
 

@@ -6,12 +6,14 @@ resumes where it left off with no row lost or repeated.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from railpulse.operators.posts import hourly_post_counts, post_records, with_complaint_rate
 from railpulse.schemas import STATUS_DOCUMENT, STATUSES
 from railpulse.sources.tables import read_table
-from railpulse.storage import fresh_folder, table_files
+from railpulse.storage import fresh_folder, latest_version, table_files
+
+HOURLY_COUNTS = "hour_ts timestamp_ntz, n_posts long, n_complaints long"
+VERSION = "batch_id="
 
 
 def read_status_stream(
@@ -81,7 +83,8 @@ def ingest_json_posts(
 def _write_versions(table: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         # A replayed micro-batch rewrites its own folder, so replays are idempotent.
-        batch.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        # One small row per clock hour makes one file.
+        batch.repartition(1).write.mode("overwrite").parquet(f"{table}/{VERSION}{batch_id}")
 
     return write
 
@@ -94,16 +97,16 @@ def start_hourly_posts_stream(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ):
-    """Start the live hourly counts: a stateful aggregation in update mode.
+    """Start the live hourly counts: a stateful aggregation in complete mode.
 
     No watermark is set, so posts that arrive hours or days late still update
     their own hour; the state holds one small row per clock hour. Every
-    micro-batch writes the hours it changed into its own folder of ``table``;
-    ``read_hourly_posts_table`` keeps the latest version of each hour.
+    micro-batch writes all hours into its own folder of ``table``, and
+    ``read_hourly_posts_table`` reads the last one; older ones may be deleted.
     """
     counts = hourly_post_counts(post_records(read_status_stream(spark, source, max_files_per_trigger)))
     writer = (
-        counts.writeStream.outputMode("update")
+        counts.writeStream.outputMode("complete")
         .foreachBatch(_write_versions(table))
         .option("checkpointLocation", checkpoint)
     )
@@ -112,12 +115,11 @@ def start_hourly_posts_stream(
 
 
 def read_hourly_posts_table(spark: SparkSession, table: str) -> DataFrame:
-    """Current hourly post counts: the latest written version of every hour."""
-    versions = spark.read.parquet(table)
-    latest = versions.groupBy("hour_ts").agg(
-        F.max_by(F.struct("n_posts", "n_complaints"), "batch_id").alias("v")
-    )
-    return with_complaint_rate(latest.select("hour_ts", "v.n_posts", "v.n_complaints"))
+    """Current hourly post counts: the last completely written version, or no rows before the first."""
+    latest = latest_version(spark, table, VERSION)
+    if latest is None:
+        return with_complaint_rate(spark.createDataFrame([], HOURLY_COUNTS))
+    return with_complaint_rate(spark.read.schema(HOURLY_COUNTS).parquet(latest))
 
 
 def hourly_posts_stream(

@@ -178,7 +178,9 @@ def test_detail_lookup_chain(spark):
         (81, poll, "detail", None, 8, "A", 200, _detail("A")),
     ]
     responses = spark.createDataFrame(rows, schemas.RESPONSES)
-    got = {r.train_no: (r.outcome, r.resolved_origin, r.delay_min) for r in lookups.train_detail_lookup(responses).collect()}
+    entries = lookups.looked_up_entries(responses)
+    details = lookups.train_detail_lookup(entries, responses)
+    got = {r.train_no: (r.outcome, r.resolved_origin, r.delay_min) for r in details.collect()}
     assert got == {
         1: ("ok", "A", 4),
         2: ("ok", "O2", 4),
@@ -189,7 +191,7 @@ def test_detail_lookup_chain(spark):
         7: ("blocked", "A", None),
         8: ("error", "A", None),
     }
-    enriched = lookups.enriched_board_trains(responses, lookups.train_detail_lookup(responses))
+    enriched = lookups.enriched_board_trains(entries, details)
     assert sorted(r.train_no for r in enriched.collect()) == [1, 2, 4]
 
 
