@@ -210,6 +210,18 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each group, with all columns: the one with the smallest id."""
-    dropped = near_duplicates(docs).where(~F.col("kept")).select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(dropped, docs["doc_id"].cast("long") == F.col("dropped_id"), "left_anti")
+    """One row of each group, with all columns: the one with the smallest id, and one without an id only if none has one.
+
+    Rows are told apart by a number of their own, as ids may be missing or stand
+    on several texts. It is stored with them, so that it stays the same throughout.
+    """
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "rows")
+    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), F.col("doc.text").alias("text")))
+    groups = stored(groups.select(F.col("doc_id").alias("row"), F.col("component_id").alias("component")), "groups")
+    several = groups.where(F.col("row") != F.col("component"))
+    several = several.unionByName(several.select(F.col("component").alias("row"), "component").distinct())
+    several = several.join(rows.select("row", F.col("doc.doc_id").cast("long").alias("id")), "row")
+    order = F.struct(F.col("id").isNull(), "id", "row")
+    first = several.groupBy("component").agg(F.min(order)["row"].alias("row"))
+    dropped = several.select("row").join(first, "row", "left_anti")
+    return rows.join(dropped, "row", "left_anti").select("doc.*")

@@ -79,6 +79,13 @@ def test_near_duplicates_equal_brute_force(spark, odd, node_rows):
     )
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    a, b, c, d = (sentence(i, 60) for i in range(20, 24))
+    rows = [(3, a), (5, a), (5, b), (6, c), (6, c), (None, d), (None, d), (None, c), (None, None), (8, None)]
+    kept = near_duplicates.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([(3, a), (5, b), (6, c), (None, d), (None, None), (8, None)])
+
+
 def test_components_of_chain_star_and_ring(spark):
     links = [(i, i + 1) for i in range(30)] + [(100, i) for i in range(101, 130)] + [(201, 202), (202, 203), (203, 201), (7, 7)]
     got = dict(map(tuple, components(spark.createDataFrame(links, "a long, b long")).collect()))
