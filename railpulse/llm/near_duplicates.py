@@ -2,9 +2,9 @@
 
 A document is its set of word shingles. In each of several independent trees it
 follows paths that its own minwise tokens choose, so that like documents often
-reach the same node. Nodes that hold many documents branch on; small ones are
-compared exhaustively on full sets. Documents with equal sets go through this as
-one.
+reach the same node. Small nodes are compared exhaustively on full sets. Documents of
+crowded nodes are compared block against block, or, if they are very many, first
+take longer paths in more trees. Documents with equal sets go through this as one.
 """
 
 from __future__ import annotations
@@ -23,21 +23,40 @@ from railpulse.llm.stages import stored
 from railpulse.storage import table_path
 
 NODE_ROWS = 4096
-FIRST_DEPTH, LAST_DEPTH = 2, 64
+#: Levels of the trees that all documents go through, and of those for documents that are crowded there.
+DEPTHS = (2, 4)
+#: So many blocks of ``node_rows`` unconnected documents are compared at once instead of sent to deeper trees.
+BLOCKS = 16
 RECALL = 0.999999
 
 
-def _survival(similarity: float, depth: int) -> float:
-    """Probability that two documents of this similarity share a node at ``depth`` of one tree."""
+def _survival(similarity: float, equal: float, depth: int) -> float:
+    """Probability that documents with this share of equal tokens have a node at ``depth`` of one tree in common."""
     found = 1.0
     for _ in range(depth):
-        agreed = similarity * found
+        agreed = equal * found
         found = 1 - (1 - agreed) * (1 - (1 / similarity - 1) * agreed)
     return found
 
 
-def _walk(similarity: float, depth: int, trees: int):
-    """Take documents (id, tokens, path) ``depth`` levels on; without a path they start in every tree."""
+def _trees(similarity: float, depth: int) -> int:
+    """Trees in which two documents of this similarity share a node at ``depth`` with probability RECALL.
+
+    All trees use the same tokens, of which such a pair has more or fewer in common by chance.
+    """
+    n = shingles.TOKENS
+    chance = [math.comb(n, k) * similarity**k * (1 - similarity) ** (n - k) for k in range(n + 1)]
+    apart = [1 - _survival(similarity, k / n, depth) for k in range(n + 1)]
+    trees = 1
+    while sum(c * a**trees for c, a in zip(chance, apart)) > 1 - RECALL:
+        trees += 1
+    return trees
+
+
+def _walk(similarity: float, depth: int):
+    """Paths (id, path) of ``depth`` levels that documents (id, tokens) take in each tree."""
+    # Trees of another depth have other numbers, and so choose other tokens.
+    trees = np.arange(1, _trees(similarity, depth) + 1, dtype=np.uint64) + np.uint64(depth << 32)
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -45,11 +64,7 @@ def _walk(similarity: float, depth: int, trees: int):
                 continue
             ids = batch["id"].to_numpy()
             tokens = np.frombuffer(b"".join(batch["tokens"].to_pylist()), np.uint32).reshape(-1, shingles.TOKENS)
-            if "path" in batch.schema.names:
-                rows, paths = np.arange(len(ids)), batch["path"].to_numpy().view(np.uint64)
-            else:
-                rows = np.tile(np.arange(len(ids)), trees)
-                paths = np.repeat(np.arange(1, trees + 1, dtype=np.uint64), len(ids))
+            rows, paths = np.tile(np.arange(len(ids)), len(trees)), np.repeat(trees, len(ids))
             for _ in range(depth):
                 rows, paths = shingles.branch(rows, paths, tokens, 1 / similarity - 1)
             yield pa.RecordBatch.from_arrays([pa.array(ids[rows]), pa.array(paths.view(np.int64))], ["id", "path"])
@@ -57,57 +72,55 @@ def _walk(similarity: float, depth: int, trees: int):
     return walk
 
 
-def _nodes(sets: DataFrame, similarity: float, node_rows: int) -> tuple[DataFrame, DataFrame | None]:
-    """(id, node) of groups of two documents or more, and about ``node_rows`` at most, to compare.
+def _nodes(sets: DataFrame, similarity: float, depth: int, node_rows: int) -> tuple[DataFrame, DataFrame | None]:
+    """(id, node) of groups of two documents or more, and about ``node_rows`` at most, to compare; and crowded documents.
 
-    Nodes with the same documents count once. A larger node branches on. It is
-    also dealt at random into parts that all have its smallest id, which ties a
-    large group of near copies together at once. At the last depth this is all
-    that is left to do: documents there have nearly equal sets.
+    Nodes with the same documents count once. At the first depth, a larger node is
+    dealt at random into parts that all have its smallest id, which ties a large
+    group of near copies together at once. The documents of larger nodes are also
+    returned as (id, cluster); those of nodes that overlap have the same cluster.
     """
-    trees = math.ceil(math.log(1 - RECALL) / math.log(1 - _survival(similarity, FIRST_DEPTH)))
-    rows, depth, leaves = sets.mapInArrow(_walk(similarity, FIRST_DEPTH, trees), "id long, path long"), FIRST_DEPTH, None
-    crowded = None
-    while True:
-        rows = stored(rows.distinct(), "paths")
-        held = rows.groupBy("path").agg(
-            F.count("*").alias("n"), F.min("id").alias("least"), F.expr("bit_xor(xxhash64(id))").alias("who")
-        )
-        held = stored(held.where("n > 1"), "nodes")
-        small = held.where(F.col("n") <= node_rows).groupBy("n", "least", "who").agg(F.min("path").alias("path"))
-        found = rows.join(small.select("path"), "path").select("id", F.col("path").alias("node"))
-        leaves = found if leaves is None else leaves.unionByName(found)
-        large = held.where(F.col("n") > node_rows)
-        if large.isEmpty():
-            return leaves, crowded
-        own = rows.join(large.select("path"), "path").select("id", "path")
-        crowded = own if crowded is None else crowded.unionByName(own)
+    rows = stored(sets.mapInArrow(_walk(similarity, depth), "id long, path long").distinct(), "paths")
+    held = rows.groupBy("path").agg(
+        F.count("*").alias("n"), F.min("id").alias("least"), F.expr("bit_xor(xxhash64(id))").alias("who")
+    )
+    held = stored(held.where("n > 1").groupBy("n", "least", "who").agg(F.min("path").alias("path")), "nodes")
+    leaves = rows.join(held.where(F.col("n") <= node_rows).select("path"), "path").select("id", F.col("path").alias("node"))
+    large = held.where(F.col("n") > node_rows)
+    if large.isEmpty():
+        return leaves, None
+    crowded = stored(rows.join(large, "path"), "crowded")
+    if depth == DEPTHS[0]:
         parts = F.ceil(F.col("n") / node_rows)
-        split = rows.join(large, "path").withColumn("part", F.pmod(F.xxhash64("id"), parts))
+        split = crowded.select("id", "path", F.pmod(F.xxhash64("id", "path"), parts).alias("part"))
         hubs = large.select(F.col("least").alias("id"), "path", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
-        split = split.select("id", "path", "part").unionByName(hubs).distinct()
+        split = split.unionByName(hubs).distinct()
         leaves = leaves.unionByName(split.select("id", F.xxhash64("path", "part").alias("node")))
-        if depth >= LAST_DEPTH:
-            return leaves, crowded
-        rows = rows.join(large.select("path"), "path").join(sets, "id").select("id", "tokens", "path")
-        rows = rows.mapInArrow(_walk(similarity, depth, trees), "id long, path long")
-        depth *= 2
+    clusters = components(crowded.select(F.col("least").alias("a"), F.col("id").alias("b")))
+    named = clusters.select("component").distinct().select(F.col("component").alias("id"), "component")
+    return leaves, clusters.unionByName(named).withColumnRenamed("component", "cluster")
 
 
-def _strays(crowded: DataFrame, found: DataFrame, node_rows: int) -> DataFrame:
-    """(id, component, node) of groups that set the documents outside a larger node's main component against all of it.
+def _blocks(crowded: DataFrame, found: DataFrame, node_rows: int) -> DataFrame:
+    """(id, component, cluster, strays, node) of groups in which all unconnected documents of a cluster meet.
 
-    Nodes with more than ``node_rows`` such documents are left to those further down.
+    Those outside the cluster's main component, its strays, are dealt into
+    blocks, and so is the main component. Each block of strays meets every other block.
     """
     rows = crowded.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    sizes = rows.groupBy("path", "component").count()
-    main = sizes.groupBy("path").agg(F.max_by("component", "count").alias("main"), F.max("count").alias("most"), F.sum("count").alias("n"))
-    rows = rows.join(main.where((F.col("n") > F.col("most")) & (F.col("n") - F.col("most") <= node_rows)), "path")
-    parts = F.ceil(F.col("most") / node_rows)
-    own = F.array(F.pmod(F.xxhash64("id"), parts))
-    part = F.when(F.col("component") == F.col("main"), own).otherwise(F.sequence(F.lit(0).cast("long"), parts - 1))
-    rows = rows.select("id", "component", "path", F.explode(part).alias("part"))
-    return rows.select("id", "component", F.xxhash64("path", "part").alias("node"))
+    sizes = rows.groupBy("cluster", "component").count()
+    main = sizes.groupBy("cluster").agg(
+        F.max_by("component", F.struct("count", "component")).alias("main"), F.max("count").alias("most"), F.sum("count").alias("n")
+    )
+    main = main.select("cluster", "main", "most", (F.col("n") - F.col("most")).alias("strays")).where("strays > 0")
+    rows = rows.join(stored(main, "clusters"), "cluster")
+    outer, inner = F.ceil(F.col("strays") / node_rows), F.ceil(F.col("most") / node_rows)
+    stray = F.col("component") != F.col("main")
+    own = F.when(stray, F.pmod(F.xxhash64("id"), outer)).otherwise(outer + F.pmod(F.xxhash64("id"), inner))
+    rows = rows.withColumn("own", own).withColumn("blocks", F.when(stray, outer + inner).otherwise(outer))
+    rows = rows.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")).where("own != other")
+    node = F.xxhash64("cluster", F.least("own", "other"), F.greatest("own", "other"))
+    return rows.select("id", "component", "cluster", "strays", node.alias("node"))
 
 
 def _linked(ids: np.ndarray, sets: list[np.ndarray], label: np.ndarray, percent: int) -> np.ndarray:
@@ -172,6 +185,25 @@ def _links(docs: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataF
     return members.groupBy("node").applyInArrow(_compare(percent), "a long, b long")
 
 
+def _connected(docs: DataFrame, sets: DataFrame, words: int, percent: int, node_rows: int) -> DataFrame:
+    """(id, component) of all documents of ``sets`` (id, tokens) that are linked with one of a smaller id."""
+    links = None
+    for depth in DEPTHS:
+        nodes, crowded = _nodes(sets, percent / 100, depth, node_rows)
+        new = stored(_links(docs, nodes.withColumn("component", F.col("id")), words, percent), "links")
+        links = new if links is None else links.unionByName(new)
+        found = components(links)
+        if crowded is None:
+            return found
+        blocks = _blocks(crowded, found, node_rows)
+        few = F.lit(True) if depth == DEPTHS[-1] else F.col("strays") <= BLOCKS * node_rows
+        links = links.unionByName(stored(_links(docs, blocks.where(few), words, percent), "links"))
+        sets = stored(sets.join(blocks.where(~few).select("id").distinct(), "id", "left_semi"), "sets")
+        if sets.isEmpty():
+            break
+    return components(links)
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, node_rows: int = NODE_ROWS) -> DataFrame:
     """Group documents whose shingle sets share ``percent`` of their union, and those so connected.
 
@@ -187,11 +219,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, node_row
     whole = sketched.where((F.col("size") > 0) & F.col("id").isNotNull())
     classes = whole.groupBy(*digest).agg(F.min(F.struct("id", "tokens")).alias("first"))
     classes = stored(classes.select(*digest, "first.*"), "classes")
-    nodes, crowded = _nodes(classes.select("id", "tokens"), percent / 100, node_rows)
-    links = stored(_links(docs, nodes.withColumn("component", F.col("id")), words, percent), "links")
-    found = components(links)
-    if crowded is not None:
-        found = components(links.unionByName(_links(docs, _strays(crowded, found, node_rows), words, percent)))
+    found = _connected(docs, classes.select("id", "tokens"), words, percent, node_rows)
     grouped = classes.select(*digest, F.col("id").alias("class")).join(found.withColumnRenamed("id", "class"), "class", "left")
     grouped = grouped.select(*digest, F.coalesce("component", "class").alias("component"))
     rows = sketched.drop("tokens").join(grouped, digest, "left")

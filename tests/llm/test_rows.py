@@ -79,6 +79,17 @@ def test_near_duplicates_equal_brute_force(spark, odd, node_rows):
     )
 
 
+def test_near_duplicates_among_many_unlike_texts_with_a_long_common_passage(spark):
+    """Any two share 70 % of their shingles, and each has one partner that shares just over 85 %."""
+    passage, rows = sentence(30, 86), []
+    for i in range(300):
+        own = [f"w{i}x{j}" for j in range(26)]
+        rows += [(2 * i, " ".join([passage, *own[:18]])), (2 * i + 1, " ".join([passage, *own[:10], *own[18:]]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_duplicates.near_duplicates(docs, 3, 85, node_rows=16).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(600)}
+
+
 def test_one_row_of_each_group_stays_whatever_its_id(spark):
     a, b, c, d = (sentence(i, 60) for i in range(20, 24))
     rows = [(3, a), (5, a), (5, b), (6, c), (6, c), (None, d), (None, d), (None, c), (None, None), (8, None)]
