@@ -3,14 +3,16 @@
 Text and template are compared word by word. Words that occur once in both are
 anchors; the longest run of anchors in the same order is kept, and the gaps
 between them are aligned in the same way. The share of the template's words
-found is its coverage. Only stretches of a text that hold enough words of the
+found is its coverage. Words that tell licences apart must all be found. Only stretches of a text that hold enough words of the
 template are aligned; no other stretch could reach the coverage asked for.
 """
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import Counter
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -23,24 +25,64 @@ from railpulse.storage import table_path
 COVERAGE = 0.8
 FOUND = "array<struct<licence: string, coverage: double, start: int, end: int>>"
 
-#: The wording of common notices, by SPDX identifier.
-TEMPLATES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0"],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0"],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version.",
-    ],
+
+
+def _gnu(name: str, version: str) -> list[str]:
+    """Notices of a version of a GNU licence."""
+    return [
+        f"This work is licensed under the {{GNU {name}, version {version}}}",
+        f"Licensed under the {{GNU {name} v{version}}}",
+        f"This program is free software: you can redistribute it and/or modify it under the terms of the {{GNU {name}}} as "
+        f"published by the Free Software Foundation, either {{version {version}}} of the License, or (at your option) any later version.",
+        f"This program is free software: you can redistribute it and/or modify it under the terms of the {{GNU {name}}} as "
+        f"published by the Free Software Foundation, {{version {version}}} of the License.",
+    ]
+
+
+def _creative_commons() -> dict[str, list[str]]:
+    """Notices of the Creative Commons licences that ask for attribution."""
+    terms = {"BY": "", "BY-SA": "-ShareAlike", "BY-NC": "-NonCommercial", "BY-ND": "-NoDerivatives"}
+    terms |= {"BY-NC-SA": "-NonCommercial-ShareAlike", "BY-NC-ND": "-NonCommercial-NoDerivatives"}
+    return {
+        f"CC-{short}-{version}": [
+            f"Licensed under {{CC {short} {version}}}",
+            f"Licensed under {{CC-{short}-{version}}}",
+            f"This work is licensed under a {{Creative Commons Attribution{long} {version}}} {scope} License",
+        ]
+        for short, long in terms.items()
+        for version, scope in (("4.0", "International"), ("3.0", "Unported"))
+    }
+
+
+#: The wording of common notices, by SPDX identifier ("BSD" if the notice doesn't say which). A notice must have the
+#: words in braces, which tell licences and versions apart, with nothing between them.
+NOTICES = {
+    "AGPL-3.0": _gnu("Affero General Public License", "3"),
+    "Apache-2.0": ["Licensed under the {Apache License, Version 2.0}", "Licensed under the {Apache License 2.0}"],
+    "BSD": ["Released under the {BSD License}"],
+    "BSD-2-Clause": ["Released under the {BSD 2-Clause} License", "Released under the {2-Clause BSD} License"],
+    "BSD-3-Clause": ["Released under the {BSD 3-Clause} License", "Released under the {3-Clause BSD} License"],
+    "CC0-1.0": ["Released under {CC0 1.0}", "This work is dedicated to the public domain under {CC0 1.0} Universal"],
+    "GPL-2.0": _gnu("General Public License", "2"),
+    "GPL-3.0": _gnu("General Public License", "3"),
+    "ISC": ["Released under the {ISC License}"],
+    "LGPL-2.1": _gnu("Lesser General Public License", "2.1"),
+    "LGPL-3.0": _gnu("Lesser General Public License", "3"),
     "MIT": [
-        "Released under the MIT License",
+        "Released under the {MIT License}",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files (the \"Software\"), to deal in the Software without restriction",
     ],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the {Mozilla Public License, v. 2.0}"],
+} | _creative_commons()
+
+#: Whole licences, marked in the same way.
+FULL_TEXTS = {
+    file.name.removesuffix(".txt"): file.read_text("utf-8")
+    for file in files("railpulse.llm").joinpath("licence_texts").iterdir()
+    if file.name.endswith(".txt")
 }
+TEMPLATES = {name: [*NOTICES.get(name, []), *[text for full, text in FULL_TEXTS.items() if full == name]] for name in sorted(NOTICES | FULL_TEXTS)}
 
 _EDGE = np.zeros(256, bool)
 _EDGE[[ord(c) for c in ".,;:!?\"'()[]{}<>*#/"]] = True
@@ -115,13 +157,37 @@ def _stretches(hits: np.ndarray, size: int, least: int) -> list[tuple[int, int]]
     return out
 
 
+def _template(wording: str) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Word hashes of a wording, and the places of the words in each pair of braces."""
+    parts = [part.encode() for part in re.split("[{}]", wording)]
+    data = np.frombuffer(b"".join(parts), np.uint8)
+    words, starts, _, _ = _words(data, np.array([0, len(data)]))
+    edges = np.cumsum([0, *map(len, parts)])
+    return words, [np.flatnonzero((starts >= a) & (starts < b)) for a, b in zip(edges[1::2], edges[2::2])]
+
+
+def _runs(words: np.ndarray, phrase: np.ndarray) -> np.ndarray:
+    """Places where the words of ``phrase`` follow each other."""
+    at = np.flatnonzero(words[: max(len(words) - len(phrase) + 1, 0)] == phrase[0])
+    for i in range(1, len(phrase)):
+        at = at[words[at + i] == phrase[i]]
+    return at
+
+
+def _named(pairs: list[tuple[int, int]], phrases: list[np.ndarray]) -> bool:
+    """Whether the words of each phrase are aligned, with nothing between them."""
+    place = {k: i for i, k in pairs}
+    return all(place.get(k, -1) == place.get(phrase[0], -2) + n for phrase in phrases for n, k in enumerate(phrase.tolist()))
+
+
 def finder(templates: dict[str, list[str]], coverage: float):
     """A function from texts to the notices in them."""
-    known = []
+    known, phrases = [], []
     for name, wordings in templates.items():
         for wording in wordings:
-            data = np.frombuffer(wording.encode(), np.uint8)
-            known.append((name, _words(data, np.array([0, len(data)]))[0]))
+            words, marked = _template(wording)
+            known.append((name, words))
+            phrases.append(marked)
 
     every = np.unique(np.concatenate([t for _, t in known]))
     #: Per template: how often it has each word, and how many of its words must be found.
@@ -132,16 +198,23 @@ def finder(templates: dict[str, list[str]], coverage: float):
         found = []
         for i in likely:
             (name, template), least = known[i], int(least_found[i])
+            named = [_runs(words, template[phrase]) for phrase in phrases[i]]
+            if not all(map(len, named)):
+                continue
             hits = np.flatnonzero(np.isin(words, template))
             free_from = 0
             for start, end in _stretches(hits, len(template), least):
-                if start < free_from or np.isin(template, words[start:end]).sum() < least:
+                if start < free_from or not all(((at >= start) & (at < end)).any() for at in named):
+                    continue
+                if np.isin(template, words[start:end]).sum() < least:
                     continue
                 pairs = align(words[start:end].tolist(), template.tolist())
-                if len(pairs) >= least:
+                if len(pairs) >= least and _named(pairs, phrases[i]):
                     found.append((name, len(pairs) / len(template), start + pairs[0][0], start + pairs[-1][0] + 1))
                     free_from = found[-1][3]
-        return found
+        # A whole licence also holds shorter wordings of its notice.
+        inside = [any(n == m and a <= c and d <= b and (a, b) != (c, d) for m, _, a, b in found) for n, _, c, d in found]
+        return [note for note, within in zip(found, inside) if not within]
 
     def find(column: pa.Array) -> pa.Array:
         out = []

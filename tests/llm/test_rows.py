@@ -199,6 +199,27 @@ def test_licence_notices_with_spans_and_changes(spark):
     assert [n.licence for n in found[1]] == ["MIT"] and found[2:] == [[], [], []]
 
 
+def test_licences_and_versions_are_told_apart(spark):
+    gpl = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public License "
+    gpl += "as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    want = {
+        "Released under the BSD License": ["BSD"],
+        "Licensed under CC BY-SA 4.0": ["CC-BY-SA-4.0"],
+        "Licensed under CC BY-NC 4.0": ["CC-BY-NC-4.0"],
+        "Licensed under the Apache License, Version 1.1": [],
+        gpl.format("", 2): ["GPL-2.0"],
+        gpl.format("", 3): ["GPL-3.0"],
+        gpl.format("Lesser ", 3): ["LGPL-3.0"],
+        gpl.format("Affero ", 3): ["AGPL-3.0"],
+    }
+    for name, text in licences.FULL_TEXTS.items():
+        want["Some words before. " + re.sub("[{}]", "", text) + " And some after."] = [name]
+    rows = spark.createDataFrame(list(enumerate(want)), "id int, text string").select("id", licences.licence_notices(F.col("text")).alias("n"))
+    found = {r.id: [n.licence for n in r.n] for r in rows.collect()}
+    for i, names in enumerate(want.values()):
+        assert sorted(set(found[i])) == names
+
+
 def test_alignment_is_rising_and_equal():
     rng = random.Random(8)
     for _ in range(200):
