@@ -1,8 +1,8 @@
 """Document fingerprints by winnowing.
 
-Every run of 32 bytes has a hash; of each 64 consecutive hashes the smallest is
-kept, of equal ones the rightmost, with its position. Two texts that share 95
-bytes in a row therefore share a hash.
+Every run of 8 bytes has a hash; of each 8 consecutive hashes the smallest is
+kept, of equal ones the rightmost, with its position. Two texts that share 15
+bytes in a row therefore share a hash, so short texts can be compared as well.
 """
 
 from __future__ import annotations
@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from railpulse.llm import texts
 
-GRAM = 32
+GRAM = 8
 #: A power of two, so that window minima take log2 steps.
-WINDOW = 64
+WINDOW = 8
 FINGERPRINT = "hashes array<int>, positions array<int>"
 
 
@@ -63,7 +63,7 @@ def _fingerprints(column: pa.Array) -> pa.Array:
 def fingerprint(text: Column) -> Column:
     """Kept hashes and their byte positions, in order of position.
 
-    Null and empty texts have none. A text of fewer than 32 bytes has one hash, of
+    Null and empty texts have none. A text of fewer than 8 bytes has one hash, of
     all of it.
     """
     return F.arrow_udf(_fingerprints, FINGERPRINT)(text.cast("string"))

@@ -116,6 +116,13 @@ def test_fingerprints_meet_the_window_guarantee(spark):
         assert max(b - a for a, b in zip(ends, ends[1:])) <= fingerprints.WINDOW
 
 
+def test_short_texts_share_fingerprints_with_edited_ones(spark):
+    rows = [(sentence(i, 12)[:40], sentence(i, 12)[:20] + sentence(i + 500, 12)[:20]) for i in range(50)]
+    prints = [fingerprints.fingerprint(F.col(c))["hashes"] for c in ("a", "b")]
+    shared = spark.createDataFrame(rows, "a string, b string").select(fingerprints.likeness(*prints).alias("share"))
+    assert all(0 < r.share < 1 for r in shared.collect())
+
+
 def test_classifiers_learn_from_held_in_rows(spark):
     rng = random.Random(1)
     rows = [(i, sentence(i, 60) + (" vile" + rng.choice(["ness", "st"]) if i % 3 == 0 else ""), i % 3 == 0) for i in range(600)]
