@@ -89,10 +89,10 @@ def repeated_post_ids(statuses: DataFrame) -> DataFrame:
     (every column but the arrival time compared) and the first and last arrival.
 
     Ids are counted first, so that only the few repeated ones carry their texts
-    through a shuffle. Both later aggregates combine a hot id on the map side.
+    through a shuffle. Posts without an id count as one id. Both later aggregates combine a hot id on the map side.
     """
-    repeated = statuses.groupBy("id_str").count().where(F.col("count") > 1).select("id_str")
-    statuses = statuses.join(repeated, "id_str", "left_semi")
+    repeated = statuses.groupBy("id_str").count().where(F.col("count") > 1).select(F.col("id_str").alias("repeated"))
+    statuses = statuses.join(repeated, F.col("id_str").eqNullSafe(F.col("repeated")), "left_semi")
     version_cols = [c for c in statuses.columns if c not in ("id_str", "received_at")]
     versions = statuses.groupBy("id_str", *version_cols).agg(
         F.count(F.lit(1)).alias("n"),

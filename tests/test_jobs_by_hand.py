@@ -143,6 +143,12 @@ def test_repeated_posts_and_their_versions(spark):
     assert found == [("1", 3, 2, at(12), at(14)), ("3", 2, 1, at(12), at(12))]
 
 
+def test_posts_without_an_id_are_one_group(spark):
+    sent = spark.createDataFrame([status(1, "a", 9, 12), status(1, "b", 9, 14)], schemas.STATUSES)
+    found = posts.repeated_post_ids(sent.withColumn("id_str", sent["id_str"].substr(9, 1)).replace("", None, ["id_str"]))
+    assert rows(found) == [(None, 2, 2, at(12), at(14))]
+
+
 def test_hashtags_count_once_per_post(spark):
     tagged = [(at(9), ["A", "a", "b"]), (at(23), ["a", None]), (at(9), None), (None, ["a"]), (at(9) + dt.timedelta(days=1), ["B"])]
     found = rows(posts.hashtag_daily_counts(spark.createDataFrame(tagged, "created_at timestamp_ntz, hashtags array<string>")))
