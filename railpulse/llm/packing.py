@@ -8,11 +8,8 @@ first, then one share that divides the sequence, then the rest.
 
 from __future__ import annotations
 
-import base64
 import math
-import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from railpulse.llm.stages import stored
+from railpulse.llm.tokens import byte_bpe
 from railpulse.storage import table_path
 
 CAPACITY = 1024
@@ -27,19 +25,6 @@ GROUP_PIECES = 100_000
 #: A rest is left whole if it leaves no more tokens of its share empty.
 SPARE = 16
 
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-END_OF_TEXT = "<|endoftext|>"
-
-
-@lru_cache
-def _encoding(folder: str):
-    """The byte-level BPE vocabulary of ``byte_bpe_50k`` as ranks, which encode several times faster than its JSON form."""
-    import tiktoken
-
-    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
-
 
 def cuts(tokens: int, capacity: int = CAPACITY) -> list[int]:
     """Lengths of the pieces of a document: full sequences, then at most two for the rest."""
@@ -65,14 +50,14 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None, capacity: in
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(tokenizer_dir or os.environ["TOKENIZER_DIR"])
+        bpe = byte_bpe(tokenizer_dir)
         names = ["doc_id", "start", "length", "ids", "doc_tokens"]
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 rows = []
                 part = batch.slice(at, 256)
                 for doc_id, text in zip(part["doc_id"].to_pylist(), part["text"]):
-                    ids = np.array([*encoding.encode(text.as_py() or "", allowed_special="all"), 0], "<u4")
+                    ids = np.array([*bpe.encode(text.as_py() or ""), 0], "<u4")
                     start = 0
                     for length in cuts(len(ids), capacity):
                         rows.append((doc_id, start, length, ids[start : start + length].tobytes(), len(ids)))
@@ -91,19 +76,16 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_
     packs its classes alone. Of a repeated document every row is packed.
     """
     groups = max(1, math.ceil(pieces.count() / group_pieces))
-    keys = ["pack_group", "pack_class"]
-    pieces = pieces.withColumn("pack_group", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))
-    pieces = pieces.withColumn("pack_class", F.floor(F.lit(capacity) / F.col("length")))
-    number = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("length"), "doc_id", "start")) - 1
-    pieces = pieces.withColumn("pack_number", number)
-    pieces = pieces.withColumn("pack_bin", F.floor(F.col("pack_number") / F.col("pack_class")))
-    before = Window.partitionBy(*keys, "pack_bin").orderBy("pack_number").rowsBetween(Window.unboundedPreceding, -1)
-    sequence = (F.col("pack_group") * (capacity + 1) + F.col("pack_class")) * (1 << 32) + F.col("pack_bin")
-    return pieces.select(
-        *[c for c in pieces.columns if not c.startswith("pack_")],
-        sequence.alias("sequence_id"),
-        F.coalesce(F.sum("length").over(before), F.lit(0)).alias("offset"),
-    )
+    piece, size = F.struct(*[F.col(f"`{c}`") for c in pieces.columns]), F.col("length")
+    group = F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups))
+    rows = pieces.select(piece.alias("piece"), group.alias("group"), F.floor(F.lit(capacity) / size).alias("fit"))
+    own = Window.partitionBy("group", "fit").orderBy(F.desc("piece.length"), "piece.doc_id", "piece.start")
+    rows = rows.withColumn("number", F.row_number().over(own) - 1)
+    rows = rows.withColumn("bin", F.floor(F.col("number") / F.col("fit")))
+    before = Window.partitionBy("group", "fit", "bin").orderBy("number").rowsBetween(Window.unboundedPreceding, -1)
+    sequence = (F.col("group") * (capacity + 1) + F.col("fit")) * (1 << 32) + F.col("bin")
+    offset = F.coalesce(F.sum("piece.length").over(before), F.lit(0))
+    return rows.select("piece.*", sequence.alias("sequence_id"), offset.alias("offset"))
 
 
 def packed(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
