@@ -45,16 +45,19 @@ def write_shards(docs: DataFrame, folder: str, shards: int = SHARDS, bucket_byte
         shard_of(F.col("doc_id"), shards, seed).alias("shard"),
         F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text")), F.lit(buckets)).alias("bucket"),
     ]
-    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
-    scattered = docs.select(*place, row).repartition("shard", "bucket")
-    shuffled = scattered.groupBy("shard", "bucket").agg(F.shuffle(F.array_sort(F.collect_list("row")), F.lit(seed)).alias("rows"))
-    written = shuffled.select("shard", "bucket", F.posexplode("rows").alias("position", "row"))
-    written.write.partitionBy("shard").parquet(folder)
-    rows = docs.sparkSession.read.schema(written.schema).parquet(folder)
     earlier = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = rows.groupBy("shard", "bucket").count()
+    starts = docs.select(*place).groupBy("shard", "bucket").count()
     starts = starts.select("shard", "bucket", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("start"))
-    return rows.join(starts, ["shard", "bucket"]).select("row", "shard", (F.col("start") + F.col("position")).alias("slot"))
+    # Each bucket's first slot travels with its rows, so that texts are shuffled once and joined with nothing.
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    scattered = docs.select(*place, row).unionByName(starts, allowMissingColumns=True).repartition("shard", "bucket")
+    shuffled = scattered.groupBy("shard", "bucket").agg(
+        F.max("start").alias("start"), F.shuffle(F.array_sort(F.collect_list("row")), F.lit(seed)).alias("rows")
+    )
+    written = shuffled.select("shard", "start", F.posexplode("rows").alias("position", "row"))
+    written = written.select("shard", "row", (F.col("start") + F.col("position")).alias("slot"))
+    written.write.partitionBy("shard").parquet(folder)
+    return docs.sparkSession.read.schema(written.schema).parquet(folder).select("row", "shard", "slot")
 
 
 def document_shards(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
