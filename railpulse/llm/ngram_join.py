@@ -91,22 +91,20 @@ def _sketch(words: int, percent: int):
 
 
 def _fragments(words: int):
-    """A function from texts to a digest of their sets and the sets' n-grams in each fragment of the order."""
+    """A function from texts and digests to the n-grams of the texts' sets in each fragment of the order.
 
-    def of(column: pa.Array) -> pa.Array:
-        digests, pieces = [np.zeros(0, np.int64)], []
+    It gives null where the set has another digest, as several texts may have the same id.
+    """
+
+    def of(column: pa.Array, wanted: pa.Array) -> pa.Array:
+        out, wanted = [], wanted.to_numpy()
         edges = np.arange(1, 1 << FRAGMENT_BITS, dtype=np.uint64) << np.uint64(64 - FRAGMENT_BITS)
         for data, bounds in texts.pieces(column):
             sets, first = shingles.shingle_sets(data, bounds, words)
-            digest, full = np.zeros(len(bounds) - 1, np.int64), np.flatnonzero(np.diff(first))
-            if len(full):
-                digest[full] = np.add.reduceat(texts.mix(sets, 21), first[full]).view(np.int64)
-            digests.append(digest)
             for i, j in zip(first, first[1:]):
-                pieces.append([part.tobytes() for part in np.split(sets[i:j], np.searchsorted(sets[i:j], edges))])
-        return pa.StructArray.from_arrays(
-            [pa.array(np.concatenate(digests)), pa.array(pieces, pa.list_(pa.binary()))], ["digest_a", "parts"]
-        )
+                own = int(texts.mix(sets[i:j], 21).sum().view(np.int64)) == wanted[len(out)]
+                out.append([part.tobytes() for part in np.split(sets[i:j], np.searchsorted(sets[i:j], edges))] if own else None)
+        return pa.array(out, pa.list_(pa.binary()))
 
     return of
 
@@ -161,10 +159,8 @@ def _links(docs: DataFrame, classes: DataFrame, pairs: DataFrame, words: int, pe
     seat = F.struct("hub", "hub_size", "is_hub", star.alias("star"), F.pmod(star, F.lit(1 + total // GROUP_SHINGLES)).alias("group"))
     seats = seats.groupBy("number", "size").agg(F.collect_list(seat).alias("seats"))
     seats = seats.join(classes.select("number", "id", "digest_a"), "number")
-    found = docs.join(seats, "id").withColumn("set", F.arrow_udf(_fragments(words), "digest_a long, parts array<binary>")("text"))
-    # Several texts may have the same id.
-    found = found.where(F.col("set.digest_a") == F.col("digest_a"))
-    found = found.select("number", "size", "seats", F.posexplode("set.parts").alias("fragment", "tokens"))
+    parts = F.arrow_udf(_fragments(words), "array<binary>")("text", "digest_a")
+    found = docs.join(seats, "id").select("number", "size", "seats", F.posexplode(parts).alias("fragment", "tokens"))
     found = found.select("number", "size", "fragment", "tokens", F.explode("seats").alias("seat")).select("*", "seat.*")
     counted = found.groupBy("fragment", "group").applyInArrow(_count, COUNTS)
     common = F.sum("common")
