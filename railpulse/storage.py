@@ -35,6 +35,16 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return posixpath.join(shared_folder(spark), "railpulse", purpose, uuid.uuid4().hex)
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new shared folder and read it again.
+
+    What follows neither repeats the work nor loses it with an executor.
+    """
+    path = fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_files(folder: str, name: str) -> str:
     """A pattern that a file stream can read a stored table by, whether it is one file or a folder of part files."""
     return posixpath.join(folder, f"{name}.parque[t]")
@@ -54,22 +64,20 @@ def latest_version(spark: SparkSession, table: str, prefix: str) -> str | None:
 
 
 def append_at_once(rows: DataFrame, table: str) -> None:
-    """Add ``rows`` to a Parquet table so that readers see all of them or none.
+    """Add ``rows`` to a table so that readers see all of them or none.
 
-    They are written as one file to a hidden folder inside the table, and one
-    rename then publishes it. Meant for what a single download adds, computed
-    and stored beforehand: the one task only copies narrow rows.
+    All tasks write to one hidden folder inside the table, which a single rename
+    then publishes. Read such a table with ``read_appended``.
     """
-    hidden = posixpath.join(table, f"_incoming-{uuid.uuid4().hex}")
-    rows.coalesce(1).write.parquet(hidden)
-    publish(rows.sparkSession, hidden, table)
-
-
-def publish(spark: SparkSession, hidden: str, table: str) -> None:
-    """Move the part file of a hidden folder into ``table``, then remove the folder."""
-    path = spark._jvm.org.apache.hadoop.fs.Path
-    files = path(hidden).getFileSystem(spark._jsc.hadoopConfiguration())
-    for part in files.globStatus(path(hidden, "part-*")):
-        if not files.rename(part.getPath(), path(table, part.getPath().getName())):
-            raise OSError(f"cannot move {part.getPath()} to {table}")
-    files.delete(path(hidden), True)
+    name = f"load-{uuid.uuid4().hex}"
+    hidden = posixpath.join(table, f"_{name}")
+    rows.write.parquet(hidden)
+    path = rows.sparkSession._jvm.org.apache.hadoop.fs.Path
+    files = path(hidden).getFileSystem(rows.sparkSession._jsc.hadoopConfiguration())
+    if not files.rename(path(hidden), path(table, name)):
+        raise OSError(f"cannot publish {hidden}")
+
+
+def read_appended(spark: SparkSession, table: str, schema) -> DataFrame:
+    """The rows of a Parquet table and of everything that ``append_at_once`` added to it."""
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(table)
