@@ -1,15 +1,5 @@
 """Cut long plans by tables in the cluster's shared folder."""
 
-from pyspark.sql import DataFrame
+from railpulse.storage import stored
 
-from railpulse.storage import fresh_folder
-
-
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` as Parquet to a new shared folder and read it again.
-
-    What follows neither repeats the work nor loses it with an executor.
-    """
-    path = fresh_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["stored"]
