@@ -42,3 +42,14 @@ FORECAST_PRIOR_HOURS = 10
 
 # Stored rain value that means "no measurement".
 NO_MEASUREMENT = -999
+
+# A mean delay from which an hour counts towards a delayed period (minutes, inclusive).
+DELAYED_HOUR_MINUTES = 5
+
+# Entries this late (minutes, inclusive) are part of a disruption, which a train
+# carries on to its next late report within so many minutes.
+DISRUPTED_MINUTES = 10
+DISRUPTION_GAP_MINUTES = 30
+
+# Complaints under one hashtag belong to one burst up to this gap (minutes, inclusive).
+BURST_GAP_MINUTES = 10

@@ -290,3 +290,40 @@ def train_delay_forecast(
     rows = valued.where(is_test).join(known, "train_no", "left").withColumn("overall", overall)
     predicted = (total + prior_hours * F.col("overall")) / (n + prior_hours)
     return rows.where(F.col("overall").isNotNull()).select("hour", "train_no", "delay", predicted.alias("predicted"))
+
+
+def delay_rollup(snapshots: DataFrame) -> DataFrame:
+    """Delay by train, day and weekday with all subtotals; null stands for all values of a column.
+
+    Reports are summed per train and day once, and every level is built from these
+    sums, so the six levels cost one pass over the history.
+    """
+    days = snapshots.groupBy("train_no", F.to_date("observed_at").alias("day")).agg(
+        F.sum("delay_min").alias("s"), F.count("delay_min").alias("n"), F.max("delay_min").alias("most")
+    )
+    days = days.withColumn("weekday", F.date_format("day", "EEEE"))
+    train, day, weekday = F.col("train_no"), F.col("day"), F.col("weekday")
+    levels = [[train, day, weekday], [train, weekday], [train], [day, weekday], [weekday], []]
+    grouped = days.groupingSets(levels, train, day, weekday).agg(
+        F.sum("s").alias("s"), F.coalesce(F.sum("n"), F.lit(0)).alias("n_reports"), F.max("most").alias("max_delay")
+    )
+    mean = F.when(F.col("n_reports") > 0, F.col("s") / F.col("n_reports")).alias("avg_delay")
+    return grouped.select("train_no", "day", "weekday", "n_reports", mean, "max_delay")
+
+
+def missing_trains(snapshots: DataFrame) -> DataFrame:
+    """Trains that did not run on a day but did seven days before and after it, with the nearest days on which they ran.
+
+    Only gaps between two days of a train are looked at, and only those short
+    enough for both weeks to lie outside. Days without any snapshot give nothing.
+    """
+    ran = snapshots.select("train_no", F.to_date("observed_at").alias("day")).distinct()
+    order = Window.partitionBy("train_no").orderBy("day")
+    gaps = ran.select("train_no", F.col("day").alias("last_seen"), F.lead("day").over(order).alias("next_seen"))
+    length = F.datediff("next_seen", "last_seen")
+    gaps = gaps.filter((length > 1) & (length <= 14))
+    missing = gaps.select("*", F.explode(F.sequence(F.date_add("last_seen", 1), F.date_sub("next_seen", 1))).alias("day"))
+    for days in (-7, 7):
+        week = ran.select("train_no", F.date_add("day", -days).alias("day"))
+        missing = missing.join(week, ["train_no", "day"], "left_semi")
+    return missing.join(ran.select("day").distinct(), "day", "left_semi").select("day", "train_no", "last_seen", "next_seen")

@@ -9,63 +9,84 @@ per train. Per request key only the first landed response (smallest id) counts.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railpulse.sources.payloads import board_entries, detail_body, origin_body, outcome
+from railpulse.config import BOARD_ENDPOINTS
+from railpulse.sources.payloads import board_array, detail_body, origin_body, outcome
 
 LOOKUP_ENDPOINTS = ("origin", "detail")
+LOOKUP_KEYS = ("response_id", "poll_ts", "endpoint", "status", "train_no", "origin_id")
 
 
-def origin_lookup(responses: DataFrame) -> DataFrame:
-    """One answer per (poll, train number) from origin lookups: outcome and origin id."""
-    origins = responses.filter(F.col("endpoint") == "origin")
-    first = origins.groupBy("poll_ts", "train_no").agg(
-        F.min(F.struct("response_id", "status", "body")).alias("r")
-    )
-    return first.select(
-        "poll_ts",
-        "train_no",
-        outcome(F.col("r.status")).alias("outcome"),
-        F.when(F.col("r.status") == 200, origin_body(F.col("r.body"))).alias("origin_id"),
+def parsed_lookups(responses: DataFrame) -> DataFrame:
+    """Origin and detail responses with their parsed answers, ``looked_up`` and ``d``, in place of the body."""
+    ok, body = F.col("status") == 200, F.col("body")
+    return responses.filter(F.col("endpoint").isin(*LOOKUP_ENDPOINTS)).select(
+        *LOOKUP_KEYS,
+        F.when((F.col("endpoint") == "origin") & ok, origin_body(body)).alias("looked_up"),
+        F.when((F.col("endpoint") == "detail") & ok, detail_body(body)).alias("d"),
     )
 
 
-def first_details(responses: DataFrame) -> DataFrame:
-    """The first detail response per (poll, train, origin), parsed where the body is usable.
+def lookup_rows(responses: DataFrame) -> DataFrame:
+    """Everything that lookups read, as narrow rows from one pass over the bodies.
 
-    Bodies are parsed before the shuffle so only the nine typed fields travel.
+    These are the origin and detail responses (see ``parsed_lookups``) and the
+    board entries of their polls, a row each with ``pos`` and the entry's
+    ``train_no`` and ``origin_id``. Other polls' boards are not parsed; which
+    polls those are is read from the keys alone.
     """
-    details = responses.filter(F.col("endpoint") == "detail").select(
-        "poll_ts",
-        "train_no",
-        "origin_id",
+    looked_up = responses.filter(F.col("endpoint").isin(*LOOKUP_ENDPOINTS)).select("poll_ts").distinct()
+    ok, endpoint, body = F.col("status") == 200, F.col("endpoint"), F.col("body")
+    entry = F.when(endpoint.isin(*BOARD_ENDPOINTS) & ok, board_array(body))
+    rows = responses.join(looked_up, "poll_ts", "left_semi").select(
+        *LOOKUP_KEYS,
+        "station_id",
+        F.when((endpoint == "origin") & ok, origin_body(body)).alias("looked_up"),
+        F.when((endpoint == "detail") & ok, detail_body(body)).alias("d"),
+        F.posexplode_outer(F.transform(entry, lambda e: F.struct(e["numeroTreno"].alias("train"), e["codOrigine"].alias("origin")))).alias("pos", "e"),
+    )
+    is_entry = F.col("pos").isNotNull()
+    return rows.filter(is_entry | endpoint.isin(*LOOKUP_ENDPOINTS)).select(
         "response_id",
+        "poll_ts",
+        "station_id",
+        "endpoint",
         "status",
-        F.when(F.col("status") == 200, detail_body(F.col("body"))).alias("d"),
+        F.when(is_entry, F.col("e.train")).otherwise(F.col("train_no")).alias("train_no"),
+        F.when(is_entry, F.col("e.origin")).otherwise(F.col("origin_id")).alias("origin_id"),
+        (F.col("pos") + 1).cast("int").alias("pos"),
+        "looked_up",
+        "d",
     )
-    first = details.groupBy("poll_ts", "train_no", "origin_id").agg(
-        F.min(F.struct("response_id", "status", "d")).alias("r")
+
+
+def origin_lookup(lookups: DataFrame) -> DataFrame:
+    """One answer per (poll, train number) from parsed origin lookups: outcome and origin id."""
+    origins = lookups.filter(F.col("endpoint") == "origin")
+    first = origins.groupBy("poll_ts", "train_no").agg(
+        F.min(F.struct("response_id", "status", "looked_up")).alias("r")
     )
     return first.select(
-        "poll_ts",
-        "train_no",
-        "origin_id",
-        outcome(F.col("r.status")).alias("outcome"),
-        F.col("r.d").alias("d"),
+        "poll_ts", "train_no", outcome(F.col("r.status")).alias("outcome"), F.col("r.looked_up").alias("origin_id")
     )
 
 
-def lookup_polls(responses: DataFrame) -> DataFrame:
-    """Polls that carry any detail or origin lookup."""
-    return responses.filter(F.col("endpoint").isin(*LOOKUP_ENDPOINTS)).select("poll_ts").distinct()
+def first_details(lookups: DataFrame) -> DataFrame:
+    """The first detail response per (poll, train, origin), with the parsed body where it is usable."""
+    first = lookups.filter(F.col("endpoint") == "detail").groupBy("poll_ts", "train_no", "origin_id").agg(
+        F.min(F.struct("response_id", "status", "d")).alias("r")
+    )
+    return first.select(
+        "poll_ts", "train_no", "origin_id", outcome(F.col("r.status")).alias("outcome"), F.col("r.d").alias("d")
+    )
 
 
-def looked_up_entries(responses: DataFrame) -> DataFrame:
-    """Board entries with a train number in polls with lookups; only the boards of these polls are parsed."""
-    looked_up = responses.join(lookup_polls(responses), "poll_ts", "left_semi")
-    entries = board_entries(looked_up).filter(F.col("train_no").isNotNull())
+def looked_up_entries(rows: DataFrame) -> DataFrame:
+    """Board entries with a train number among ``lookup_rows``."""
+    entries = rows.filter(F.col("pos").isNotNull() & F.col("train_no").isNotNull())
     return entries.select("response_id", "pos", "poll_ts", "station_id", "endpoint", "train_no", "origin_id")
 
 
-def train_detail_lookup(entries: DataFrame, responses: DataFrame) -> DataFrame:
+def train_detail_lookup(entries: DataFrame, lookups: DataFrame) -> DataFrame:
     """Details of each train in ``entries`` (see ``looked_up_entries``), following the lookup chain.
 
     With no given origin, the origin lookup answers first and a non-ok answer is
@@ -76,8 +97,8 @@ def train_detail_lookup(entries: DataFrame, responses: DataFrame) -> DataFrame:
     detail request, null when the chain ended at the origin lookup.
     """
     requests = entries.select("poll_ts", "train_no", F.col("origin_id").alias("given_origin")).distinct()
-    details = first_details(responses)
-    origins = origin_lookup(responses)
+    details = first_details(lookups)
+    origins = origin_lookup(lookups)
 
     d1 = details.select(
         "poll_ts",

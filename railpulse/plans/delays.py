@@ -76,6 +76,16 @@ def train_delay_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return ops.train_delay_forecast(train_hour_delay(spark, folder))
 
 
+def delay_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Delay by train, day and weekday with all subtotals in one table."""
+    return ops.delay_rollup(snapshots(spark, folder))
+
+
+def missing_trains(spark: SparkSession, folder: str) -> DataFrame:
+    """Trains that were probably cancelled on a day: they ran a week before and a week after."""
+    return ops.missing_trains(snapshots(spark, folder))
+
+
 # Reference SQL (DuckDB dialect) over the stored tables, used by the tests.
 # Means are rounded half away from zero in integer arithmetic:
 # round(s / n, p) = sign(s) * floor((2 * 10^p * |s| + n) / (2 * n)) / 10^p.
@@ -189,3 +199,18 @@ DAILY_DISTINCT_TRAINS_SQL = """
 SELECT CAST(observed_at AS DATE) AS day, CAST(count(DISTINCT train_no) AS BIGINT) AS n_trains_est
 FROM snapshots GROUP BY 1
 """
+
+DELAY_ROLLUP_SQL = """
+SELECT train_no, day, weekday, count(delay_min) AS n_reports, avg(delay_min) AS avg_delay, max(delay_min) AS max_delay
+FROM (SELECT train_no, delay_min, CAST(observed_at AS DATE) AS day, dayname(observed_at) AS weekday FROM snapshots)
+GROUP BY GROUPING SETS ((train_no, day, weekday), (train_no, weekday), (train_no), (day, weekday), (weekday), ())
+HAVING count(*) > 0
+"""
+
+MISSING_TRAINS_SQL = """
+WITH ran AS (SELECT DISTINCT train_no, CAST(observed_at AS DATE) AS day FROM snapshots),
+possible AS (SELECT d.day, t.train_no FROM (SELECT DISTINCT day FROM ran) d, (SELECT DISTINCT train_no FROM ran) t)
+SELECT p.day, p.train_no, max(r.day) FILTER (WHERE r.day < p.day) AS last_seen, min(r.day) FILTER (WHERE r.day > p.day) AS next_seen
+FROM possible p JOIN ran r ON r.train_no = p.train_no GROUP BY p.day, p.train_no
+HAVING bool_or(r.day = p.day - 7) AND bool_or(r.day = p.day + 7) AND NOT bool_or(r.day = p.day)
+"""

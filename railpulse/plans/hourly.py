@@ -10,8 +10,10 @@ length of the history rather than by the volume of raw rows.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railpulse.config import COMPLAINT_HOUR_THRESHOLD
-from railpulse.operators import delays, posts, rain, stats
+from railpulse.config import COMPLAINT_HOUR_THRESHOLD, DELAYED_HOUR_MINUTES
+from railpulse.operators import delays, periods, posts, rain, stats
+from railpulse.plans.delays import HOURLY_DELAY_SQL as DELAY_SQL
+from railpulse.plans.weather import WET_HOURS_SQL, measured_sensor_hours
 from railpulse.sources.hourly_csv import read_hourly_csv, write_hourly_csv
 from railpulse.sources.tables import read_payload_table, read_table
 from railpulse.storage import fresh_folder
@@ -146,6 +148,11 @@ def daily_complaint_punctuality(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def rain_during_delay(spark: SparkSession, folder: str, minutes: float = DELAYED_HOUR_MINUTES) -> DataFrame:
+    """Where it rained while trains ran late: delayed periods beside the wet periods that overlap them."""
+    return periods.rain_during_delay(train_hours(spark, folder), measured_sensor_hours(spark, folder), minutes)
+
+
 # Reference SQL (DuckDB dialect) over the stored tables, used by the tests.
 
 
@@ -240,3 +247,15 @@ FROM days d LEFT JOIN per_day p ON p.day = d.day
 
 
 DAILY_COMPLAINT_PUNCTUALITY_SQL = _daily_complaint_sql()
+
+RAIN_DURING_DELAY_SQL = f"""
+WITH delayed AS (
+  SELECT hour_ts, hour_ts - INTERVAL 1 HOUR * row_number() OVER (ORDER BY hour_ts) AS run
+  FROM ({DELAY_SQL}) WHERE avg_delay >= 5),
+delays AS (SELECT *, min(hour_ts) OVER w AS delay_start, count(*) OVER w AS delay_hours FROM delayed WINDOW w AS (PARTITION BY run)),
+wet AS (
+  SELECT *, min(hour_ts) OVER w AS rain_start, count(*) OVER w AS rain_hours
+  FROM ({WET_HOURS_SQL}) WINDOW w AS (PARTITION BY sensor_id, run))
+SELECT delay_start, delay_hours, sensor_id, province, rain_start, rain_hours, count(*) AS overlap_hours
+FROM delays JOIN wet USING (hour_ts) GROUP BY ALL
+"""

@@ -4,8 +4,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railpulse.operators import nearest
 from railpulse.operators import posts as ops
-from railpulse.sources.tables import read_payload_table
+from railpulse.sources.tables import read_payload_table, read_table
 from railpulse.storage import fresh_folder
 
 
@@ -29,6 +30,13 @@ def hashtag_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
     return ops.hashtag_daily_counts(post_records(spark, folder))
 
 
+def post_nearest_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Each complaint beside the delays of the last poll before it."""
+    # Both the times to look up and the result read the complaints, so posts are parsed once.
+    complaints = post_records(spark, folder).filter("complaint = 1").select("post_id", "created_at", "complaint")
+    return nearest.post_nearest_delay(complaints.checkpoint(eager=True), read_table(spark, folder, "snapshots"))
+
+
 def upsert_posts(spark: SparkSession, posts_with_arrival: DataFrame, table: str) -> DataFrame:
     """Insert into the posts table (keyed by post id) every post it does not hold yet.
 
@@ -99,3 +107,26 @@ tagged AS (
   FROM post_records)
 SELECT day, tag, CAST(count(*) AS BIGINT) AS n_posts FROM tagged GROUP BY 1, 2
 """
+
+POST_NEAREST_DELAY_SQL = f"""
+WITH complaints AS (SELECT post_id, created_at FROM ({POST_RECORDS_SQL}) WHERE complaint = 1),
+polls AS (
+  SELECT observed_at, observed_at + INTERVAL 1 HOUR AS moved, count(DISTINCT train_no) AS n_trains, avg(delay_min) AS avg_delay
+  FROM snapshots GROUP BY observed_at)
+SELECT post_id, created_at, observed_at, n_trains, avg_delay
+FROM complaints ASOF LEFT JOIN polls ON created_at >= moved
+"""
+
+COMPLAINT_BURSTS_SQL = f"""
+WITH tagged AS (
+  SELECT created_at, unnest(CASE WHEN len(tags) = 0 THEN [NULL] ELSE tags END) AS tag
+  FROM (SELECT created_at, list_distinct(list_transform(hashtags, lambda t: lower(t))) AS tags
+        FROM ({POST_RECORDS_SQL}) WHERE complaint = 1 AND created_at IS NOT NULL)),
+gaps AS (
+  SELECT *, coalesce(created_at - lag(created_at) OVER (PARTITION BY tag ORDER BY created_at) > INTERVAL 10 MINUTE, true) AS first
+  FROM tagged),
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE first) OVER (PARTITION BY tag ORDER BY created_at, first DESC ROWS UNBOUNDED PRECEDING) AS burst
+  FROM gaps)
+SELECT tag, min(created_at) AS first_at, max(created_at) AS last_at, count(*) AS n_complaints FROM numbered GROUP BY tag, burst
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from railpulse.config import OPERATOR_CODE
 from railpulse.operators import boards as ops
-from railpulse.operators import lookups
+from railpulse.operators import lookups, network
 from railpulse.schemas import SNAPSHOTS
 from railpulse.sources import payloads
 from railpulse.sources.tables import read_payload_table, read_table
@@ -122,8 +122,9 @@ def write_snapshots(snapshots: DataFrame, polls: DataFrame, table: str) -> None:
 
 
 def read_snapshot_table(spark: SparkSession, table: str) -> DataFrame:
-    """The snapshot rows stored in a snapshot table."""
-    return spark.read.schema(_STORED).option("basePath", table).parquet(table).select(*SNAPSHOT_COLUMNS)
+    """The snapshot rows stored in a snapshot table; none before its first write."""
+    stored = _stored_snapshots(spark, table)
+    return spark.createDataFrame([], SNAPSHOTS) if stored is None else stored.select(*SNAPSHOT_COLUMNS)
 
 
 def train_snapshot_etl(
@@ -189,21 +190,20 @@ def train_detail_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def origin_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """One origin answer per poll and train number."""
-    return lookups.origin_lookup(responses(spark, folder))
+    return lookups.origin_lookup(lookups.parsed_lookups(responses(spark, folder)))
 
 
 def train_detail_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Details of each looked-up board train, following the lookup chain."""
-    landed = responses(spark, folder)
-    return lookups.train_detail_lookup(lookups.looked_up_entries(landed), landed)
+    rows = lookups.lookup_rows(responses(spark, folder)).checkpoint(eager=True)
+    return lookups.train_detail_lookup(lookups.looked_up_entries(rows), rows)
 
 
 def enriched_board_trains(spark: SparkSession, folder: str) -> DataFrame:
     """Board entries of looked-up polls with their train details attached."""
-    landed = responses(spark, folder)
-    # Both the requests and the result read these narrow rows, so boards are parsed once.
-    entries = lookups.looked_up_entries(landed).checkpoint(eager=True)
-    return lookups.enriched_board_trains(entries, lookups.train_detail_lookup(entries, landed))
+    rows = lookups.lookup_rows(responses(spark, folder)).checkpoint(eager=True)
+    entries = lookups.looked_up_entries(rows)
+    return lookups.enriched_board_trains(entries, lookups.train_detail_lookup(entries, rows))
 
 
 def delay_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -211,6 +211,16 @@ def delay_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return lookups.delay_refresh(read_table(spark, folder, "snapshots"), responses(spark, folder))
 
 
+def leg_delay_gain(spark: SparkSession, folder: str) -> DataFrame:
+    """The stretches of line on which trains lose time."""
+    return network.leg_delay_gain(responses(spark, folder))
+
+
+def delay_spread(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each disruption spreads, from late train to late train through shared stations."""
+    return network.delay_spread(board_entries(spark, folder))
+
+
 # Reference SQL (DuckDB dialect) over the stored tables, used by the tests.
 
 POLLED_STATIONS_SQL = """
@@ -437,3 +447,21 @@ SELECT k.train_no, k.origin_id,
        f.train_no IS NOT NULL AS refreshed
 FROM known k LEFT JOIN fresh f ON f.train_no = k.train_no AND f.origin_id = k.origin_id
 """
+
+LEG_DELAY_GAIN_SQL = f"""
+WITH runs AS (
+  SELECT train_no, CAST(poll_ts AS DATE) AS day, poll_ts, response_id, body, body ->> 'idOrigine' AS origin
+  FROM responses WHERE endpoint = 'detail' AND status = 200 AND {_OBJECT_OK}),
+latest AS (
+  SELECT * FROM runs
+  QUALIFY row_number() OVER (PARTITION BY train_no, origin, day ORDER BY poll_ts DESC, response_id DESC) = 1),
+stops AS (
+  SELECT response_id, i, json_extract(body, '$.fermate[' || i || ']') AS stop
+  FROM (SELECT *, unnest(range(CAST(json_array_length(body, '$.fermate') AS BIGINT))) AS i FROM latest)),
+legs AS (
+  SELECT a.stop ->> 'id' AS from_station, b.stop ->> 'id' AS to_station,
+         TRY_CAST(b.stop ->> 'ritardoArrivo' AS INT) - TRY_CAST(a.stop ->> 'ritardoArrivo' AS INT) AS gain
+  FROM stops a JOIN stops b ON b.response_id = a.response_id AND b.i = a.i + 1)
+SELECT from_station, to_station, count(*) AS n_legs, avg(gain) AS avg_gain
+FROM legs WHERE from_station IS NOT NULL AND to_station IS NOT NULL AND gain IS NOT NULL GROUP BY ALL
+"""

@@ -113,6 +113,15 @@ DETAIL_BODY = T.StructType([
     T.StructField("compOrarioPartenzaZeroEffettivo", T.StringType()),
 ])
 
+# The stop list of a train-detail body, with the delay on arrival at each stop.
+STOPS_BODY = T.StructType([
+    T.StructField("idOrigine", T.StringType()),
+    T.StructField("fermate", T.ArrayType(T.StructType([
+        T.StructField("id", T.StringType()),
+        T.StructField("ritardoArrivo", T.IntegerType()),
+    ]))),
+])
+
 # The integrated hourly dataset.
 HOURLY = T.StructType([
     T.StructField("hour_ts", T.TimestampNTZType()),

@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from railpulse.schemas import TABLES
-from railpulse.storage import table_path
+from railpulse.storage import read_appended, table_path
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from ``folder`` as Parquet with its declared schema.
 
     Column pruning and filters are pushed into the Parquet scan by Catalyst, so
-    callers select only what they need after reading.
+    callers select only what they need after reading. Rows that loads have added
+    to the table are part of it.
     """
-    return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
+    return read_appended(spark, table_path(folder, name), TABLES[name])
 
 
 def read_payload_table(spark: SparkSession, folder: str, name: str, tasks: int | None = None) -> DataFrame:

@@ -80,7 +80,7 @@ def ingest_json_posts(
     return spark.read.schema(post_records(spark.createDataFrame([], STATUSES)).schema).parquet(table)
 
 
-def _write_versions(table: str):
+def write_versions(table: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         # A replayed micro-batch rewrites its own folder, so replays are idempotent.
         # One small row per clock hour makes one file.
@@ -107,7 +107,7 @@ def start_hourly_posts_stream(
     counts = hourly_post_counts(post_records(read_status_stream(spark, source, max_files_per_trigger)))
     writer = (
         counts.writeStream.outputMode("complete")
-        .foreachBatch(_write_versions(table))
+        .foreachBatch(write_versions(table))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

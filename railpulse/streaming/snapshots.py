@@ -20,6 +20,8 @@ from railpulse.storage import fresh_folder, table_files
 def _process_polls(poll_stations: DataFrame, landing: str, table: str):
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if batch.isEmpty():
+            return
         batch = batch.withColumn("poll_day", F.to_date("poll_ts")).withColumn("batch_id", F.lit(batch_id))
         (
             batch.write.mode("overwrite")
@@ -27,9 +29,10 @@ def _process_polls(poll_stations: DataFrame, landing: str, table: str):
             .partitionBy("poll_day", "batch_id")
             .parquet(landing)
         )
-        touched = spark.read.parquet(landing).filter(F.col("batch_id") == batch_id)
+        landed = spark.read.schema(batch.schema).parquet(landing)
+        touched = landed.filter(F.col("batch_id") == batch_id)
         polls = touched.select("poll_day", "poll_ts").distinct()
-        landed = spark.read.parquet(landing).join(polls, ["poll_day", "poll_ts"], "left_semi")
+        landed = landed.join(polls, ["poll_day", "poll_ts"], "left_semi")
         responses = landed.select(*[f.name for f in RESPONSES.fields])
         # Bodies are parsed once per batch; the write below reads the parsed rows several times.
         rows = board_rows(polled_boards(responses, poll_stations)).checkpoint(eager=True)

@@ -17,6 +17,7 @@ from railpulse.functions.timefns import parse_export_time, parse_post_time
 from railpulse.operators import boards, delays, lookups, posts, rain
 from railpulse.plans.hourly import integrate
 from railpulse.plans.weather import UnparsableReadingTime, load_new_readings, merge_export_readings
+from railpulse.storage import read_appended
 from railpulse.sources import payloads
 
 T = dt.datetime
@@ -178,8 +179,9 @@ def test_detail_lookup_chain(spark):
         (81, poll, "detail", None, 8, "A", 200, _detail("A")),
     ]
     responses = spark.createDataFrame(rows, schemas.RESPONSES)
-    entries = lookups.looked_up_entries(responses)
-    details = lookups.train_detail_lookup(entries, responses)
+    rows = lookups.lookup_rows(responses)
+    entries = lookups.looked_up_entries(rows)
+    details = lookups.train_detail_lookup(entries, rows)
     got = {r.train_no: (r.outcome, r.resolved_origin, r.delay_min) for r in details.collect()}
     assert got == {
         1: ("ok", "A", 4),
@@ -253,7 +255,7 @@ def test_incremental_load_then_rerun_adds_nothing(spark, scratch):
                      (2, T(2024, 1, 13, 13, 10), Decimal("0.0"))]
     again = load_new_readings(spark, _export(spark), _sensors(spark), table).collect()
     assert again == []
-    assert spark.read.parquet(table).count() == 6
+    assert read_appended(spark, table, schemas.READINGS).count() == 6
 
 
 def test_incremental_load_fails_on_unparsable_rain_row(spark, scratch):
@@ -277,7 +279,7 @@ def test_hourly_integration_golden(spark, scratch):
     table = scratch + "/readings"
     _stored_readings(spark, table)
     load_new_readings(spark, _export(spark), _sensors(spark), table)
-    readings = spark.read.schema(schemas.READINGS).parquet(table)
+    readings = read_appended(spark, table, schemas.READINGS)
     th = delays.train_hour_delay(_snapshots(spark))
     assert {(r.train_no, r.delay) for r in th.filter(F.col("hour") == T(2024, 1, 8, 8)).collect()} == {
         (100, 3), (101, -3), (102, 10), (103, None)}

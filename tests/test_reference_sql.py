@@ -5,6 +5,7 @@ import os
 import pytest
 
 from railpulse.plans import delays, hourly, posts, trains, weather
+from railpulse.streaming import bursts
 from tests.compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 from tests.conftest import data_root
 
@@ -62,6 +63,13 @@ CASES = {
     "hourly_delay_excess": (delays.hourly_delay_excess, delays.HOURLY_DELAY_EXCESS_SQL, 1),
     "delay_by_rain": (hourly.delay_by_rain, hourly.DELAY_BY_RAIN_SQL, 1),
     "sensor_health": (weather.sensor_health, weather.SENSOR_HEALTH_SQL, 1),
+    "rain_episodes": (weather.rain_episodes, weather.RAIN_EPISODES_SQL, 3),
+    "rain_during_delay": (hourly.rain_during_delay, hourly.RAIN_DURING_DELAY_SQL, 5),
+    "post_nearest_delay": (posts.post_nearest_delay, posts.POST_NEAREST_DELAY_SQL, 3),
+    "complaint_bursts_stream": (bursts.complaint_bursts_stream, posts.COMPLAINT_BURSTS_SQL, 2),
+    "delay_rollup": (delays.delay_rollup, delays.DELAY_ROLLUP_SQL, 3),
+    "missing_trains": (delays.missing_trains, delays.MISSING_TRAINS_SQL, 2),
+    "leg_delay_gain": (trains.leg_delay_gain, trains.LEG_DELAY_GAIN_SQL, 2),
     "delay_refresh": (trains.delay_refresh, trains.DELAY_REFRESH_SQL, 2),
 }
 
