@@ -53,3 +53,6 @@ DISRUPTION_GAP_MINUTES = 30
 
 # Complaints under one hashtag belong to one burst up to this gap (minutes, inclusive).
 BURST_GAP_MINUTES = 10
+
+# Word pairs found in this share of complaints are reported as typical of them.
+COMPLAINT_PHRASE_SHARE = 0.001

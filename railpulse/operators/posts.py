@@ -6,7 +6,7 @@ The same transforms run on a static table and on a streaming DataFrame.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railpulse.config import COMPLAINT_STEMS, TRACKED_KEYWORD
+from railpulse.config import COMPLAINT_PHRASE_SHARE, COMPLAINT_STEMS, TRACKED_KEYWORD
 from railpulse.functions import (
     clean_text,
     complaint_flag,
@@ -149,3 +149,27 @@ def daily_post_counts(posts: DataFrame) -> DataFrame:
         .groupBy(F.to_date("created_at").alias("day"))
         .agg(F.count(F.lit(1)).alias("n_posts"), F.sum("complaint").alias("n_complaints"))
     )
+
+
+def complaint_phrases(posts: DataFrame, least_share: float = COMPLAINT_PHRASE_SHARE) -> DataFrame:
+    """Word pairs that ``least_share`` of all complaints contain, and a larger share of complaints than of other posts.
+
+    Words are runs of letters and decimal digits in any script. A post counts once
+    for each of its pairs. Complaints are counted first: the few pairs that reach
+    the share are then all that is looked for in the other posts.
+    """
+    words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{Nd}]+"), F.lit(0))
+    n = F.size("words")
+    pairs = F.transform(F.arrays_zip(F.slice("words", 1, n - 1).alias("a"), F.slice("words", 2, n - 1).alias("b")), lambda p: F.concat_ws(" ", p["a"], p["b"]))
+    rows = posts.select("complaint", words.alias("words"))
+    found = rows.filter(n > 1).select("complaint", F.explode(F.array_distinct(pairs)).alias("phrase"))
+    totals = posts.agg(F.count_if(F.col("complaint") == 1).alias("complaints"), F.count_if(F.col("complaint") == 0).alias("others"))
+    complaints, others = totals.first()
+    often = found.filter("complaint = 1").groupBy("phrase").agg(F.count(F.lit(1)).alias("n_complaints"))
+    often = often.filter(F.col("n_complaints") >= least_share * complaints)
+    rest = found.filter("complaint = 0").join(often.select("phrase"), "phrase", "left_semi")
+    rest = rest.groupBy("phrase").agg(F.count(F.lit(1)).alias("n_others"))
+    both = often.join(rest, "phrase", "left").fillna(0, ["n_others"])
+    # Shares are compared in whole numbers.
+    larger = F.col("n_complaints").cast("decimal(19,0)") * others > F.col("n_others").cast("decimal(19,0)") * complaints
+    return both.filter(larger if others else F.lit(True)).select("phrase", "n_complaints", "n_others")

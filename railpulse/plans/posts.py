@@ -37,6 +37,11 @@ def post_nearest_delay(spark: SparkSession, folder: str) -> DataFrame:
     return nearest.post_nearest_delay(complaints.checkpoint(eager=True), read_table(spark, folder, "snapshots"))
 
 
+def complaint_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Word pairs typical of complaints, to check and extend the stems that flag a complaint."""
+    return ops.complaint_phrases(post_records(spark, folder).select("text", "complaint").checkpoint(eager=True))
+
+
 def upsert_posts(spark: SparkSession, posts_with_arrival: DataFrame, table: str) -> DataFrame:
     """Insert into the posts table (keyed by post id) every post it does not hold yet.
 
@@ -130,3 +135,16 @@ numbered AS (
   FROM gaps)
 SELECT tag, min(created_at) AS first_at, max(created_at) AS last_at, count(*) AS n_complaints FROM numbered GROUP BY tag, burst
 """
+
+COMPLAINT_PHRASES_SQL = f"""
+WITH posts AS (
+  SELECT row_number() OVER () AS id, complaint, regexp_extract_all(lower(text), '[\\p{{L}}\\p{{Nd}}]+') AS words FROM ({POST_RECORDS_SQL})),
+pairs AS (
+  SELECT DISTINCT id, complaint, words[i] || ' ' || words[i + 1] AS phrase
+  FROM (SELECT *, unnest(range(1, len(words))) AS i FROM posts)),
+counted AS (
+  SELECT phrase, sum(complaint) AS n_complaints, count(*) - sum(complaint) AS n_others FROM pairs GROUP BY phrase),
+totals AS (SELECT sum(complaint) AS complaints, count(*) - sum(complaint) AS others FROM posts)
+SELECT phrase, n_complaints, n_others FROM counted, totals
+WHERE n_complaints > 0 AND n_complaints * 1000 >= complaints AND (others = 0 OR n_complaints * others > n_others * complaints)
+"""

@@ -163,15 +163,19 @@ def train_snapshot_good_boards(
     return snapshots
 
 
-def _stored_run(spark: SparkSession, folder: str, table: str | None, operator_code: int, skip_failed_boards: bool):
-    """Compute the snapshots of all landed polls and store them; returns them with the board checks."""
+def landed_run(spark: SparkSession, folder: str, operator_code: int = OPERATOR_CODE, skip_failed_boards: bool = False):
+    """The snapshots of all landed polls and the checks of their boards, both computed once."""
     boards = ops.polled_boards(responses(spark, folder), poll_stations(spark, folder))
     # Bodies are parsed once; the narrow entry rows are cut from their lineage
     # in the shared folder, and everything below reads them.
     rows = ops.board_rows(boards).checkpoint(eager=True)
     snapshots, checks = ops.snapshots_from_rows(rows, operator_code, skip_failed_boards)
-    checks = checks.checkpoint(eager=True)
-    snapshots = snapshots.select(*SNAPSHOT_COLUMNS).checkpoint(eager=True)
+    return snapshots.select(*SNAPSHOT_COLUMNS).checkpoint(eager=True), checks.checkpoint(eager=True)
+
+
+def _stored_run(spark: SparkSession, folder: str, table: str | None, operator_code: int, skip_failed_boards: bool):
+    """Compute the snapshots of all landed polls and store them; returns them with the board checks."""
+    snapshots, checks = landed_run(spark, folder, operator_code, skip_failed_boards)
     write_snapshots(snapshots, checks.select("poll_ts").distinct(), table or fresh_folder(spark, "snapshots"))
     return snapshots, checks
 
@@ -270,7 +274,7 @@ SELECT response_id, poll_ts, station_id, endpoint, CAST(i + 1 AS INT) AS pos,
 FROM elems
 """
 
-_FIRST_BOARDS_SQL = f"""
+FIRST_BOARDS_SQL = f"""
 polled AS ({POLLED_STATIONS_SQL}),
 boards AS (
   SELECT response_id, poll_ts, station_id, endpoint, status,
@@ -283,7 +287,7 @@ firsts AS (
 accepted AS (SELECT poll_ts FROM firsts GROUP BY poll_ts HAVING NOT bool_or(failed))"""
 
 REJECTED_POLLS_SQL = f"""
-WITH {_FIRST_BOARDS_SQL}
+WITH {FIRST_BOARDS_SQL}
 SELECT poll_ts, CAST(count(*) AS BIGINT) AS n_boards,
        CAST(count(*) FILTER (WHERE failed) AS BIGINT) AS n_failed,
        list_sort(list_distinct(list(status) FILTER (WHERE failed))) AS statuses
@@ -291,7 +295,7 @@ FROM firsts GROUP BY poll_ts HAVING count(*) FILTER (WHERE failed) > 0
 """
 
 TRAIN_SNAPSHOT_ETL_SQL = f"""
-WITH {_FIRST_BOARDS_SQL},
+WITH {FIRST_BOARDS_SQL},
 entries AS ({BOARD_ENTRIES_SQL}),
 kept AS (
   SELECT e.* FROM entries e
@@ -308,7 +312,7 @@ HAVING bool_and(coalesce(operator_code = 63, false))
 """
 
 TRAIN_SNAPSHOT_GOOD_BOARDS_SQL = f"""
-WITH {_FIRST_BOARDS_SQL},
+WITH {FIRST_BOARDS_SQL},
 entries AS ({BOARD_ENTRIES_SQL})
 SELECT train_no,
        (list(origin_id ORDER BY station_id, endpoint DESC, pos) FILTER (WHERE origin_id IS NOT NULL))[1] AS origin_id,
@@ -327,7 +331,7 @@ FROM entries GROUP BY ALL
 """
 
 OPERATOR_FILTERED_ENTRIES_SQL = f"""
-WITH {_FIRST_BOARDS_SQL},
+WITH {FIRST_BOARDS_SQL},
 entries AS ({BOARD_ENTRIES_SQL}),
 kept AS (
   SELECT e.* FROM entries e

@@ -72,9 +72,13 @@ def append_at_once(rows: DataFrame, table: str) -> None:
     name = f"load-{uuid.uuid4().hex}"
     hidden = posixpath.join(table, f"_{name}")
     rows.write.parquet(hidden)
-    path = rows.sparkSession._jvm.org.apache.hadoop.fs.Path
-    files = path(hidden).getFileSystem(rows.sparkSession._jsc.hadoopConfiguration())
-    if not files.rename(path(hidden), path(table, name)):
+    publish(rows.sparkSession, hidden, posixpath.join(table, name))
+
+
+def publish(spark: SparkSession, hidden: str, target: str) -> None:
+    """Give a completely written folder its visible name."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    if not path(hidden).getFileSystem(spark._jsc.hadoopConfiguration()).rename(path(hidden), path(target)):
         raise OSError(f"cannot publish {hidden}")
 
 

@@ -68,7 +68,7 @@ def test_interrupted_merge_leaves_the_table_unchanged(spark, tmp_path, monkeypat
         with pytest.raises(RuntimeError):
             merge_export_readings(spark, export, sensors, table)
     before = [(1, T(2024, 1, 8, 9), Decimal(1))]
-    assert rows(spark.read.parquet(table)) == before
+    assert rows(storage.read_appended(spark, table, schemas.READINGS)) == before
     after = before + [(1, T(2024, 1, 8, 9, 10), Decimal(3))]
     for _ in range(2):
         assert rows(merge_export_readings(spark, export, sensors, table)) == after

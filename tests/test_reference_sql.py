@@ -67,6 +67,7 @@ CASES = {
     "rain_during_delay": (hourly.rain_during_delay, hourly.RAIN_DURING_DELAY_SQL, 5),
     "post_nearest_delay": (posts.post_nearest_delay, posts.POST_NEAREST_DELAY_SQL, 3),
     "complaint_bursts_stream": (bursts.complaint_bursts_stream, posts.COMPLAINT_BURSTS_SQL, 2),
+    "complaint_phrases": (posts.complaint_phrases, posts.COMPLAINT_PHRASES_SQL, 1),
     "delay_rollup": (delays.delay_rollup, delays.DELAY_ROLLUP_SQL, 3),
     "missing_trains": (delays.missing_trains, delays.MISSING_TRAINS_SQL, 2),
     "leg_delay_gain": (trains.leg_delay_gain, trains.LEG_DELAY_GAIN_SQL, 2),
