@@ -31,7 +31,7 @@ INSIDE_PERCENT = 80
 MARK_BITS = 26
 #: So many pairs are extended in one pass at most.
 PASS_PAIRS = 1 << 20
-BUFFER_ROWS = 1 << 20
+BUFFER_ROWS = 1 << 19
 
 _BREAKS = np.arange(256, dtype=np.uint8)
 _BREAKS[[ord(c) for c in ".,;:!?"]] = ord("\n")
