@@ -56,3 +56,9 @@ BURST_GAP_MINUTES = 10
 
 # Word pairs found in this share of complaints are reported as typical of them.
 COMPLAINT_PHRASE_SHARE = 0.001
+
+# Size of a day's delay sketch: ranks are off by about 0.2 % of the reports (a few dozen kilobytes at most).
+DELAY_SKETCH_SIZE = 2000
+
+# A train is reported as stuck when its delay grows over this many successive polls.
+STANDSTILL_POLLS = 3

@@ -1,10 +1,14 @@
 """Jobs over the snapshot history: hourly and daily delay, punctuality reports."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railpulse.operators import delays as ops
+from railpulse.operators import history
 from railpulse.sources.tables import read_table
+from railpulse.storage import append_at_once, ensure_folder, fresh_folder, read_appended
 
 
 def snapshots(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,6 +90,31 @@ def missing_trains(spark: SparkSession, folder: str) -> DataFrame:
     return ops.missing_trains(snapshots(spark, folder))
 
 
+def summarise_new_days(snapshots: DataFrame, table: str, before: dt.date | None = None) -> DataFrame:
+    """Add to ``table`` a summary of each day that has none yet; return all summaries.
+
+    Only those days are read, which costs one date per stored day on the driver.
+    Days from ``before`` on are left to a later run: give today's date while its
+    reports still come in. Run one load at a time.
+    """
+    spark = snapshots.sparkSession
+    known = read_appended(spark, ensure_folder(spark, table), history.DAY_SUMMARIES)
+    new = snapshots.filter(history.outside_days(F.col("observed_at"), [row.day for row in known.select("day").collect()]))
+    if before is not None:
+        new = new.filter(F.col("observed_at") < F.lit(before).cast("timestamp_ntz"))
+    append_at_once(history.day_summaries(new), table)
+    return read_appended(spark, table, history.DAY_SUMMARIES)
+
+
+def delay_sketch_history(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Weekly median and 90th-percentile delay, from stored summaries of the days.
+
+    Called again with the same ``table``, it reads only days that are new.
+    """
+    summaries = summarise_new_days(snapshots(spark, folder), table or fresh_folder(spark, "delay_summaries"))
+    return history.weekly_quantiles(summaries)
+
+
 # Reference SQL (DuckDB dialect) over the stored tables, used by the tests.
 # Means are rounded half away from zero in integer arithmetic:
 # round(s / n, p) = sign(s) * floor((2 * 10^p * |s| + n) / (2 * n)) / 10^p.

@@ -8,7 +8,9 @@ from pyspark.sql import types as T
 
 from railpulse.config import OPERATOR_CODE
 from railpulse.operators import boards as ops
-from railpulse.operators import lookups, network
+from railpulse.operators import lookups, mentions, network
+from railpulse.operators.posts import post_records
+from railpulse.plans.posts import POST_RECORDS_SQL
 from railpulse.schemas import SNAPSHOTS
 from railpulse.sources import payloads
 from railpulse.sources.tables import read_payload_table, read_table
@@ -68,6 +70,12 @@ def station_board_delay(spark: SparkSession, folder: str) -> DataFrame:
     return payloads.station_board_delay(board_entries(spark, folder))
 
 
+def station_complaints(spark: SparkSession, folder: str) -> DataFrame:
+    """Complaints that name a station beside the delays its boards reported that day."""
+    posts = post_records(read_payload_table(spark, folder, "statuses"))
+    return mentions.station_complaints(posts, poll_stations(spark, folder), station_board_delay(spark, folder))
+
+
 def operator_filtered_entries(spark: SparkSession, folder: str, operator_code: int = OPERATOR_CODE) -> DataFrame:
     """Board entries of accepted polls after the per-poll operator filter."""
     boards = ops.polled_boards(responses(spark, folder), poll_stations(spark, folder))
@@ -330,6 +338,31 @@ SELECT CAST(poll_ts AS DATE) AS day, station_id, count(*) AS n_entries, avg(dela
 FROM entries GROUP BY ALL
 """
 
+# Every place of every name is listed, then those inside a longer name are dropped.
+STATION_COMPLAINTS_SQL = f"""
+WITH boards AS ({STATION_BOARD_DELAY_SQL}),
+register AS (
+  SELECT DISTINCT station_id, name, lower(trim(name)) AS word FROM ({POLLED_STATIONS_SQL})
+  WHERE trim(name) <> ''),
+words AS (SELECT DISTINCT word FROM register),
+complaints AS (
+  SELECT row_number() OVER () AS id, CAST(created_at AS DATE) AS day, lower(text) AS text
+  FROM ({POST_RECORDS_SQL}) WHERE complaint = 1 AND created_at IS NOT NULL),
+places AS (
+  SELECT id, day, text, word, unnest(range(1, len(text) + 1)) AS i FROM complaints JOIN words ON contains(text, word)),
+hits AS (
+  SELECT id, day, word, i, i + len(word) AS past FROM places
+  WHERE substr(text, i, len(word)) = word
+    AND NOT regexp_matches(substr(text, i + len(word), 1), '[\\pL\\pN_]')
+    AND (i = 1 OR NOT regexp_matches(substr(text, i - 1, 1), '[\\pL\\pN_]'))),
+outer_hits AS (
+  SELECT DISTINCT id, day, word FROM hits h
+  WHERE NOT EXISTS (SELECT 1 FROM hits o WHERE o.id = h.id AND o.i <= h.i AND o.past >= h.past AND len(o.word) > len(h.word))),
+counts AS (SELECT day, word, count(*) AS n_complaints FROM outer_hits GROUP BY ALL)
+SELECT day, station_id, name, n_complaints, coalesce(n_entries, 0) AS n_entries, avg_delay
+FROM counts JOIN register USING (word) LEFT JOIN boards USING (day, station_id)
+"""
+
 OPERATOR_FILTERED_ENTRIES_SQL = f"""
 WITH {FIRST_BOARDS_SQL},
 entries AS ({BOARD_ENTRIES_SQL}),

@@ -35,6 +35,13 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return posixpath.join(shared_folder(spark), "railpulse", purpose, uuid.uuid4().hex)
 
 
+def ensure_folder(spark: SparkSession, path: str) -> str:
+    """Make folder ``path`` if it does not exist, so that a table can be read before its first load."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(target)
+    return path
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` as Parquet to a new shared folder and read it again.
 

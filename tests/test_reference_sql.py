@@ -5,7 +5,7 @@ import os
 import pytest
 
 from railpulse.plans import delays, hourly, posts, trains, weather
-from railpulse.streaming import bursts
+from railpulse.streaming import bursts, standstill
 from tests.compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 from tests.conftest import data_root
 
@@ -71,6 +71,8 @@ CASES = {
     "delay_rollup": (delays.delay_rollup, delays.DELAY_ROLLUP_SQL, 3),
     "missing_trains": (delays.missing_trains, delays.MISSING_TRAINS_SQL, 2),
     "leg_delay_gain": (trains.leg_delay_gain, trains.LEG_DELAY_GAIN_SQL, 2),
+    "station_complaints": (trains.station_complaints, trains.STATION_COMPLAINTS_SQL, 2),
+    "standstill_alerts": (standstill.standstill_alerts, standstill.STANDSTILL_ALERTS_SQL, 2),
     "delay_refresh": (trains.delay_refresh, trains.DELAY_REFRESH_SQL, 2),
 }
 
