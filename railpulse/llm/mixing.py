@@ -3,7 +3,9 @@
 Within a source every document has the same expected number of copies. Their
 running sum, over documents in order of size, starts at a random offset, and a
 document is taken once for each whole number that the sum passes. Neighbours in
-this order have like sizes, so the words taken come near the target.
+this order have like sizes, so the words taken come near the target. The few
+documents that hold much of their source go first, and what they take too much or
+too little changes the expected copies of those after them.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ STRATUM_ROWS = 1_000_000
 #: Expected copies are counted in these parts of one, so that running sums are exact.
 UNIT_BITS = 26
 UNIT = 1 << UNIT_BITS
+#: A document is large if it holds more than one part in so many of its source's words.
+LARGE_PARTS = 1000
 
 
 def word_count(text: Column) -> Column:
@@ -52,13 +56,43 @@ def targets(sources: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
     return rows.withColumn("target", F.coalesce(target, F.lit(0.0))).select("source", "source_size", "target")
 
 
-def mix(docs: DataFrame, source: Column, size: Column, seed: int = 11, stratum_rows: int = STRATUM_ROWS) -> DataFrame:
+def _large_copies(sizes: Column, source_size: Column, target: Column, offset: Column, most: int) -> Column:
+    """Copies of a source's large documents, given by falling size, and the share left to its other documents.
+
+    Each document expects the share that the rest of the source still needs, so
+    that smaller documents make up for what larger ones took too much or too little.
+    """
+    start = F.struct(
+        target.alias("wanted"), source_size.cast("double").alias("left"), offset.alias("sum"), F.array().cast("array<long>").alias("copies")
+    )
+
+    def share(state: Column) -> Column:
+        expected = F.when(state["left"] > 0, state["wanted"] / state["left"]).otherwise(0)
+        return F.round(F.greatest(F.lit(0.0), F.least(F.lit(float(most)), expected)) * UNIT).cast("long")
+
+    def take(state: Column, size: Column) -> Column:
+        passed = state["sum"] + share(state)
+        copies = F.shiftright(passed, UNIT_BITS)
+        return F.struct(
+            (state["wanted"] - copies * size).alias("wanted"),
+            (state["left"] - size).alias("left"),
+            F.pmod(passed, F.lit(UNIT)).alias("sum"),
+            F.array_append(state["copies"], copies).alias("copies"),
+        )
+
+    return F.aggregate(sizes, start, take, lambda state: F.struct(state["copies"].alias("copies"), share(state).alias("step")))
+
+
+def mix(
+    docs: DataFrame, source: Column, size: Column, seed: int = 11, stratum_rows: int = STRATUM_ROWS, most: int = MOST_COPIES
+) -> DataFrame:
     """Give each row, of ``size`` words, its number of copies in the mix, as a struct ``mix`` beside the struct ``row`` of its own columns.
 
     ``mix`` holds size (words), source_size, target and copies. Rows are numbered
     within strata of a source, like size and hash, so that no task gets a whole
-    source; sums of the strata before give the running sum. Rows without words
-    count like all others. An empty table gives no rows.
+    source; sums of the strata before give the running sum. Documents that hold
+    more than one part in LARGE_PARTS of their source, of which there are fewer than
+    that, go first. Rows without words count like all others. An empty table gives no rows.
     """
     parts = max(1, math.ceil(docs.count() / stratum_rows))
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
@@ -69,28 +103,38 @@ def mix(docs: DataFrame, source: Column, size: Column, seed: int = 11, stratum_r
     rows = rows.withColumn("band", F.floor(8 * F.log2(F.col("size") + 1.0)))
     rows = rows.withColumn("order", F.xxhash64(F.lit(seed), *[F.col(f"row.`{c}`") for c in docs.columns if c in ("doc_id", "text")]))
     rows = rows.withColumn("part", F.pmod("order", F.lit(parts)))
-    stratum = ["unnamed", "source", "band", "part"]
-    strata = stored(rows.groupBy(*stratum).agg(F.count("*").alias("n"), F.sum("size").alias("size")), "mix-strata")
+    key, stratum = ["unnamed", "source"], ["unnamed", "source", "band", "part"]
+    sizes = stored(rows.groupBy(*stratum, "size").agg(F.count("*").alias("n")), "mix-sizes")
     name = F.when(~F.col("unnamed"), F.col("source"))
-    wanted = targets(strata.groupBy(name.alias("source")).agg(F.sum("size").alias("source_size")))
+    words = F.sum(F.col("size") * F.col("n"))
+    wanted = targets(sizes.groupBy(name.alias("source")).agg(words.alias("source_size")), most=most)
     wanted = wanted.select(
         F.col("source").isNull().alias("unnamed"), F.coalesce("source", F.lit("")).alias("source"), "source_size", "target"
     )
-    earlier = Window.partitionBy("unnamed", "source").orderBy("band", "part").rowsBetween(Window.unboundedPreceding, -1)
-    strata = strata.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).join(wanted, ["unnamed", "source"])
-    share = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0)
-    strata = strata.select(
-        *stratum,
-        "before",
-        "source_size",
-        "target",
-        F.round(share * UNIT).cast("long").alias("step"),
-        F.pmod(F.xxhash64(F.lit(seed), name), F.lit(UNIT)).alias("offset"),
-    )
+    # Whole bands are large, from the first that has only such documents.
+    wanted = wanted.withColumn("large_from", F.floor(8 * F.log2(F.col("source_size") / LARGE_PARTS + 1.0)) + 1)
+    large = sizes.join(wanted.select(*key, "large_from"), key).where("band >= large_from")
+    large = large.groupBy(*key).agg(F.reverse(F.array_sort(F.collect_list(F.struct("band", "part", "size", "n")))).alias("large"))
+    each = F.flatten(F.transform("large", lambda same: F.array_repeat(same["size"], same["n"].cast("int"))))
+    wanted = wanted.join(large.select(*key, each.alias("large")), key, "left")
+    none = F.array().cast("array<long>")
+    offset = F.pmod(F.xxhash64(F.lit(seed), name), F.lit(UNIT))
+    plan = _large_copies(F.coalesce("large", none), F.col("source_size"), F.col("target"), offset, most)
+    wanted = stored(wanted.select(*key, "source_size", "target", "large_from", offset.alias("offset"), plan.alias("plan")), "mix-sources")
+
+    strata = sizes.groupBy(*stratum).agg(F.sum("n").alias("n"))
+    later = Window.partitionBy(*key).orderBy(F.desc("band"), F.desc("part")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    strata = strata.withColumn("from_end", F.sum("n").over(later)).join(wanted, key)
+    # Only the few large documents carry their source's plan.
+    planned = F.when(F.col("band") >= F.col("large_from"), F.col("plan.copies"))
+    strata = strata.select(*stratum, "from_end", "source_size", "target", "offset", "plan.step", planned.alias("planned"))
     within = Window.partitionBy(*stratum).orderBy("size", "order")
     rows = rows.withColumn("number", F.row_number().over(within)).join(strata, stratum)
-    sum_to = F.col("offset") + F.col("step") * (F.col("before") + F.col("number"))
-    copies = F.shiftright(sum_to, UNIT_BITS) - F.shiftright(sum_to - F.col("step"), UNIT_BITS)
+    # Places count from the largest document, as the plan does.
+    place = F.col("from_end") - F.col("number") + 1
+    sum_to = F.col("offset") + F.col("step") * place
+    passed = F.shiftright(sum_to, UNIT_BITS) - F.shiftright(sum_to - F.col("step"), UNIT_BITS)
+    copies = F.when(F.col("planned").isNull(), passed).otherwise(F.get("planned", place.cast("int") - 1))
     return rows.select("row", F.struct("size", "source_size", "target", copies.cast("long").alias("copies")).alias("mix"))
 
 
