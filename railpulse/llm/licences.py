@@ -48,6 +48,7 @@ def _creative_commons() -> dict[str, list[str]]:
             f"Licensed under {{CC {short} {version}}}",
             f"Licensed under {{CC-{short}-{version}}}",
             f"This work is licensed under a {{Creative Commons Attribution{long} {version}}} {scope} License",
+            f"{{Creative Commons Attribution{long} {version}}} {scope} License",
         ]
         for short, long in terms.items()
         for version, scope in (("4.0", "International"), ("3.0", "Unported"))
@@ -76,13 +77,28 @@ NOTICES = {
     "MPL-2.0": ["This Source Code Form is subject to the terms of the {Mozilla Public License, v. 2.0}"],
 } | _creative_commons()
 
+
+
+def _marks(name: str) -> list[str]:
+    """The short marks that source files carry for a licence: its SPDX line and, for GNU licences, their identifiers alone."""
+    family, _, version = name.partition("-")
+    if family not in ("AGPL", "GPL", "LGPL"):
+        return [f"{{SPDX-License-Identifier: {name}}}"]
+    names = [name, f"{name}-only", f"{name}-or-later", f"{name}+"]
+    alone = [*names, f"{family}v{version.removesuffix('.0')}"]
+    return [f"{{SPDX-License-Identifier: {n}}}" for n in names] + [f"{{{n}}}" for n in alone]
+
+
 #: Whole licences, marked in the same way.
 FULL_TEXTS = {
     file.name.removesuffix(".txt"): file.read_text("utf-8")
     for file in files("railpulse.llm").joinpath("licence_texts").iterdir()
     if file.name.endswith(".txt")
 }
-TEMPLATES = {name: [*NOTICES.get(name, []), *[text for full, text in FULL_TEXTS.items() if full == name]] for name in sorted(NOTICES | FULL_TEXTS)}
+TEMPLATES = {
+    name: [*NOTICES.get(name, []), *(_marks(name) if name != "BSD" else []), *[text for full, text in FULL_TEXTS.items() if full == name]]
+    for name in sorted(NOTICES | FULL_TEXTS)
+}
 
 _EDGE = np.zeros(256, bool)
 _EDGE[[ord(c) for c in ".,;:!?\"'()[]{}<>*#/"]] = True

@@ -256,3 +256,33 @@ def test_jobs_on_odd_and_empty_tables(spark, odd, labels, scratch):
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>")
     empty.write.parquet(f"{scratch}/empty/embeddings.parquet")
     assert topk.embedding_neighbours(spark, f"{scratch}/empty").isEmpty()
+
+
+def test_mix_hits_targets_beside_very_large_documents(spark):
+    # Sizes are made up: a few documents hold most of their source.
+    sizes = {"a": [20_000, 9_000, 7_000] + list(range(1, 200)), "b": [50] * 400 + [30_000], "c": [5] * 10, None: [0, 0]}
+    docs = spark.createDataFrame([(s, n) for s, every in sizes.items() for n in every], "source string, words long")
+    for seed in range(3):
+        for stratum_rows in (50, 10_000):
+            rows = mixing.mix(docs, F.col("source"), F.col("words"), seed=seed, stratum_rows=stratum_rows).select("row.source", "mix.*")
+            by_source = rows.groupBy("source").agg(F.sum(F.col("size") * F.col("copies")), F.first("target"), F.max("copies"), F.count("*"))
+            for source, taken, target, most, n in by_source.collect():
+                assert abs(taken - target) <= 0.03 * target and most <= 3 and n == len(sizes[source])
+
+
+def test_short_licence_marks_are_found(spark):
+    # Made-up lines that carry real licence marks.
+    marks = {
+        "// SPDX-License-Identifier: MIT": "MIT",
+        "x = 1  # SPDX-License-Identifier: Apache-2.0": "Apache-2.0",
+        "/* SPDX-License-Identifier: GPL-2.0-only */": "GPL-2.0",
+        "The tool is free under GPLv3, as are its parts.": "GPL-3.0",
+        "It is offered as GPL-3.0-or-later": "GPL-3.0",
+        "Uses LGPLv2.1 parts": "LGPL-2.1",
+        "You may share it by the Creative Commons Attribution 4.0 International License if you like": "CC-BY-4.0",
+        "An SPDX-License-Identifier names a licence; MIT is a university.": None,
+        "Creative people in the commons give attribution in 4.0 seconds": None,
+    }
+    docs = spark.createDataFrame([(text,) for text in marks], "text string")
+    rows = docs.select("text", licences.licence_notices(F.col("text")).alias("n")).collect()
+    assert {r.text: [n.licence for n in r.n] for r in rows} == {text: [name] if name else [] for text, name in marks.items()}
