@@ -54,6 +54,9 @@ DISRUPTION_GAP_MINUTES = 30
 # Complaints under one hashtag belong to one burst up to this gap (minutes, inclusive).
 BURST_GAP_MINUTES = 10
 
+# Complaints and polls at most so far apart are matched (minutes, inclusive).
+MATCH_MINUTES = 30
+
 # Word pairs found in this share of complaints are reported as typical of them.
 COMPLAINT_PHRASE_SHARE = 0.001
 

@@ -8,6 +8,7 @@ from railpulse.functions.timefns import (
     parse_export_time,
     parse_post_time,
     shift_hours,
+    utc_instant,
 )
 
 __all__ = [
@@ -22,4 +23,5 @@ __all__ = [
     "round_binary_half_even",
     "round_half_away",
     "shift_hours",
+    "utc_instant",
 ]

@@ -22,6 +22,11 @@ def shift_hours(ts: Column, hours: int) -> Column:
     return ts + F.make_dt_interval(F.lit(0), F.lit(hours), F.lit(0), F.lit(0))
 
 
+def utc_instant(ts: Column) -> Column:
+    """A zone-free timestamp read as UTC, for event times, which need a zoned type."""
+    return F.to_timestamp(F.concat(ts.cast("string"), F.lit("+00:00")))
+
+
 # Shape of a post time such as "Mon Jan 08 09:05:00 +0000 2024" (fixed width).
 _POST_TIME = r"^[A-Z][a-z]{2} [A-Z][a-z]{2} \d{2} \d{2}:\d{2}:\d{2} [+-]\d{4} \d{4}$"
 

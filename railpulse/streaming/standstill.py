@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from railpulse.config import STANDSTILL_POLLS
+from railpulse.functions import utc_instant
 from railpulse.schemas import SNAPSHOTS
 from railpulse.storage import ensure_folder, fresh_folder, table_files
 
@@ -18,9 +19,8 @@ def train_days(snapshots: DataFrame) -> DataFrame:
     of a later day has come in. A row without a train number only shows that its
     poll took place.
     """
-    # Zone-free times are read as UTC, so that windows are calendar days in any session zone.
-    event = F.to_timestamp(F.concat(F.col("observed_at").cast("string"), F.lit("+00:00")))
-    rows = snapshots.withColumn("event", event).withWatermark("event", "0 seconds")
+    # Times count as UTC, so that windows are calendar days in any session zone.
+    rows = snapshots.withColumn("event", utc_instant(F.col("observed_at"))).withWatermark("event", "0 seconds")
     report = F.struct("train_no", "delay_min")
     poll = F.struct(F.lit(None).cast("long").alias("train_no"), F.lit(None).cast("int").alias("delay_min"))
     both = F.when(F.col("delay_min").isNull() | F.col("train_no").isNull(), F.array(poll)).otherwise(F.array(poll, report))

@@ -1,4 +1,4 @@
-"""Stored delay summaries, standstill alerts and station names in posts. All rows here are made up for the tests."""
+"""Stored delay summaries, standstill alerts, matches of two streams and station names in posts. All rows here are made up for the tests."""
 
 import datetime as dt
 import math
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from railpulse import schemas
 from railpulse.operators import history, mentions
 from railpulse.plans.delays import summarise_new_days
+from railpulse.streaming.matches import read_poll_matches, start_poll_matches
 from railpulse.streaming.standstill import read_standstill_alerts, start_standstill_alerts
 
 T = dt.datetime
@@ -78,6 +79,34 @@ def test_alerts_survive_restarts_and_polls_split_over_files(spark, scratch):
     assert got == [(1, p[2], 4, 3), (1, p[3], 5, 3), (2, p[2], 9, 4), (3, p[4], 4, 2)]
 
 
+def test_matches_are_whole_whichever_side_arrives_first(spark, scratch):
+    def at(minute, day=8):
+        return T(2024, 1, day, 9) + dt.timedelta(minutes=minute)
+
+    def post(name, time, text="RailArio: treno fermo"):
+        return {"id_str": name, "text": text, "created_at": time.strftime("%a %b %d %H:%M:%S +0000 %Y")}
+
+    # Polls count an hour later: at 9:00 and 9:10, and two days on at 9:00.
+    polls = [at(-60), at(-50), at(-60, 10)]
+    steps = [
+        ([post("before", at(-30)), post("too early", at(-31)), post("between", at(5)), post("praise", at(5), "RailArio: bravi")], []),
+        ([], [(1, 4, polls[0]), (1, 4, polls[0])]),
+        ([post("after", at(40))], [(2, 8, polls[0]), (3, None, polls[1])]),
+        ([], [(1, 9, polls[2])]),
+        ([post("late", at(0)), post("late", at(0)), post("too late", at(41))], []),
+    ]
+    inputs, table, ckpt = [scratch + "/statuses", scratch + "/snapshots"], scratch + "/matches", scratch + "/ckpt"
+    for posts, reports in steps:
+        spark.createDataFrame(posts, schemas.STATUSES).coalesce(1).write.mode("append").parquet(inputs[0])
+        _snapshots(spark, reports).coalesce(1).write.mode("append").parquet(inputs[1])
+        for _ in range(2):  # the second time there is nothing new
+            start_poll_matches(spark, *inputs, table, ckpt).awaitTermination()
+    got = read_poll_matches(spark, table, spark.read.parquet(inputs[1])).collect()
+    near = {"before": polls[:1], "between": polls[:2], "after": polls[1:2], "late": 2 * polls[:2]}
+    assert sorted((r.post_id, r.observed_at) for r in got) == sorted((name, p) for name, every in near.items() for p in every)
+    assert {(r.observed_at, r.n_trains, r.avg_delay) for r in got} == {(polls[0], 2, 16 / 3), (polls[1], 1, None)}
+
+
 def test_names_inside_longer_names_do_not_count(spark):
     names = ["valrino", "valrino nord", "nord est", "s. pietro (fs)", "là"]
     cases = {

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from railpulse.plans import delays, hourly, posts, trains, weather
-from railpulse.streaming import bursts, standstill
+from railpulse.streaming import bursts, matches, standstill
 from tests.compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 from tests.conftest import data_root
 
@@ -67,6 +67,7 @@ CASES = {
     "rain_during_delay": (hourly.rain_during_delay, hourly.RAIN_DURING_DELAY_SQL, 5),
     "post_nearest_delay": (posts.post_nearest_delay, posts.POST_NEAREST_DELAY_SQL, 3),
     "complaint_bursts_stream": (bursts.complaint_bursts_stream, posts.COMPLAINT_BURSTS_SQL, 2),
+    "post_poll_match_stream": (matches.post_poll_match_stream, matches.POST_POLL_MATCH_SQL, 3),
     "complaint_phrases": (posts.complaint_phrases, posts.COMPLAINT_PHRASES_SQL, 1),
     "delay_rollup": (delays.delay_rollup, delays.DELAY_ROLLUP_SQL, 3),
     "missing_trains": (delays.missing_trains, delays.MISSING_TRAINS_SQL, 2),
