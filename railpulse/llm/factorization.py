@@ -55,6 +55,37 @@ def _telling(rows: np.ndarray, terms: np.ndarray, labels: np.ndarray, n_terms: i
     return np.flatnonzero(np.abs(with_label - count * share) >= evidence * spread)
 
 
+def _telling_pairs(
+    rows: np.ndarray, terms: np.ndarray, labels: np.ndarray, n_terms: int, evidence: float, candidates: int
+) -> np.ndarray:
+    """Terms of pairs whose rows have another share of label 1 than the two terms apart explain.
+
+    All pairs are tried of the ``candidates`` terms that most rows of the rarer label have.
+    """
+    rare = labels if labels.mean() <= 0.5 else 1 - labels
+    share = rare.mean()
+    often = np.bincount(terms, rare[rows], n_terms)
+    chosen = np.sort(np.argsort(-often, kind="stable")[:candidates])
+    chosen = chosen[often[chosen] > 0]
+    places = np.full(n_terms, -1, np.int32)
+    places[chosen] = np.arange(len(chosen))
+    known = places[terms] >= 0
+    rows, own = rows[known], places[terms[known]]
+    together, with_label = (np.zeros((len(chosen), len(chosen)), np.float32) for _ in range(2))
+    for first in range(0, len(labels), 1024):
+        some = slice(*np.searchsorted(rows, [first, first + 1024]))
+        held = np.zeros((1024, len(chosen)), np.float32)
+        held[rows[some] - first, own[some]] = 1
+        together += held.T @ held
+        marked = held[np.flatnonzero(rare[first : first + 1024])]
+        with_label += marked.T @ marked
+    excess = np.diag(with_label) / np.maximum(np.diag(together), 1) - share
+    surprise = np.abs(with_label - together * (share + excess[:, None] + excess))
+    found = surprise >= evidence * np.sqrt(np.maximum(together * share * (1 - share), 1))
+    np.fill_diagonal(found, False)
+    return chosen[found.any(axis=1)]
+
+
 def fit(
     rows: np.ndarray,
     terms: np.ndarray,
@@ -62,6 +93,8 @@ def fit(
     n_terms: int,
     rank: int = 4,
     evidence: float = 5.0,
+    pair_evidence: float = 8.0,
+    pair_candidates: int = 2048,
     epochs: int = 6,
     rate: float = 0.3,
     batch: int = 64,
@@ -69,13 +102,16 @@ def fit(
 ) -> FactorizationMachine:
     """Fit log-loss by stochastic gradient descent with a step size per term (Adagrad).
 
-    ``rows`` ascend, and no row repeats a term. Only terms with evidence get a
-    weight: the many rare words of long texts would otherwise drown the telling
-    ones.
+    ``rows`` ascend, and no row repeats a term. Only terms with evidence, alone or
+    in a pair, get a weight: the many rare words of long texts would otherwise
+    drown the telling ones. There are far more pairs than terms, so they need more.
     """
     random = np.random.default_rng(seed)
     labels = labels.astype(float)
-    chosen = _telling(rows, terms, labels, n_terms, evidence)
+    chosen = np.union1d(
+        _telling(rows, terms, labels, n_terms, evidence),
+        _telling_pairs(rows, terms, labels, n_terms, pair_evidence, pair_candidates),
+    )
     places = np.full(n_terms, -1, np.int32)
     places[chosen] = np.arange(len(chosen))
     known = places[terms] >= 0
