@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railpulse.llm import shingles, texts
@@ -22,10 +22,14 @@ from railpulse.llm.components import components
 from railpulse.llm.stages import stored
 from railpulse.storage import table_path
 
+#: Documents, and shingles of all of them, that are compared as one group at most.
 NODE_ROWS = 4096
+NODE_SHINGLES = 1 << 23
+#: Shingles that a comparison copies at a time, but for one longer document.
+RUN_SHINGLES = 1 << 19
 #: Levels of the trees that all documents go through, and of those for documents that are crowded there.
 DEPTHS = (2, 4)
-#: So many blocks of ``node_rows`` unconnected documents are compared at once instead of sent to deeper trees.
+#: So many blocks of unconnected documents are compared at once instead of sent to deeper trees.
 BLOCKS = 16
 RECALL = 0.999999
 
@@ -54,7 +58,7 @@ def _trees(similarity: float, depth: int) -> int:
 
 
 def _walk(similarity: float, depth: int):
-    """Paths (id, path) of ``depth`` levels that documents (id, tokens) take in each tree."""
+    """Paths (id, size, path) of ``depth`` levels that documents (id, size, tokens) take in each tree."""
     # Trees of another depth have other numbers, and so choose other tokens.
     trees = np.arange(1, _trees(similarity, depth) + 1, dtype=np.uint64) + np.uint64(depth << 32)
 
@@ -62,65 +66,92 @@ def _walk(similarity: float, depth: int):
         for batch in batches:
             if not batch.num_rows:
                 continue
-            ids = batch["id"].to_numpy()
+            ids, sizes = batch["id"].to_numpy(), batch["size"].to_numpy()
             tokens = np.frombuffer(b"".join(batch["tokens"].to_pylist()), np.uint32).reshape(-1, shingles.TOKENS)
             rows, paths = np.tile(np.arange(len(ids)), len(trees)), np.repeat(trees, len(ids))
             for _ in range(depth):
                 rows, paths = shingles.branch(rows, paths, tokens, 1 / similarity - 1)
-            yield pa.RecordBatch.from_arrays([pa.array(ids[rows]), pa.array(paths.view(np.int64))], ["id", "path"])
+            columns = [pa.array(x) for x in (ids[rows], sizes[rows], paths.view(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "size", "path"])
 
     return walk
 
 
-def _nodes(sets: DataFrame, similarity: float, depth: int, node_rows: int) -> tuple[DataFrame, DataFrame | None]:
-    """(id, node) of groups of two documents or more, and about ``node_rows`` at most, to compare; and crowded documents.
+def _parts(rows: Column, shingles: Column, node_rows: int, node_shingles: int) -> Column:
+    """Parts into which documents are dealt so that each has about so many documents and shingles at most."""
+    return F.least(F.greatest(F.ceil(rows / node_rows), F.ceil(shingles / node_shingles)), rows)
+
+
+def _nodes(
+    sets: DataFrame, similarity: float, depth: int, node_rows: int, node_shingles: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """(id, node) of groups of two documents or more, and no more than fit in memory, to compare; and crowded documents.
 
     Nodes with the same documents count once. At the first depth, a larger node is
     dealt at random into parts that all have its smallest id, which ties a large
     group of near copies together at once. The documents of larger nodes are also
-    returned as (id, cluster); those of nodes that overlap have the same cluster.
+    returned as (id, cluster, size); those of nodes that overlap have the same cluster.
     """
-    rows = stored(sets.mapInArrow(_walk(similarity, depth), "id long, path long").distinct(), "paths")
+    rows = stored(sets.mapInArrow(_walk(similarity, depth), "id long, size long, path long").distinct(), "paths")
     held = rows.groupBy("path").agg(
-        F.count("*").alias("n"), F.min("id").alias("least"), F.expr("bit_xor(xxhash64(id))").alias("who")
+        F.count("*").alias("n"), F.sum("size").alias("total"), F.min("id").alias("least"), F.expr("bit_xor(xxhash64(id))").alias("who")
     )
-    held = stored(held.where("n > 1").groupBy("n", "least", "who").agg(F.min("path").alias("path")), "nodes")
-    leaves = rows.join(held.where(F.col("n") <= node_rows).select("path"), "path").select("id", F.col("path").alias("node"))
-    large = held.where(F.col("n") > node_rows)
+    held = held.where("n > 1").groupBy("n", "total", "least", "who").agg(F.min("path").alias("path"))
+    # Two documents are compared whatever their size.
+    parts = F.when(F.col("n") > 2, _parts(F.col("n"), F.col("total"), node_rows, node_shingles)).otherwise(1)
+    held = stored(held.select("path", "least", parts.alias("parts")), "nodes")
+    leaves = rows.join(held.where("parts = 1").select("path"), "path").select("id", F.col("path").alias("node"))
+    large = held.where("parts > 1")
     if large.isEmpty():
         return leaves, None
     crowded = stored(rows.join(large, "path"), "crowded")
     if depth == DEPTHS[0]:
-        parts = F.ceil(F.col("n") / node_rows)
-        split = crowded.select("id", "path", F.pmod(F.xxhash64("id", "path"), parts).alias("part"))
-        hubs = large.select(F.col("least").alias("id"), "path", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
+        split = crowded.select("id", "path", F.pmod(F.xxhash64("id", "path"), "parts").alias("part"))
+        every = F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
+        hubs = large.select(F.col("least").alias("id"), "path", F.explode(every).alias("part"))
         split = split.unionByName(hubs).distinct()
         leaves = leaves.unionByName(split.select("id", F.xxhash64("path", "part").alias("node")))
     clusters = components(crowded.select(F.col("least").alias("a"), F.col("id").alias("b")))
     named = clusters.select("component").distinct().select(F.col("component").alias("id"), "component")
-    return leaves, clusters.unionByName(named).withColumnRenamed("component", "cluster")
+    clusters = clusters.unionByName(named).withColumnRenamed("component", "cluster")
+    return leaves, clusters.join(sets.select("id", "size"), "id")
 
 
-def _blocks(crowded: DataFrame, found: DataFrame, node_rows: int) -> DataFrame:
-    """(id, component, cluster, strays, node) of groups in which all unconnected documents of a cluster meet.
+def _blocks(crowded: DataFrame, found: DataFrame, node_rows: int, node_shingles: int) -> DataFrame:
+    """(id, component, outer, node) of groups in which all unconnected documents of a cluster meet.
 
     Those outside the cluster's main component, its strays, are dealt into
-    blocks, and so is the main component. Each block of strays meets every other block.
+    ``outer`` blocks, and so is the main component. Each block of strays meets every other block.
     """
     rows = crowded.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    sizes = rows.groupBy("cluster", "component").count()
-    main = sizes.groupBy("cluster").agg(
-        F.max_by("component", F.struct("count", "component")).alias("main"), F.max("count").alias("most"), F.sum("count").alias("n")
+    sizes = rows.groupBy("cluster", "component").agg(F.count("*").alias("n"), F.sum("size").alias("total"))
+    largest = F.max(F.struct("n", "component", "total"))
+    main = sizes.groupBy("cluster").agg(largest.alias("main"), F.sum("n").alias("n"), F.sum("total").alias("total"))
+    main = main.where(F.col("n") > F.col("main.n")).select(
+        "cluster",
+        F.col("main.component").alias("main"),
+        _parts(F.col("n") - F.col("main.n"), F.col("total") - F.col("main.total"), node_rows, node_shingles).alias("outer"),
+        _parts(F.col("main.n"), F.col("main.total"), node_rows, node_shingles).alias("inner"),
     )
-    main = main.select("cluster", "main", "most", (F.col("n") - F.col("most")).alias("strays")).where("strays > 0")
     rows = rows.join(stored(main, "clusters"), "cluster")
-    outer, inner = F.ceil(F.col("strays") / node_rows), F.ceil(F.col("most") / node_rows)
-    stray = F.col("component") != F.col("main")
+    outer, inner, stray = F.col("outer"), F.col("inner"), F.col("component") != F.col("main")
     own = F.when(stray, F.pmod(F.xxhash64("id"), outer)).otherwise(outer + F.pmod(F.xxhash64("id"), inner))
     rows = rows.withColumn("own", own).withColumn("blocks", F.when(stray, outer + inner).otherwise(outer))
     rows = rows.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")).where("own != other")
     node = F.xxhash64("cluster", F.least("own", "other"), F.greatest("own", "other"))
-    return rows.select("id", "component", "cluster", "strays", node.alias("node"))
+    return rows.select("id", "component", "outer", node.alias("node"))
+
+
+def _runs(sets: list[np.ndarray]) -> Iterator[list[np.ndarray]]:
+    """The sets in runs of about RUN_SHINGLES, to bound what is copied at a time."""
+    run = np.cumsum([len(s) for s in sets]) // RUN_SHINGLES
+    bounds = [0, *np.flatnonzero(np.diff(run)) + 1, len(sets)]
+    return (sets[i:j] for i, j in zip(bounds, bounds[1:]))
+
+
+def _tokens(sets: list[np.ndarray]) -> np.ndarray:
+    flat, first = np.concatenate(sets), np.cumsum([0] + [len(s) for s in sets[:-1]])
+    return np.stack([np.minimum.reduceat(flat * f, first) for f in shingles._FACTORS], axis=1)
 
 
 def _linked(ids: np.ndarray, sets: list[np.ndarray], label: np.ndarray, percent: int) -> np.ndarray:
@@ -131,8 +162,7 @@ def _linked(ids: np.ndarray, sets: list[np.ndarray], label: np.ndarray, percent:
     whose similarity is five standard deviations too low.
     """
     n, size = len(ids), np.array([len(s) for s in sets])
-    flat, first = np.concatenate(sets), np.cumsum(size) - size
-    tokens = np.stack([np.minimum.reduceat(flat * f, first) for f in shingles._FACTORS], axis=1)
+    tokens = np.concatenate([_tokens(part) for part in _runs(sets)])
     share = percent / 100
     least_equal = shingles.TOKENS * share - 5 * math.sqrt(shingles.TOKENS * share * (1 - share))
     for i in range(n):
@@ -142,7 +172,8 @@ def _linked(ids: np.ndarray, sets: list[np.ndarray], label: np.ndarray, percent:
         likely = equal >= least_equal
         others = others[likely][np.argsort(-equal[likely], kind="stable")]
         while len(others):
-            some, others = others[:128], others[128:]
+            fit = max(1, int(np.searchsorted(np.cumsum(size[others[:128]]), RUN_SHINGLES, "right")))
+            some, others = others[:fit], others[fit:]
             values = np.concatenate([sets[j] for j in some])
             at = np.minimum(np.searchsorted(sets[i], values), size[i] - 1)
             common = np.add.reduceat((sets[i][at] == values).astype(np.int64), np.cumsum(size[some]) - size[some])
@@ -158,7 +189,9 @@ def _compare(percent: int):
     def compare(node: pa.Table) -> pa.Table:
         ids = node["id"].to_numpy()
         label = np.unique(node["component"].to_numpy(), return_inverse=True)[1]
-        least = _linked(ids, [np.frombuffer(s, np.uint64) for s in node["shingles"].to_pylist()], label, percent)
+        # The sets are read where they are, not copied.
+        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in node["shingles"]]
+        least = _linked(ids, sets, label, percent)
         linked = least != ids
         return pa.table({"a": least[linked], "b": ids[linked]})
 
@@ -185,18 +218,18 @@ def _links(docs: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataF
     return members.groupBy("node").applyInArrow(_compare(percent), "a long, b long")
 
 
-def _connected(docs: DataFrame, sets: DataFrame, words: int, percent: int, node_rows: int) -> DataFrame:
-    """(id, component) of all documents of ``sets`` (id, tokens) that are linked with one of a smaller id."""
+def _connected(docs: DataFrame, sets: DataFrame, words: int, percent: int, node_rows: int, node_shingles: int) -> DataFrame:
+    """(id, component) of all documents of ``sets`` (id, size, tokens) that are linked with one of a smaller id."""
     links = None
     for depth in DEPTHS:
-        nodes, crowded = _nodes(sets, percent / 100, depth, node_rows)
+        nodes, crowded = _nodes(sets, percent / 100, depth, node_rows, node_shingles)
         new = stored(_links(docs, nodes.withColumn("component", F.col("id")), words, percent), "links")
         links = new if links is None else links.unionByName(new)
         found = components(links)
         if crowded is None:
             return found
-        blocks = _blocks(crowded, found, node_rows)
-        few = F.lit(True) if depth == DEPTHS[-1] else F.col("strays") <= BLOCKS * node_rows
+        blocks = _blocks(crowded, found, node_rows, node_shingles)
+        few = F.lit(True) if depth == DEPTHS[-1] else F.col("outer") <= BLOCKS
         links = links.unionByName(stored(_links(docs, blocks.where(few), words, percent), "links"))
         sets = stored(sets.join(blocks.where(~few).select("id").distinct(), "id", "left_semi"), "sets")
         if sets.isEmpty():
@@ -204,7 +237,9 @@ def _connected(docs: DataFrame, sets: DataFrame, words: int, percent: int, node_
     return components(links)
 
 
-def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, node_rows: int = NODE_ROWS) -> DataFrame:
+def near_duplicates(
+    docs: DataFrame, words: int = 5, percent: int = 80, node_rows: int = NODE_ROWS, node_shingles: int = NODE_SHINGLES
+) -> DataFrame:
     """Group documents whose shingle sets share ``percent`` of their union, and those so connected.
 
     Returns a row per row of ``docs`` (doc_id, text): doc_id, n_shingles,
@@ -219,7 +254,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, node_row
     whole = sketched.where((F.col("size") > 0) & F.col("id").isNotNull())
     classes = whole.groupBy(*digest).agg(F.min(F.struct("id", "tokens")).alias("first"))
     classes = stored(classes.select(*digest, "first.*"), "classes")
-    found = _connected(docs, classes.select("id", "tokens"), words, percent, node_rows)
+    found = _connected(docs, classes.select("id", "size", "tokens"), words, percent, node_rows, node_shingles)
     grouped = classes.select(*digest, F.col("id").alias("class")).join(found.withColumnRenamed("id", "class"), "class", "left")
     grouped = grouped.select(*digest, F.coalesce("component", "class").alias("component"))
     rows = sketched.drop("tokens").join(grouped, digest, "left")
