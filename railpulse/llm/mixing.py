@@ -149,6 +149,14 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixed(docs: DataFrame) -> DataFrame:
-    """The documents with all their columns, each as often as the mix takes it."""
-    rows = mix(docs, F.col("source"), word_count(F.col("text"))).where(F.col("mix.copies") > 0)
-    return rows.select("row", F.explode(F.sequence(F.lit(1), F.col("mix.copies")))).select("row.*")
+    """The documents with all their columns, each as often as the mix takes it.
+
+    Only ids, sources and sizes are put in order. The stored rows have numbers, by
+    which they then get their copies, so their texts are shuffled once and not sorted by source.
+    """
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("doc")), "mix-rows")
+    # The text's hash stands for it in the order of documents.
+    narrow = rows.select("number", "doc.doc_id", F.xxhash64("doc.text").alias("text"), "doc.source", word_count(F.col("doc.text")).alias("words"))
+    copies = mix(narrow, F.col("source"), F.col("words")).where(F.col("mix.copies") > 0).select("row.number", "mix.copies")
+    taken = rows.join(copies, "number")
+    return taken.select("doc", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies")))).select("doc.*")
