@@ -55,9 +55,9 @@ def shingles(text, k):
     return {tuple(words[i : i + k]) for i in range(max(len(words) - k + 1, 1))} if words else set()
 
 
-@pytest.mark.parametrize("node_rows", [4096, 10])
-def test_near_duplicates_equal_brute_force(spark, odd, node_rows):
-    """Also when nodes hold only a few documents, so that they branch down to the last depth."""
+@pytest.mark.parametrize("limits", [(4096, 1 << 23), (10, 1 << 23), (4096, 2000)])
+def test_near_duplicates_equal_brute_force(spark, odd, limits):
+    """Also when nodes hold only a few documents or shingles, so that they branch down to the last depth."""
     rng = random.Random(5)
     base, rows = sentence(9, 120).split(), []
     for i in range(100, 140):
@@ -66,7 +66,7 @@ def test_near_duplicates_equal_brute_force(spark, odd, node_rows):
             words[rng.randrange(len(words))] = f"w{rng.random()}"
         rows.append((i, " ".join(words)))
     docs = odd.select("doc_id", "text").union(spark.createDataFrame(rows, "doc_id long, text string"))
-    found = near_duplicates.near_duplicates(docs, 3, 85, node_rows).collect()
+    found = near_duplicates.near_duplicates(docs, 3, 85, *limits).collect()
     sets = {r.doc_id: shingles(r.text, 3) for r in docs.collect()}
     least = {i: i for i in sets}
     for _ in sets:
@@ -134,6 +134,18 @@ def test_classifiers_learn_from_held_in_rows(spark):
     assert all((r.q >= 0.3) == (r.doc_id % 3 != 0) for r in held_out)
 
 
+def test_classifiers_learn_what_only_a_pair_of_words_tells(spark):
+    """Either word alone says nothing: texts with both or neither are the marked ones."""
+    rng = random.Random(6)
+    pairs = [(rng.random() < 0.5, rng.random() < 0.5) for _ in range(3000)]
+    rows = [(i, " ".join([sentence(i, 15), *["brask"] * a, sentence(-i, 15), *["quolm"] * b])) for i, (a, b) in enumerate(pairs)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    marks = spark.createDataFrame([(i, int(a == b)) for i, (a, b) in enumerate(pairs)], "doc_id long, toxic int")
+    scores = docs.select("doc_id", toxicity.toxicity(docs, marks, F.col("text")).alias("t")).collect()
+    held_out = [r for r in scores if zlib.crc32(str(r.doc_id).encode()) % 5 == 0]
+    assert sum((r.t >= 0.5) == (pairs[r.doc_id][0] == pairs[r.doc_id][1]) for r in held_out) >= 0.98 * len(held_out)
+
+
 def test_language_of_unseen_texts(spark):
     parts = {"aa": ["ba", "lo", "mi"], "bb": ["schu", "ung", "kei"], "cc": ["que", "éau", "oix"]}
     rng = random.Random(2)
