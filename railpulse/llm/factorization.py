@@ -63,19 +63,18 @@ def _telling_pairs(
     All pairs are tried of the ``candidates`` terms that most rows of the rarer label have.
     """
     rare = labels if labels.mean() <= 0.5 else 1 - labels
-    share = rare.mean()
-    often = np.bincount(terms, rare[rows], n_terms)
+    share = float(rare.mean())
+    often = np.bincount(terms[(rare > 0)[rows]], minlength=n_terms)
     chosen = np.sort(np.argsort(-often, kind="stable")[:candidates])
     chosen = chosen[often[chosen] > 0]
     places = np.full(n_terms, -1, np.int32)
     places[chosen] = np.arange(len(chosen))
-    known = places[terms] >= 0
-    rows, own = rows[known], places[terms[known]]
     together, with_label = (np.zeros((len(chosen), len(chosen)), np.float32) for _ in range(2))
     for first in range(0, len(labels), 1024):
         some = slice(*np.searchsorted(rows, [first, first + 1024]))
+        own = places[terms[some]]
         held = np.zeros((1024, len(chosen)), np.float32)
-        held[rows[some] - first, own[some]] = 1
+        held[rows[some][own >= 0] - first, own[own >= 0]] = 1
         together += held.T @ held
         marked = held[np.flatnonzero(rare[first : first + 1024])]
         with_label += marked.T @ marked
@@ -93,7 +92,7 @@ def fit(
     n_terms: int,
     rank: int = 4,
     evidence: float = 5.0,
-    pair_evidence: float = 8.0,
+    pair_evidence: float = 12.0,
     pair_candidates: int = 2048,
     epochs: int = 6,
     rate: float = 0.3,
