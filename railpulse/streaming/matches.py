@@ -14,17 +14,16 @@ from railpulse.storage import ensure_folder, fresh_folder, table_files
 from railpulse.streaming.posts import read_status_stream
 
 MATCHES = "post_id string, created_at timestamp_ntz, observed_at timestamp_ntz"
-#: Snapshots may arrive this much later than those of a later poll.
-LATE_POLLS = "1 day"
+#: Posts and snapshots may arrive this much later than the latest ones; until then the state holds what they may match.
+LATENESS = "30 days"
 
 
 def poll_matches(posts: DataFrame, snapshots: DataFrame, minutes: int = MATCH_MINUTES) -> DataFrame:
     """Each complaint with every poll at most ``minutes`` before or after it, polls counting an hour later.
 
     Both sides meet in periods of ``minutes``: a complaint is in its own, a poll
-    also in the ones beside it. On streams, polls stay in the state for complaints
-    that come late, as a few small rows each. A complaint leaves the state once
-    polls of more than a day later have come in.
+    also in the ones beside it. On streams, the state holds a few small rows for
+    each complaint and poll until both sides are LATENESS further on.
     """
 
     def period(at):
@@ -32,10 +31,10 @@ def poll_matches(posts: DataFrame, snapshots: DataFrame, minutes: int = MATCH_MI
 
     complaints = posts.filter((F.col("complaint") == 1) & F.col("created_at").isNotNull())
     complaints = complaints.select("post_id", "created_at", utc_instant(F.col("created_at")).alias("posted"))
-    complaints = complaints.withColumn("period", period(F.col("posted")))
+    complaints = complaints.withWatermark("posted", LATENESS).withColumn("period", period(F.col("posted")))
     moved = utc_instant(shift_hours(F.col("observed_at"), TRAIN_HOUR_SHIFT_HOURS))
     polls = snapshots.filter(F.col("observed_at").isNotNull()).select("observed_at", moved.alias("polled"))
-    polls = polls.withWatermark("polled", LATE_POLLS).dropDuplicates(["observed_at", "polled"])
+    polls = polls.withWatermark("polled", LATENESS).dropDuplicates(["observed_at", "polled"])
     own = period(F.col("polled"))
     polls = polls.select("observed_at", "polled", F.explode(F.array(own - 1, own, own + 1)).alias("near"))
     apart = F.expr(f"INTERVAL {minutes} MINUTES")
