@@ -70,9 +70,10 @@ def read_poll_matches(spark: SparkSession, table: str, snapshots: DataFrame) ->
     """All matches so far, with the number of trains and the mean delay of each poll.
 
     These come from ``snapshots`` only now, as a poll's trains may arrive in several files.
+    Polls are few, but each has many matches, so the matches stay where they are.
     """
     matches = spark.read.schema(MATCHES).parquet(ensure_folder(spark, table))
-    return matches.join(poll_delays(snapshots), "observed_at").select("post_id", "created_at", "observed_at", "n_trains", "avg_delay")
+    return matches.join(F.broadcast(poll_delays(snapshots)), "observed_at").select("post_id", "created_at", "observed_at", "n_trains", "avg_delay")
 
 
 def post_poll_match_stream(spark: SparkSession, folder: str, table: str | None = None, checkpoint: str | None = None) -> DataFrame:

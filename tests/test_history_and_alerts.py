@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from railpulse import schemas
 from railpulse.operators import history, mentions
 from railpulse.plans.delays import summarise_new_days
-from railpulse.streaming.matches import read_poll_matches, start_poll_matches
+from railpulse.streaming.matches import MATCHES, read_poll_matches, start_poll_matches
 from railpulse.streaming.standstill import read_standstill_alerts, start_standstill_alerts
 
 T = dt.datetime
@@ -107,6 +107,19 @@ def test_matches_are_whole_whichever_side_arrives_first(spark, scratch):
     assert {(r.observed_at, r.n_trains, r.avg_delay) for r in got} == {(polls[0], 2, 16 / 3), (polls[1], 1, None)}
 
 
+def test_matches_are_not_shuffled_to_add_the_delays_of_polls(spark, scratch):
+    poll = T(2024, 1, 8, 8)
+    spark.createDataFrame([("a", T(2024, 1, 8, 9, 5), poll), ("b", T(2024, 1, 8, 9), poll)], MATCHES).write.parquet(scratch + "/matches")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if all tables were large
+    try:
+        got = read_poll_matches(spark, scratch + "/matches", _snapshots(spark, [(1, 4, poll), (2, 8, poll)]))
+        assert sorted((r.post_id, r.n_trains, r.avg_delay) for r in got.collect()) == [("a", 2, 6.0), ("b", 2, 6.0)]
+        assert "SortMergeJoin" not in got._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_names_inside_longer_names_do_not_count(spark):
     names = ["valrino", "valrino nord", "nord est", "s. pietro (fs)", "là"]
     cases = {
