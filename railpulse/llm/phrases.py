@@ -4,8 +4,9 @@ A phrase's score is twice its count by the counts of the two parts that it falls
 into most easily. Phrases grow from frequent word pairs. A pair's count bounds the
 score of every phrase that begins with it: such a phrase is no more frequent than
 the pair, and its first word occurs as often as it does. Pairs are extended in
-order of this bound, best first, each time by one pass over the texts, until no
-bound reaches the last score that is reported for the language.
+order of this bound, best first, until no bound reaches the last score that is
+reported for the language. Texts are read twice only: once to hash their words,
+which all counts then use, and once to spell the words of the phrases found.
 """
 
 from __future__ import annotations
@@ -32,9 +33,12 @@ MARK_BITS = 26
 #: So many pairs are extended in one pass at most.
 PASS_PAIRS = 1 << 20
 BUFFER_ROWS = 1 << 19
+#: Keys are counted in parts of about so many.
+PART_KEYS = 1 << 21
 
 _BREAKS = np.arange(256, dtype=np.uint8)
 _BREAKS[[ord(c) for c in ".,;:!?"]] = ord("\n")
+_LOWERED_BREAKS = texts.lowered(_BREAKS)
 _IS_BREAK = np.zeros(256, bool)
 _IS_BREAK[0x0A:0x0E] = True
 
@@ -51,27 +55,65 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         own = np.array([texts.mix(np.frombuffer(name.ljust(8 * (len(name) // 8 + 1), b"\0"), np.uint64), len(name)).sum() for name in names], np.uint64)
         codes, done = langs.indices.to_numpy(), 0
         for data, bounds in texts.pieces(batch["text"]):
-            data = texts.lowered(_BREAKS[data])
+            data = _LOWERED_BREAKS.take(data)
             starts, ends, first = texts.words(data, bounds)
             row = texts.row_of(first) + done
             done += len(bounds) - 1
             hashes = texts.mix(texts.word_hashes(data, starts, ends) + own[codes[row]], 51) | np.uint64(1)
-            passed = np.cumsum(_IS_BREAK[data])[starts]
+            passed = np.searchsorted(np.flatnonzero(_IS_BREAK.take(data)), starts)
             follows = np.zeros(len(starts), bool)
             follows[:-1] = (passed[1:] == passed[:-1]) & (row[1:] == row[:-1])
             yield data, starts, ends, hashes, follows, codes[row], langs.dictionary
 
 
+def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(lang, words) of some texts of a language: the hashes of their words, with the lowest bit set if the next word follows within a piece."""
+    for _, _, _, hashes, follows, lang, names in _read(batches):
+        linked = hashes - ~follows
+        codes = np.unique(lang)
+        words = pa.array([linked[lang == code].tobytes() for code in codes], pa.binary())
+        yield pa.RecordBatch.from_arrays([names.take(pa.array(codes)), words], ["lang", "words"])
+
+
+def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+    """Language, hashes and follows of each row that ``_hashed`` made."""
+    for batch in batches:
+        for lang, words in zip(batch["lang"].to_pylist(), batch["words"]):
+            linked = np.frombuffer(words.as_buffer(), np.uint64)
+            if len(linked):
+                yield lang, linked | np.uint64(1), linked & np.uint64(1) > 0
+
+
 def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(lang, word, w1, n) of the words of some texts at a time."""
-    for data, starts, ends, hashes, _, lang, names in _read(batches):
-        own, at, n = np.unique(hashes, return_index=True, return_counts=True)
-        size = ends[at] - starts[at]
-        offsets = np.append(0, np.cumsum(size))
-        letters = data[np.repeat(starts[at] - offsets[:-1], size) + np.arange(offsets[-1])]
-        word = pa.StringArray.from_buffers(len(at), pa.py_buffer(offsets.astype(np.int32).tobytes()), pa.py_buffer(letters.tobytes()))
-        columns = [names.take(pa.array(lang[at])), word, pa.array(own.view(np.int64)), pa.array(n)]
-        yield pa.RecordBatch.from_arrays(columns, ["lang", "word", "w1", "n"])
+    """(lang, w1, n) of the words of some texts at a time."""
+    held, rows = {}, 0
+
+    def flush():
+        for lang, hashes in held.items():
+            own, n = np.unique(np.concatenate(hashes), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(own)), pa.array(own.view(np.int64)), pa.array(n)], ["lang", "w1", "n"])
+
+    for lang, hashes, _ in _linked(batches):
+        held.setdefault(lang, []).append(hashes)
+        rows += len(hashes)
+        if rows >= BUFFER_ROWS:
+            yield from flush()
+            held, rows = {}, 0
+    yield from flush()
+
+
+def _spelled(wanted):
+    """(w1, word) of the words marked in ``wanted``."""
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for data, starts, ends, hashes, _, _, _ in _read(batches):
+            marked = np.flatnonzero(_marked(wanted.value, hashes))
+            own, at = np.unique(hashes[marked], return_index=True)
+            first = marked[at]
+            word = pa.array([data[i:j].tobytes() for i, j in zip(starts[first], ends[first])], pa.binary()).cast(pa.string())
+            yield pa.RecordBatch.from_arrays([pa.array(own.view(np.int64)), word], ["w1", "word"])
+
+    return spell
 
 
 def _pair_key(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -100,26 +142,77 @@ def _marks(keys: DataFrame) -> np.ndarray:
     return marks
 
 
-def _counts(choose):
-    """Count the phrases that ``choose`` finds: from hashes and follows to (start, number of words) arrays."""
+def _phrase_key(hashes: np.ndarray, start: np.ndarray, words: int) -> np.ndarray:
+    key = hashes[start]
+    for i in range(1, words):
+        key = texts.mix(key) + hashes[start + i]
+    return key
+
+
+def _dealt(choose, bits: int, least: int):
+    """(part, places): the keys of the phrases that ``choose`` finds, by their first ``bits`` bits.
+
+    A place is the next 32 bits of a key and, in the lower half, how often it occurs; more than ``least`` counts as that.
+    """
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, rows = [], 0
+
+        def flush():
+            keys, n = np.unique(np.concatenate(held), return_counts=True)
+            places = keys << np.uint64(bits) & np.uint64(0xFFFFFFFF << 32) | np.minimum(n, least).astype(np.uint64)
+            part = (keys >> np.uint64(64 - bits)).astype(np.int32)
+            own, at = np.unique(part, return_index=True)
+            blobs = [places[i:j].tobytes() for i, j in zip(at, [*at[1:], len(places)])]
+            return pa.RecordBatch.from_arrays([pa.array(own), pa.array(blobs, pa.binary())], ["part", "places"])
+
+        for _, hashes, follows in _linked(batches):
+            for start, words in choose(hashes, follows):
+                held.append(_phrase_key(hashes, start, words))
+                rows += len(start)
+            if rows >= BUFFER_ROWS:
+                yield flush()
+                held, rows = [], 0
+        if rows:
+            yield flush()
+
+    return deal
+
+
+def _frequent_places(bits: int, least: int):
+    """The keys, but for their last bits, whose places in a part occur ``least`` times."""
+
+    def frequent(part: pa.Table) -> pa.Table:
+        places = np.sort(np.concatenate([np.frombuffer(blob.as_buffer(), np.uint64) for blob in part["places"]]))
+        own = places >> np.uint64(32)
+        at = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
+        often = own[at[np.add.reduceat(places & np.uint64(0xFFFFFFFF), at) >= least]]
+        key = np.uint64(part["part"][0].as_py() << (64 - bits)) | often << np.uint64(32 - bits)
+        return pa.table({"key": key.view(np.int64)})
+
+    return frequent
+
+
+def _counts(choose, frequent):
+    """Count the phrases that ``choose`` finds, from hashes and follows to (start, number of words) arrays, and whose keys are marked as ``frequent``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, rows = [], 0
 
         def flush():
-            found = np.concatenate(held)
-            key = found[:, 0]
-            for column in found.T[1:]:
-                key = texts.mix(key) + column
-            _, at, n = np.unique(key, return_index=True, return_counts=True)
+            keys, found = (np.concatenate(x) for x in zip(*held))
+            _, at, n = np.unique(keys, return_index=True, return_counts=True)
             return pa.RecordBatch.from_arrays([*(pa.array(c) for c in found[at].view(np.int64).T.copy()), pa.array(n)], [*WORDS, "n"])
 
-        for _, _, _, hashes, follows, _, _ in _read(batches):
+        for _, hashes, follows in _linked(batches):
             for start, words in choose(hashes, follows):
+                key = _phrase_key(hashes, start, words)
+                often = _marked(frequent.value, key)
+                start = start[often]
                 found = np.zeros((len(start), MOST_WORDS), np.uint64)
                 for i in range(words):
                     found[:, i] = hashes[start + i]
-                held.append(found)
+                held.append((key[often], found))
                 rows += len(found)
             if rows >= BUFFER_ROWS:
                 yield flush()
@@ -130,6 +223,18 @@ def _counts(choose):
     return count
 
 
+def _frequent(rows: DataFrame, choose, bits: int, least: int) -> DataFrame:
+    """The phrases that ``choose`` finds ``least`` times in ``rows``, with their counts.
+
+    Most phrases are rare. A first pass finds which keys are frequent, from keys
+    alone; only phrases with such a key are then counted word by word.
+    """
+    dealt = rows.mapInArrow(_dealt(choose, bits, least), "part int, places binary")
+    marks = _marks(dealt.groupBy("part").applyInArrow(_frequent_places(bits, least), "key long"))
+    counted = rows.mapInArrow(_counts(choose, rows.sparkSession.sparkContext.broadcast(marks)), COUNTED)
+    return counted.groupBy(*WORDS).agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+
+
 def _pairs(frequent):
     """All pairs of frequent words."""
 
@@ -137,24 +242,39 @@ def _pairs(frequent):
         often = _marked(frequent.value, hashes)
         yield np.flatnonzero(follows[:-1] & often[:-1] & often[1:]), 2
 
-    return _counts(choose)
+    return choose
+
+
+def _long_runs(frequent):
+    """Only the words in runs of three or more whose pairs are all frequent; a word is followed by the next one of its run."""
+
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, hashes, follows in _linked(batches):
+            often = np.append(follows[:-1] & _marked(frequent.value, _pair_key(hashes[:-1], hashes[1:])), False)
+            kept = np.zeros(len(hashes) + 2, bool)
+            first = np.flatnonzero(often[:-1] & often[1:])
+            for i in range(3):
+                kept[first + i] = True
+            kept = np.flatnonzero(kept)
+            linked = hashes[kept] - ~often[kept]
+            yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([linked.tobytes()], pa.binary())], ["lang", "words"])
+
+    return shorten
 
 
-def _extensions(frequent, wanted):
-    """All longer phrases that hold a pair of ``wanted`` (sorted keys) and whose pairs are all frequent."""
+def _extensions(wanted):
+    """All longer phrases that hold a pair of ``wanted`` (sorted keys), in runs of words whose pairs are all frequent."""
 
     def choose(hashes: np.ndarray, follows: np.ndarray):
-        keys = _pair_key(hashes[:-1], hashes[1:])
-        often = follows[:-1] & _marked(frequent.value, keys)
-        own, at = np.zeros(len(keys), bool), np.flatnonzero(often)
-        own[at] = wanted.value[np.minimum(np.searchsorted(wanted.value, keys[at]), len(wanted.value) - 1)] == keys[at]
+        keys, often = _pair_key(hashes[:-1], hashes[1:]), follows[:-1]
+        own = often & (wanted.value[np.minimum(np.searchsorted(wanted.value, keys), len(wanted.value) - 1)] == keys)
         for words in range(3, MOST_WORDS + 1):
             n = len(keys) - words + 2
             if n > 0:
                 shifted = [slice(i, i + n) for i in range(words - 1)]
                 yield np.flatnonzero(np.logical_and.reduce([often[s] for s in shifted]) & np.logical_or.reduce([own[s] for s in shifted])), words
 
-    return _counts(choose)
+    return choose
 
 
 def _part(words: list[str | None], name: str) -> list[Column]:
@@ -216,17 +336,19 @@ def phrases(docs: DataFrame, top: int = TOP, least: int = LEAST_COUNT, percent:
     """
     spark = docs.sparkSession
     docs = docs.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"))
-    words = docs.mapInArrow(_words, "lang string, word string, w1 long, n long").groupBy("lang", "word", "w1").agg(F.sum("n").alias("n"))
-    words = stored(words, "words")
+    rows = stored(docs.mapInArrow(_hashed, "lang string, words binary"), "hashed-words")
+    words = stored(rows.mapInArrow(_words, "lang string, w1 long, n long").groupBy("lang", "w1").agg(F.sum("n").alias("n")), "words")
+    bits = max(6, ((words.agg(F.sum("n")).first()[0] or 0) // PART_KEYS).bit_length())
     none = [F.lit(0).cast("long").alias(w) for w in WORDS]
     often = words.where(F.col("n") >= least)
     marks = spark.sparkContext.broadcast(_marks(often.select(F.col("w1").alias("key"))))
-    pairs = docs.mapInArrow(_pairs(marks), COUNTED).groupBy(*WORDS).agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    pairs = _frequent(rows, _pairs(marks), bits, least)
     first = often.select("w1", "lang", F.col("n").alias("first"))
     key = _pair_key_column("w1", "w2").alias("key")
     bound = F.call_function("div", F.col("n").cast("decimal(19,0)") * F.lit(SCALE).cast("decimal(10,0)"), (F.col("first") + F.col("n")).cast("decimal(20,0)"))
     pairs = stored(pairs.join(first, "w1").select(*WORDS, "n", "lang", key, bound.cast("long").alias("bound")), "pairs")
     marks = spark.sparkContext.broadcast(_marks(pairs.select("key")))
+    rows = stored(rows.mapInArrow(_long_runs(marks), rows.schema), "runs")
     counts = often.select("w1", *none[1:], "n").unionByName(pairs.select(*WORDS, "n"))
     longer = spark.createDataFrame([], COUNTED)
     done = spark.createDataFrame([], "key long")
@@ -237,7 +359,7 @@ def phrases(docs: DataFrame, top: int = TOP, least: int = LEAST_COUNT, percent:
         chosen = frontier.orderBy(F.desc("bound"), "key").limit(PASS_PAIRS).select("key").distinct().toArrow()["key"].to_numpy()
         if len(chosen):
             wanted = spark.sparkContext.broadcast(np.sort(chosen.view(np.uint64)))
-            found = docs.mapInArrow(_extensions(marks, wanted), COUNTED).groupBy(*WORDS).agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+            found = _frequent(rows, _extensions(wanted), bits, least)
             # A phrase with pairs of several passes has the same count in each.
             longer = stored(longer.unionByName(found).distinct(), "phrases")
             done = stored(done.unionByName(spark.createDataFrame(pa.table({"key": chosen}))), "extended")
@@ -255,9 +377,11 @@ def phrases(docs: DataFrame, top: int = TOP, least: int = LEAST_COUNT, percent:
         frontier = stored(frontier.unionByName(middle).join(done, "key", "left_anti"), "frontier")
         if frontier.isEmpty():
             break
-    named = kept.join(last, "lang", "left").where(reaches).drop("last", "open")
+    named = stored(kept.join(last, "lang", "left").where(reaches).drop("last", "open"), "best")
+    marks = spark.sparkContext.broadcast(_marks(named.select(F.explode(F.array(*WORDS)).alias("key")).where("key != 0")))
+    spelled = stored(docs.mapInArrow(_spelled(marks), "w1 long, word string").distinct(), "spelled")
     for w in WORDS:
-        named = named.join(often.select(F.col("w1").alias(w), F.col("word").alias(f"text_{w}")), w, "left")
+        named = named.join(spelled.select(F.col("w1").alias(w), F.col("word").alias(f"text_{w}")), w, "left")
     phrase = F.concat_ws(" ", *[f"text_{w}" for w in WORDS])
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     ranked = named.withColumn("phrase", phrase).withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)

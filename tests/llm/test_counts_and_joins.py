@@ -142,6 +142,23 @@ def test_phrases_equal_brute_force(spark, monkeypatch, top, pass_pairs):
     assert sorted(map(tuple, got)) == sorted(plain_phrases(rows, top, 5))
 
 
+def test_phrases_read_texts_twice_however_many_passes_they_take(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "PASS_PAIRS", 5)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rng = random.Random(3)
+    rows = [(" ".join(rng.choice("abcdef") for _ in range(50)), "en") for _ in range(40)]
+    docs = spark.createDataFrame(rows, "text string, lang string").mapInArrow(counted, "text string, lang string")
+    got = phrases.phrases(docs, top=5, least=5).collect()
+    assert sorted(map(tuple, got)) == sorted(plain_phrases(rows, 5, 5))
+    assert read.value == 2 * len(rows)
+
+
 def test_scores_stay_exact_beyond_64_bits(spark):
     rows = [(1, 2, 0, 0, 9 * 10**15)]
     counts = spark.createDataFrame([(1, 0, 0, 0, 10**16), (2, 0, 0, 0, 10**16 + 1)], phrases.COUNTED)
