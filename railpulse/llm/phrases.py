@@ -12,6 +12,7 @@ which all counts then use, and once to spell the words of the phrases found.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,10 @@ MARK_BITS = 26
 #: So many pairs are extended in one pass at most.
 PASS_PAIRS = 1 << 20
 BUFFER_ROWS = 1 << 19
+#: So many phrases are held with all their words, which takes five times the memory of their keys.
+BUFFER_PHRASES = 1 << 17
+#: Tasks pass about so many bytes to Python at a time. Both sides hold them, beside the heap.
+BATCH_BYTES = 1 << 22
 #: Keys are counted in parts of about so many.
 PART_KEYS = 1 << 21
 
@@ -47,6 +52,18 @@ WORDS = [f"w{i}" for i in range(1, MOST_WORDS + 1)]
 COUNTED = ", ".join(f"{w} long" for w in WORDS) + ", n long"
 
 
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Jobs that run meanwhile pass ``BATCH_BYTES`` to Python at a time. The session's own setting holds again afterwards."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """Words of some texts at a time: bytes, starts, ends, hashes, whether the next word follows within a piece, rows, and the batch's languages."""
     for batch in batches:
@@ -183,7 +200,8 @@ def _frequent_places(bits: int, least: int):
     """The keys, but for their last bits, whose places in a part occur ``least`` times."""
 
     def frequent(part: pa.Table) -> pa.Table:
-        places = np.sort(np.concatenate([np.frombuffer(blob.as_buffer(), np.uint64) for blob in part["places"]]))
+        places = np.concatenate([np.frombuffer(blob.as_buffer(), np.uint64) for blob in part["places"]])
+        places.sort()
         own = places >> np.uint64(32)
         at = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
         often = own[at[np.add.reduceat(places & np.uint64(0xFFFFFFFF), at) >= least]]
@@ -214,7 +232,7 @@ def _counts(choose, frequent):
                     found[:, i] = hashes[start + i]
                 held.append((key[often], found))
                 rows += len(found)
-            if rows >= BUFFER_ROWS:
+            if rows >= BUFFER_PHRASES:
                 yield flush()
                 held, rows = [], 0
         if rows:
@@ -334,6 +352,11 @@ def phrases(docs: DataFrame, top: int = TOP, least: int = LEAST_COUNT, percent:
     Returns lang, rank, phrase, its count a, those of its parts l and r, n (all
     words of the language) and score. Repeated rows count each time.
     """
+    with _small_batches(docs.sparkSession):
+        return _best(docs, top, least, percent)
+
+
+def _best(docs: DataFrame, top: int, least: int, percent: int) -> DataFrame:
     spark = docs.sparkSession
     docs = docs.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"))
     rows = stored(docs.mapInArrow(_hashed, "lang string, words binary"), "hashed-words")

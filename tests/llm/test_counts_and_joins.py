@@ -159,6 +159,25 @@ def test_phrases_read_texts_twice_however_many_passes_they_take(spark, monkeypat
     assert read.value == 2 * len(rows)
 
 
+def test_phrases_take_large_tables_in_small_batches(spark):
+    """The session's own setting is left as it was."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before, read, large = spark.conf.get(name), spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    most = 2 * 2**22
+
+    def measured(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            large.add(batch.nbytes > most)
+            yield batch
+
+    docs = spark.range(0, 2000, 1, 1).selectExpr("repeat(concat('a b', id % 5, ' c. '), 1000) text", "'en' lang")
+    got = phrases.phrases(docs.mapInArrow(measured, "text string, lang string")).collect()
+    assert [(r.phrase, r.a, r.n) for r in got] == [(f"a b{i} c", 400_000, 6_000_000) for i in range(5)]
+    assert (read.value, large.value) == (4000, 0)
+    assert spark.conf.get(name) == before
+
+
 def test_scores_stay_exact_beyond_64_bits(spark):
     rows = [(1, 2, 0, 0, 9 * 10**15)]
     counts = spark.createDataFrame([(1, 0, 0, 0, 10**16), (2, 0, 0, 0, 10**16 + 1)], phrases.COUNTED)
