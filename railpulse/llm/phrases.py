@@ -34,12 +34,14 @@ MARK_BITS = 26
 #: So many pairs are extended in one pass at most.
 PASS_PAIRS = 1 << 20
 BUFFER_ROWS = 1 << 19
+#: Neighbouring rows of hashed words form blocks of two to the power of so many.
+BLOCK_BITS = 7
 #: So many phrases are held with all their words, which takes five times the memory of their keys.
 BUFFER_PHRASES = 1 << 17
 #: Tasks pass about so many bytes to Python at a time. Both sides hold them, beside the heap.
 BATCH_BYTES = 1 << 22
 #: Keys are counted in parts of about so many.
-PART_KEYS = 1 << 21
+PART_KEYS = 1 << 20
 
 _BREAKS = np.arange(256, dtype=np.uint8)
 _BREAKS[[ord(c) for c in ".,;:!?"]] = ord("\n")
@@ -92,13 +94,13 @@ def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([names.take(pa.array(codes)), words], ["lang", "words"])
 
 
-def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
-    """Language, hashes and follows of each row that ``_hashed`` made."""
+def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, np.ndarray, np.ndarray]]:
+    """Language, block, hashes and follows of each row that ``_hashed`` made."""
     for batch in batches:
-        for lang, words in zip(batch["lang"].to_pylist(), batch["words"]):
+        for lang, words, block in zip(batch["lang"].to_pylist(), batch["words"], batch["block"].to_pylist()):
             linked = np.frombuffer(words.as_buffer(), np.uint64)
             if len(linked):
-                yield lang, linked | np.uint64(1), linked & np.uint64(1) > 0
+                yield lang, block, linked | np.uint64(1), linked & np.uint64(1) > 0
 
 
 def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,7 +112,7 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own, n = np.unique(np.concatenate(hashes), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(own)), pa.array(own.view(np.int64)), pa.array(n)], ["lang", "w1", "n"])
 
-    for lang, hashes, _ in _linked(batches):
+    for lang, _, hashes, _ in _linked(batches):
         held.setdefault(lang, []).append(hashes)
         rows += len(hashes)
         if rows >= BUFFER_ROWS:
@@ -166,71 +168,80 @@ def _phrase_key(hashes: np.ndarray, start: np.ndarray, words: int) -> np.ndarray
     return key
 
 
-def _dealt(choose, bits: int, least: int):
-    """(part, places): the keys of the phrases that ``choose`` finds, by their first ``bits`` bits.
-
-    A place is the next 32 bits of a key and, in the lower half, how often it occurs; more than ``least`` counts as that.
-    """
+def _dealt(choose, bits: int):
+    """(part, block, keys, counts): the keys of the phrases that ``choose`` finds in a block, by their first ``bits`` bits, and how often each occurs."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, rows = [], 0
+        held, rows, current = [], 0, None
 
         def flush():
             keys, n = np.unique(np.concatenate(held), return_counts=True)
-            places = keys << np.uint64(bits) & np.uint64(0xFFFFFFFF << 32) | np.minimum(n, least).astype(np.uint64)
-            part = (keys >> np.uint64(64 - bits)).astype(np.int32)
-            own, at = np.unique(part, return_index=True)
-            blobs = [places[i:j].tobytes() for i, j in zip(at, [*at[1:], len(places)])]
-            return pa.RecordBatch.from_arrays([pa.array(own), pa.array(blobs, pa.binary())], ["part", "places"])
-
-        for _, hashes, follows in _linked(batches):
+            n = n.astype(np.uint32)
+            own, at = np.unique((keys >> np.uint64(64 - bits)).astype(np.int32), return_index=True)
+            ends = [*at[1:], len(keys)]
+            blobs = [pa.array([x[i:j].tobytes() for i, j in zip(at, ends)], pa.binary()) for x in (keys, n)]
+            return pa.RecordBatch.from_arrays([pa.array(own), pa.repeat(current, len(own)), *blobs], ["part", "block", "keys", "counts"])
+
+        for _, block, hashes, follows in _linked(batches):
+            if rows and (block != current or rows >= BUFFER_ROWS):
+                yield flush()
+                held, rows = [], 0
+            current = block
             for start, words in choose(hashes, follows):
                 held.append(_phrase_key(hashes, start, words))
                 rows += len(start)
-            if rows >= BUFFER_ROWS:
-                yield flush()
-                held, rows = [], 0
         if rows:
             yield flush()
 
     return deal
 
 
-def _frequent_places(bits: int, least: int):
-    """The keys, but for their last bits, whose places in a part occur ``least`` times."""
+def _place(keys: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+    """One value for a phrase in a block."""
+    return keys ^ texts.mix(blocks.astype(np.uint64))
+
+
+def _frequent_keys(least: int):
+    """(key, n, place) of the keys of a part that occur ``least`` times, with the place of one block that has them."""
 
     def frequent(part: pa.Table) -> pa.Table:
-        places = np.concatenate([np.frombuffer(blob.as_buffer(), np.uint64) for blob in part["places"]])
-        places.sort()
-        own = places >> np.uint64(32)
-        at = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
-        often = own[at[np.add.reduceat(places & np.uint64(0xFFFFFFFF), at) >= least]]
-        key = np.uint64(part["part"][0].as_py() << (64 - bits)) | often << np.uint64(32 - bits)
-        return pa.table({"key": key.view(np.int64)})
+        keys, n = (np.concatenate([np.frombuffer(blob.as_buffer(), kind) for blob in part[name]]) for name, kind in (("keys", np.uint64), ("counts", np.uint32)))
+        ends = np.cumsum([len(blob.as_buffer()) // 8 for blob in part["keys"]])
+        order = np.argsort(keys)
+        keys = keys[order]
+        at = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        n = np.add.reduceat(n[order], at, dtype=np.int64)
+        often = n >= least
+        at = at[often]
+        blocks = part["block"].to_numpy()[np.searchsorted(ends, order[at], "right")]
+        return pa.table({"key": keys[at].view(np.int64), "n": n[often], "place": _place(keys[at], blocks).view(np.int64)})
 
     return frequent
 
 
-def _counts(choose, frequent):
-    """Count the phrases that ``choose`` finds, from hashes and follows to (start, number of words) arrays, and whose keys are marked as ``frequent``."""
+def _worded(choose, wanted):
+    """(key, w1 to w4) of the phrases that ``choose`` finds in places marked in ``wanted``, by two bits each."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def word(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, rows = [], 0
 
         def flush():
             keys, found = (np.concatenate(x) for x in zip(*held))
-            _, at, n = np.unique(keys, return_index=True, return_counts=True)
-            return pa.RecordBatch.from_arrays([*(pa.array(c) for c in found[at].view(np.int64).T.copy()), pa.array(n)], [*WORDS, "n"])
+            keys, at = np.unique(keys, return_index=True)
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in (keys.view(np.int64), *found[at].view(np.int64).T.copy())], ["key", *WORDS])
 
-        for _, hashes, follows in _linked(batches):
+        for _, block, hashes, follows in _linked(batches):
             for start, words in choose(hashes, follows):
                 key = _phrase_key(hashes, start, words)
-                often = _marked(frequent.value, key)
-                start = start[often]
+                place = _place(key, np.array([block]))
+                own = np.flatnonzero(_marked(wanted.value, place))
+                own = own[_marked(wanted.value, place[own] << np.uint64(MARK_BITS))]
+                key, first = np.unique(key[own], return_index=True)
+                start = start[own[first]]
                 found = np.zeros((len(start), MOST_WORDS), np.uint64)
                 for i in range(words):
                     found[:, i] = hashes[start + i]
-                held.append((key[often], found))
+                held.append((key, found))
                 rows += len(found)
             if rows >= BUFFER_PHRASES:
                 yield flush()
@@ -238,19 +249,20 @@ def _counts(choose, frequent):
         if rows:
             yield flush()
 
-    return count
+    return word
 
 
 def _frequent(rows: DataFrame, choose, bits: int, least: int) -> DataFrame:
     """The phrases that ``choose`` finds ``least`` times in ``rows``, with their counts.
 
-    Most phrases are rare. A first pass finds which keys are frequent, from keys
-    alone; only phrases with such a key are then counted word by word.
+    Phrases are counted by their keys. The words of a frequent one are then taken
+    from one block that has it, however many others do.
     """
-    dealt = rows.mapInArrow(_dealt(choose, bits, least), "part int, places binary")
-    marks = _marks(dealt.groupBy("part").applyInArrow(_frequent_places(bits, least), "key long"))
-    counted = rows.mapInArrow(_counts(choose, rows.sparkSession.sparkContext.broadcast(marks)), COUNTED)
-    return counted.groupBy(*WORDS).agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    dealt = rows.mapInArrow(_dealt(choose, bits), "part int, block long, keys binary, counts binary")
+    found = stored(dealt.groupBy("part").applyInArrow(_frequent_keys(least), "key long, n long, place long"), "frequent")
+    marks = _marks(found.select(F.explode(F.array("place", F.shiftleft("place", MARK_BITS))).alias("key")))
+    worded = rows.mapInArrow(_worded(choose, rows.sparkSession.sparkContext.broadcast(marks)), ", ".join(f"{w} long" for w in ["key", *WORDS]))
+    return found.join(worded.distinct(), "key").select(*WORDS, "n")
 
 
 def _pairs(frequent):
@@ -267,7 +279,7 @@ def _long_runs(frequent):
     """Only the words in runs of three or more whose pairs are all frequent; a word is followed by the next one of its run."""
 
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, hashes, follows in _linked(batches):
+        for lang, block, hashes, follows in _linked(batches):
             often = np.append(follows[:-1] & _marked(frequent.value, _pair_key(hashes[:-1], hashes[1:])), False)
             kept = np.zeros(len(hashes) + 2, bool)
             first = np.flatnonzero(often[:-1] & often[1:])
@@ -275,7 +287,7 @@ def _long_runs(frequent):
                 kept[first + i] = True
             kept = np.flatnonzero(kept)
             linked = hashes[kept] - ~often[kept]
-            yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([linked.tobytes()], pa.binary())], ["lang", "words"])
+            yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([linked.tobytes()], pa.binary()), pa.array([block])], ["lang", "words", "block"])
 
     return shorten
 
@@ -359,7 +371,8 @@ def phrases(docs: DataFrame, top: int = TOP, least: int = LEAST_COUNT, percent:
 def _best(docs: DataFrame, top: int, least: int, percent: int) -> DataFrame:
     spark = docs.sparkSession
     docs = docs.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"))
-    rows = stored(docs.mapInArrow(_hashed, "lang string, words binary"), "hashed-words")
+    block = F.shiftright(F.monotonically_increasing_id(), BLOCK_BITS).alias("block")
+    rows = stored(docs.mapInArrow(_hashed, "lang string, words binary").select("*", block), "hashed-words")
     words = stored(rows.mapInArrow(_words, "lang string, w1 long, n long").groupBy("lang", "w1").agg(F.sum("n").alias("n")), "words")
     bits = max(6, ((words.agg(F.sum("n")).first()[0] or 0) // PART_KEYS).bit_length())
     none = [F.lit(0).cast("long").alias(w) for w in WORDS]

@@ -178,6 +178,28 @@ def test_phrases_take_large_tables_in_small_batches(spark):
     assert spark.conf.get(name) == before
 
 
+def test_phrases_pass_the_words_of_a_frequent_phrase_once(spark, monkeypatch):
+    """However many parts of the table have the phrase."""
+    rng = random.Random(6)
+    rows = [(" ".join(rng.choice("abcdefgh") for _ in range(100)), "en") for _ in range(400)]
+    docs = spark.createDataFrame(rows, "text string, lang string").repartition(16)
+    passed, plain = spark.sparkContext.accumulator(0), type(docs).mapInArrow
+
+    def counted(self, func, schema, *args, **kwargs):
+        def count(batches):
+            for batch in func(batches):
+                passed.add(batch.num_rows)
+                yield batch
+
+        return plain(self, count if "w2" in str(schema) else func, schema, *args, **kwargs)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", counted)
+    got = phrases.phrases(docs, least=5).collect()
+    assert sorted(map(tuple, got)) == sorted(plain_phrases(rows, 2000, 5))
+    counts = Counter(tuple(t.split()[i : i + k]) for t, _ in rows for k in range(2, 5) for i in range(101 - k))
+    assert passed.value == sum(n >= 5 for n in counts.values())
+
+
 def test_scores_stay_exact_beyond_64_bits(spark):
     rows = [(1, 2, 0, 0, 9 * 10**15)]
     counts = spark.createDataFrame([(1, 0, 0, 0, 10**16), (2, 0, 0, 0, 10**16 + 1)], phrases.COUNTED)
